@@ -47,8 +47,8 @@ def scenes(items: DataFrame) -> DataFrame:
         "scene_id", "collection",
         parse_iso_utc(props["datetime"]).alias("acquired_at"),
         "bbox", "footprint",
-        props["`eo:cloud_cover`"].alias("cloud_cover"),
-        props["`processing:level`"].alias("processing_level"),
+        props.getField("eo:cloud_cover").alias("cloud_cover"),
+        props.getField("processing:level").alias("processing_level"),
         props["platform"].alias("platform"),
         props["instruments"].alias("instruments"),
         F.when(F.col("assets").isNotNull(), F.map_from_entries(_first_per_key(entries))).alias("assets"),

@@ -82,14 +82,22 @@ def builtin_registry(sensor_types: Iterable[str] = S.DEFAULT_DECODERS) -> Decode
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan has fewer partitions.
+    """Round-robin ``df`` over the session's cores when its scan would give fewer splits.
 
-    Decoding is CPU-bound; a source stored as one large file would otherwise
-    decode in one task.  Sources with at least as many splits as cores (any
-    large table on a cluster) are left untouched, with no shuffle.
+    Decoding is CPU-bound; a source stored as one small file would otherwise
+    decode in one task.  The split count is estimated from the optimizer's
+    size statistics (no job runs), so a large table on a cluster, which
+    already scans in many splits, is left untouched and is not shuffled.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return df
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("bB") or 0) \
+        if spark.conf.get("spark.sql.files.maxPartitionBytes", "").rstrip("bB").isdigit() else 128 * 1024 * 1024
+    if size // max(split, 1) + 1 < parallelism:
         return df.repartition(parallelism)
     return df
 

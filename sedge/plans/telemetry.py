@@ -176,3 +176,18 @@ def reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each decoded reading: its time text, the UTC time and where that time came from."""
     return tm.timestamp_sources(_telemetry(spark, data_dir))
+
+
+def custom_decoder(spark: SparkSession, data_dir: str, registry: tm.DecoderRegistry | None = None,
+                   sensor_type: str = "noise") -> DataFrame:
+    """Messages of a user-registered sensor type decoded with its specification given as data.
+
+    By default a sound level meter type ``noise`` is registered with
+    ``level_db`` 0-140 dB and then registered again with 0-120 dB; the second
+    registration replaces the first.
+    """
+    if registry is None:
+        registry = tm.DecoderRegistry()
+        registry.register("noise", [("level_db", 0.0, 140.0, "dB")])
+        registry.register("noise", [("level_db", 0.0, 120.0, "dB")])
+    return tm.decode_sensor_type(_telemetry(spark, data_dir), sensor_type, registry)

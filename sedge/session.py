@@ -17,8 +17,26 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Message decoding builds one wide projection of CASE expressions; inferring
+    # constraints through it costs minutes of planning and prunes nothing here.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# Session settings the jobs apply to a running session before planning.
+JOB_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Applies the runtime SQL settings the jobs rely on to an existing session."""
+    for key, value in JOB_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sedge") -> SparkSession:
     """A local session configured the way the jobs expect (for tests and notebooks)."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sedge.session import prepare
+
 TABLES = ("telemetry", "uplinks", "scene_items", "scene_files", "band_cells", "stations", "sites", "datasets")
 
 
@@ -13,4 +15,5 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, ``<folder>/<name>.parquet``."""
+    prepare(spark)
     return spark.read.parquet(table_path(folder, name))
