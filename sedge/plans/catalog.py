@@ -154,3 +154,124 @@ def scene_ingest(spark: SparkSession, data_dir: str, site_id: str = "cw_rushmere
     return ledger.select("source_id", "source_type", "title", "ts", "bbox", "crs", "format",
                          report_of["valid"].alias("valid"), report_of["bands_missing"].alias("bands_missing"),
                          "checksum")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+# Raster band files of the listing: '.tif' paths with scene folder and band name.
+RASTER_SCAN_SQL = """
+SELECT path,
+       nullif(regexp_extract(path, '(?:^|/)sentinel/([^/]+)/', 1), '') AS scene_id,
+       regexp_extract(path, '([^/]+)\\.tif$', 1) AS band,
+       crs, width, height, x0, y0, dx, dy, nodata, error
+FROM scene_files
+WHERE suffix(path, '.tif')
+"""
+
+# Per scene and band: the file last in path order and the number of files.
+LATEST_BAND_SQL = f"""
+WITH rs AS ({RASTER_SCAN_SQL})
+SELECT scene_id, band, max(path) AS path, count(*)::INTEGER AS n_copies
+FROM rs GROUP BY scene_id, band
+"""
+
+# Latest file of each scene and band with its header.
+LATEST_FILES_SQL = f"""
+WITH rs AS ({RASTER_SCAN_SQL}),
+     lb AS (SELECT scene_id, band, max(path) AS path FROM rs GROUP BY scene_id, band)
+SELECT rs.* FROM rs JOIN lb USING (path)
+"""
+
+# The expected bands of a complete scene, in report order.
+_EXPECTED_BANDS_SQL = """
+SELECT * FROM (VALUES ('B02', 1), ('B03', 2), ('B04', 3), ('B08', 4), ('B05', 5), ('B06', 6), ('B07', 7),
+                      ('B8A', 8), ('B11', 9), ('B12', 10), ('SCL', 11)) AS e(band, pos)
+"""
+
+BAND_COMPLETENESS_SQL = f"""
+WITH rs AS ({RASTER_SCAN_SQL}),
+     ids AS (SELECT DISTINCT item_id AS scene_id FROM scene_items),
+     present AS (SELECT DISTINCT scene_id, band FROM rs),
+     exp AS ({_EXPECTED_BANDS_SQL}),
+     grid AS (SELECT ids.scene_id, exp.band, exp.pos, present.band IS NOT NULL AS here
+              FROM ids CROSS JOIN exp
+              LEFT JOIN present ON present.scene_id = ids.scene_id AND present.band = exp.band)
+SELECT scene_id,
+       coalesce(list(band ORDER BY pos) FILTER (WHERE here), []::VARCHAR[]) AS bands_present,
+       coalesce(list(band ORDER BY pos) FILTER (WHERE NOT here), []::VARCHAR[]) AS bands_missing,
+       (count(*) FILTER (WHERE here))::INTEGER AS n_present
+FROM grid GROUP BY scene_id
+"""
+
+CRS_CONSISTENCY_SQL = f"""
+WITH lf AS ({LATEST_FILES_SQL}),
+     crss AS (SELECT scene_id,
+                     coalesce(list_sort(list(DISTINCT crs) FILTER (
+                         WHERE error IS NULL AND crs IS NOT NULL
+                           AND band IN ('B02','B03','B04','B08','B05','B06','B07','B8A','B11','B12','SCL'))),
+                              []::VARCHAR[]) AS crss
+              FROM lf GROUP BY scene_id)
+SELECT scene_id, crss, len(crss) <= 1 AS crs_consistent FROM crss
+"""
+
+NODATA_FRACTION_SQL = f"""
+WITH lf AS ({LATEST_FILES_SQL}),
+     files AS (SELECT * FROM lf WHERE error IS NULL
+               AND band IN ('B02','B03','B04','B08','B05','B06','B07','B8A','B11','B12','SCL')),
+     counts AS (SELECT c.path, count(*) AS n_cells,
+                       count(*) FILTER (WHERE f.nodata IS NOT NULL AND NOT (f.nodata::VARCHAR IN ('nan', '-nan'))
+                                        AND NOT (c.value::VARCHAR IN ('nan', '-nan')) AND c.value = f.nodata) AS n_nodata
+                FROM band_cells c JOIN files f USING (path) GROUP BY c.path)
+SELECT f.scene_id, f.band, coalesce(n_cells, 0)::BIGINT AS n_cells,
+       coalesce(round_even(n_nodata / n_cells, 4), 0.0) AS nodata_fraction
+FROM files f LEFT JOIN counts USING (path)
+"""
+
+# One row per scene from its latest republished catalogue copy.
+_CATALOGUE_SQL = """
+SELECT item_id AS scene_id, collection,
+       try_cast(CASE WHEN properties.datetime SIMILAR TO '\\d{4}-\\d{2}-\\d{2}' THEN properties.datetime || 'T00:00:00Z'
+                     WHEN regexp_matches(properties.datetime, '(Z|z|[+-]\\d{2}(:?\\d{2})?)$') THEN properties.datetime
+                     ELSE properties.datetime || 'Z' END AS TIMESTAMPTZ) AS acquired_at,
+       properties."eo:cloud_cover" AS cloud_cover, assets
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY item_id
+          ORDER BY try_cast(CASE WHEN regexp_matches(properties.updated, '(Z|z|[+-]\\d{2}(:?\\d{2})?)$')
+                                 THEN properties.updated ELSE properties.updated || 'Z' END AS TIMESTAMPTZ)
+                   DESC NULLS LAST) AS rn
+      FROM scene_items)
+WHERE rn = 1
+"""
+
+ASSET_MANIFEST_SQL = f"""
+WITH cat AS ({_CATALOGUE_SQL}),
+     a AS (SELECT scene_id, unnest(assets) AS asset FROM cat)
+SELECT scene_id, asset.key AS band, asset.href AS href,
+       'sentinel/' || scene_id || '/' || asset.key || '.tif' AS target_path
+FROM a
+WHERE asset.key IN ('B02','B03','B04','B08','B05','B06','B07','B8A','B11','B12','SCL')
+  AND asset.href IS NOT NULL AND asset.href <> ''
+"""
+
+ASSETS_PENDING_SQL = f"""
+WITH m AS ({ASSET_MANIFEST_SQL})
+SELECT * FROM m WHERE target_path NOT IN (SELECT path FROM scene_files)
+"""
+
+SCENE_SEARCH_SQL = f"""
+WITH cat AS ({_CATALOGUE_SQL})
+SELECT scene_id, collection, acquired_at, cloud_cover FROM cat
+WHERE collection IN ('SENTINEL-2', 'SENTINEL-1')
+  AND acquired_at >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
+  AND acquired_at < TIMESTAMPTZ '2025-05-01 00:00:00+00'
+  AND cloud_cover <= 20
+"""
+
+SCENE_LIMIT_SQL = f"""
+WITH cat AS ({_CATALOGUE_SQL}),
+     found AS (SELECT * FROM cat WHERE collection IN ('SENTINEL-2', 'SENTINEL-1') AND cloud_cover <= 20)
+SELECT scene_id, acquired_at,
+       (row_number() OVER (ORDER BY acquired_at DESC NULLS LAST, scene_id ASC))::INTEGER AS rank
+FROM found
+QUALIFY rank <= 100
+"""

@@ -92,3 +92,58 @@ def lorawan_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
                     F.lit(application_id).alias("application_id"), F.lit(S.LORAWAN_PROTOCOL).alias("protocol"),
                     F.coalesce(F.col("n_uplinks"), F.lit(0)).cast("long").alias("n_uplinks"),
                     F.coalesce(F.col("valid"), F.lit(True)).alias("valid")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+DEVICE_STATUS_SQL = """
+WITH reg AS (SELECT DISTINCT dev_eui FROM stations WHERE dev_eui IS NOT NULL),
+     stats AS (SELECT dev_eui, max(received_at) AS last_seen, count(*) AS n_uplinks,
+                      count(DISTINCT f_cnt) AS n_frames FROM uplinks GROUP BY dev_eui),
+     latest AS (SELECT dev_eui, rssi, snr, gateway_id FROM uplinks
+                QUALIFY row_number() OVER (PARTITION BY dev_eui
+                                           ORDER BY received_at DESC, rssi DESC, gateway_id ASC) = 1)
+SELECT coalesce(reg.dev_eui, stats.dev_eui) AS dev_eui, reg.dev_eui IS NOT NULL AS registered,
+       stats.last_seen, latest.rssi, latest.snr, latest.gateway_id,
+       coalesce(stats.n_uplinks, 0)::BIGINT AS n_uplinks, coalesce(stats.n_frames, 0)::BIGINT AS n_frames
+FROM reg FULL OUTER JOIN stats ON reg.dev_eui = stats.dev_eui
+LEFT JOIN latest ON latest.dev_eui = coalesce(reg.dev_eui, stats.dev_eui)
+"""
+
+UPLINK_VALIDATE_SQL = """
+WITH frames AS (SELECT dev_eui, f_cnt, frm_payload, min(received_at) AS frame_at,
+                       arg_min(ts, received_at) AS frame_ts
+                FROM uplinks GROUP BY dev_eui, f_cnt, frm_payload),
+     ordered AS (SELECT *, lag(f_cnt) OVER w AS prev_cnt,
+                        last_value(frame_ts IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                            AS prev_ts
+                 FROM frames WINDOW w AS (PARTITION BY dev_eui ORDER BY frame_at, f_cnt)),
+     checks AS (SELECT dev_eui, count(*) AS n_frames,
+                       coalesce(sum(CASE WHEN f_cnt > prev_cnt THEN f_cnt - prev_cnt - 1 ELSE 0 END), 0) AS n_lost,
+                       count(*) FILTER (WHERE f_cnt <= prev_cnt) AS n_resets,
+                       count(*) FILTER (WHERE frame_ts < prev_ts) AS n_time_disorder
+                FROM ordered GROUP BY dev_eui),
+     rows AS (SELECT dev_eui, count(*) FILTER (WHERE NOT crc_ok) AS n_crc_fail,
+                     count(*) FILTER (WHERE rssi <= -120 OR snr <= -20) AS n_weak
+              FROM uplinks GROUP BY dev_eui)
+SELECT dev_eui, n_frames::BIGINT AS n_frames, n_lost::BIGINT AS n_lost, n_resets::BIGINT AS n_resets,
+       n_crc_fail::BIGINT AS n_crc_fail, n_time_disorder::BIGINT AS n_time_disorder, n_weak::BIGINT AS n_weak,
+       n_crc_fail = 0 AND n_time_disorder = 0 AND n_weak = 0 AS valid
+FROM checks JOIN rows USING (dev_eui)
+"""
+
+DEVICE_RECORDS_SQL = """
+SELECT dev_eui AS source_id, 'lorawan' AS source_type, 'LoRaWAN device ' || dev_eui AS title,
+       TIMESTAMPTZ '2025-04-15 00:00:00+00' AS ts, 'EPSG:4326' AS crs, dev_eui || '_uplinks.jsonl' AS local_path,
+       'JSONL' AS format,
+       json_object('device_eui', dev_eui, 'application_id', 'nbs-monitoring', 'protocol', 'LoRaWAN EU868')::VARCHAR
+           AS metadata
+FROM (SELECT DISTINCT dev_eui FROM stations WHERE dev_eui IS NOT NULL)
+"""
+
+UPLINK_HISTORY_SQL = """
+SELECT dev_eui, received_at, ts, f_cnt, f_port, gateway_id, rssi, snr, spreading_factor, crc_ok, frm_payload
+FROM uplinks
+WHERE dev_eui IN (SELECT dev_eui FROM stations WHERE dev_eui IS NOT NULL)
+  AND received_at >= TIMESTAMPTZ '2025-04-14 00:00:00+00' AND received_at < TIMESTAMPTZ '2025-04-15 00:00:00+00'
+"""

@@ -61,3 +61,20 @@ def ingest_ledger(spark: SparkSession, data_dir: str, ledger_path: str | None =
     """
     path = ledger_path or f"{output_dir(spark, 'ingest_ledger')}/ledger"
     return append_to_ledger(ledger_records(spark, data_dir), path)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+DUBLIN_CORE_SQL = """
+SELECT dataset_id, title, coalesce(creators, []::VARCHAR[]) AS creator, coalesce(description, '') AS description,
+       subjects AS subject, coalesce(publisher, '') AS publisher, coalesce(issued, '2025-06-03') AS date,
+       coalesce(resource_type, 'Dataset') AS type, coalesce(format, 'application/x-zarr') AS format,
+       coalesce(identifier, '') AS identifier, coalesce(rights, 'CC-BY 4.0') AS rights, 'en' AS language,
+       CASE WHEN coverage_spatial <> '' THEN coverage_spatial END AS coverage_spatial,
+       CASE WHEN strpos(coverage_temporal, '/') > 0 THEN substr(coverage_temporal, 1, strpos(coverage_temporal, '/') - 1)
+            ELSE coverage_temporal END AS coverage_start,
+       CASE WHEN strpos(coverage_temporal, '/') > 0 THEN substr(coverage_temporal, strpos(coverage_temporal, '/') + 1)
+            END AS coverage_end,
+       CASE WHEN relation IS NOT NULL AND relation <> '' THEN [relation] END AS relation
+FROM datasets
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sedge import specs as S
 from sedge.operators import catalog as C
 from sedge.operators import raster as R
-from sedge.plans.catalog import catalogue, latest_files, rasters
+from sedge.plans.catalog import LATEST_FILES_SQL, catalogue, latest_files, rasters
 from sedge.session import output_dir
 from sedge.sinks.tables import write_and_read
 from sedge.sources.tables import read_table
@@ -163,3 +163,105 @@ def point_to_raster(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(masked.select(*PIXEL_KEYS, "masked"), PIXEL_KEYS, "left"))
     return (located.join(values, PIXEL_KEYS, "left")
             .select("sensor_id", "scene_id", "iy", "ix", "B04", "B08", "ndvi", "masked"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+
+# Cells of the latest readable file of every scene and band, with the header.
+_READABLE_CELLS_SQL = f"""
+WITH lf AS ({LATEST_FILES_SQL})
+SELECT lf.scene_id, lf.band, lf.crs, lf.x0, lf.y0, lf.dx, lf.dy, lf.nodata, c.iy, c.ix, c.value
+FROM band_cells c JOIN lf USING (path) WHERE lf.error IS NULL
+"""
+
+BAND_STACK_SQL = f"""
+WITH c AS ({_READABLE_CELLS_SQL})
+SELECT scene_id, iy, ix, max(x0 + (ix + 0.5) * dx) AS x, max(y0 + (iy + 0.5) * dy) AS y,
+       max(value) FILTER (WHERE band = 'B02') AS B02, max(value) FILTER (WHERE band = 'B03') AS B03,
+       max(value) FILTER (WHERE band = 'B04') AS B04, max(value) FILTER (WHERE band = 'B08') AS B08
+FROM c WHERE band IN ('B02', 'B03', 'B04', 'B08')
+GROUP BY scene_id, iy, ix
+"""
+
+NDVI_SQL = f"""
+WITH s AS ({BAND_STACK_SQL})
+SELECT scene_id, iy, ix, CASE WHEN B08 + B04 + 1e-10 <> 0 THEN (B08 - B04) / (B08 + B04 + 1e-10) END AS ndvi FROM s
+"""
+
+NDWI_SQL = f"""
+WITH s AS ({BAND_STACK_SQL})
+SELECT scene_id, iy, ix, CASE WHEN B03 + B08 + 1e-10 <> 0 THEN (B03 - B08) / (B03 + B08 + 1e-10) END AS ndwi FROM s
+"""
+
+EVI_SQL = f"""
+WITH s AS ({BAND_STACK_SQL})
+SELECT scene_id, iy, ix,
+       CASE WHEN B08 + 6 * B04 - 7.5 * B02 + 1 + 1e-10 <> 0
+            THEN 2.5 * (B08 - B04) / (B08 + 6 * B04 - 7.5 * B02 + 1 + 1e-10) END AS evi FROM s
+"""
+
+SAVI_SQL = f"""
+WITH s AS ({BAND_STACK_SQL})
+SELECT scene_id, iy, ix,
+       CASE WHEN B08 + B04 + 0.5 + 1e-10 <> 0 THEN 1.5 * (B08 - B04) / (B08 + B04 + 0.5 + 1e-10) END AS savi FROM s
+"""
+
+CUSTOM_INDEX_SQL = f"""
+WITH s AS ({BAND_STACK_SQL})
+SELECT scene_id, iy, ix, CASE WHEN B08 + B03 + 1e-10 <> 0 THEN (B08 - B03) / (B08 + B03 + 1e-10) END AS gndvi FROM s
+"""
+
+_SCL_SQL = f"""
+WITH c AS ({_READABLE_CELLS_SQL})
+SELECT scene_id, iy, ix, CASE WHEN (value::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE CAST(floor(value) AS INTEGER) END AS scl
+FROM c WHERE band = 'SCL'
+"""
+
+CLOUD_MASK_SQL = f"""
+WITH s AS ({BAND_STACK_SQL}),
+     scl AS ({_SCL_SQL}),
+     j AS (SELECT s.*, scl.scl AS SCL, coalesce(scl.scl IN (3, 8, 9, 10, 11), false) AS masked
+           FROM s LEFT JOIN scl ON scl.scene_id = s.scene_id AND scl.iy = s.iy // 2 AND scl.ix = s.ix // 2)
+SELECT scene_id, iy, ix,
+       CASE WHEN masked THEN NULL ELSE B02 END AS B02, CASE WHEN masked THEN NULL ELSE B03 END AS B03,
+       CASE WHEN masked THEN NULL ELSE B04 END AS B04, CASE WHEN masked THEN NULL ELSE B08 END AS B08,
+       SCL, masked
+FROM j
+"""
+
+CLOUD_FRACTION_SQL = f"""
+WITH rs AS (SELECT DISTINCT scene_id FROM ({LATEST_FILES_SQL}) WHERE scene_id IS NOT NULL),
+     c AS ({_READABLE_CELLS_SQL}),
+     counts AS (SELECT scene_id, count(*) AS n_cells, count(*) FILTER (WHERE value IN (3, 8, 9, 10, 11)) AS n_masked
+                FROM c WHERE band = 'SCL' GROUP BY scene_id)
+SELECT rs.scene_id, coalesce(n_cells, 0)::BIGINT AS n_cells, coalesce(n_masked, 0)::BIGINT AS n_masked,
+       CASE WHEN coalesce(n_cells, 0) = 0 THEN 0.0 ELSE n_masked / n_cells END AS cloud_fraction
+FROM rs LEFT JOIN counts USING (scene_id)
+"""
+
+REFLECTANCE_SCALE_SQL = f"""
+WITH c AS ({_READABLE_CELLS_SQL})
+SELECT scene_id, band, iy, ix,
+       CASE WHEN (value::VARCHAR IN ('nan', '-nan')) OR (nodata IS NOT NULL AND NOT (nodata::VARCHAR IN ('nan', '-nan')) AND value = nodata) THEN NULL
+            ELSE (value + 0.0) / 10000.0 END AS reflectance
+FROM c WHERE band <> 'SCL'
+"""
+
+RASTER_RESAMPLE_SQL = f"""
+WITH c AS (SELECT *, iy // 2 AS ciy, ix // 2 AS cix,
+                  NOT (value::VARCHAR IN ('nan', '-nan')) AND NOT coalesce(value = nodata AND NOT (nodata::VARCHAR IN ('nan', '-nan')), false) AS ok
+           FROM ({_READABLE_CELLS_SQL})),
+     means AS (SELECT scene_id, band, ciy, cix, avg(value) FILTER (WHERE ok) AS value,
+                      (count(*) FILTER (WHERE ok))::INTEGER AS n_valid
+               FROM c WHERE band <> 'SCL' GROUP BY ALL),
+     counts AS (SELECT scene_id, band, ciy, cix, value, count(*) AS n FROM c WHERE band = 'SCL' AND ok GROUP BY ALL),
+     modes AS (SELECT scene_id, band, ciy, cix, value, n FROM counts
+               QUALIFY row_number() OVER (PARTITION BY scene_id, band, ciy, cix ORDER BY n DESC, value ASC) = 1),
+     scl_cells AS (SELECT scene_id, band, ciy, cix, (count(*) FILTER (WHERE ok))::INTEGER AS n_valid
+                   FROM c WHERE band = 'SCL' GROUP BY ALL)
+SELECT * FROM means
+UNION ALL
+SELECT s.scene_id, s.band, s.ciy, s.cix, m.value, s.n_valid
+FROM scl_cells s LEFT JOIN modes m USING (scene_id, band, ciy, cix)
+"""

@@ -191,3 +191,28 @@ def custom_decoder(spark: SparkSession, data_dir: str, registry: tm.DecoderRegis
         registry.register("noise", [("level_db", 0.0, 140.0, "dB")])
         registry.register("noise", [("level_db", 0.0, 120.0, "dB")])
     return tm.decode_sensor_type(_telemetry(spark, data_dir), sensor_type, registry)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+TOPIC_PARSE_SQL = """
+SELECT message_id, received_at, topic,
+       string_split(topic, '/')[2] AS site_id,
+       coalesce(string_split(topic, '/')[3], 'unknown') AS sensor_type,
+       coalesce(string_split(topic, '/')[4], 'unknown') AS sensor_id,
+       string_split(topic, '/')[5] AS measurement
+FROM telemetry
+"""
+
+TOPIC_FILTER_SQL = """
+SELECT message_id, topic, received_at FROM telemetry
+WHERE regexp_matches(topic, '^nbs/[^/]*/water_quality(/.*)?$')
+   OR regexp_matches(topic, '^nbs/[^/]*/soil(/.*)?$')
+   OR regexp_matches(topic, '^nbs/[^/]*/microclimate(/.*)?$')
+"""
+
+TELEMETRY_DEDUP_SQL = """
+SELECT message_id, arg_min(topic, received_at) AS topic, arg_min(payload, received_at) AS payload,
+       min(received_at) AS received_at, count(*)::INTEGER AS n_deliveries
+FROM telemetry GROUP BY message_id
+"""
