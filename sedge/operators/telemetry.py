@@ -92,11 +92,11 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return df
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("bB") or 0) \
-        if spark.conf.get("spark.sql.files.maxPartitionBytes", "").rstrip("bB").isdigit() else 128 * 1024 * 1024
+    split_text = str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).lower().rstrip("b")
+    split = int(split_text) if split_text.isdigit() else 128 * 1024 * 1024
     if size // max(split, 1) + 1 < parallelism:
         return df.repartition(parallelism)
     return df
