@@ -66,7 +66,10 @@ def raster_headers(spark: SparkSession, folder: str) -> DataFrame:
                                  "nodata": h["nodata"], "error": None})
                 except Exception as err:
                     rows.append({"path": path, "error": f"{type(err).__name__}: {err}"})
-            yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in HEADER_SCHEMA.split(", ")])
+            frame = pd.DataFrame(rows, columns=[c.split(" ")[0] for c in HEADER_SCHEMA.split(", ")])
+            # nullable dtypes, so an unreadable file's header is null rather than NaN
+            yield frame.astype({"path": "string", "crs": "string", "error": "string", "width": "Int32", "height": "Int32", "x0": "Float64", "y0": "Float64",
+                                "dx": "Float64", "dy": "Float64", "nodata": "Float64"})
 
     return files.select("path", "content").mapInPandas(read, HEADER_SCHEMA)
 
@@ -174,6 +177,7 @@ def fetch_assets(pending: DataFrame, dest_root: str, schemes: Sequence[str] = ("
                         status, error = "failed", f"{type(err).__name__}: {err}"
                 out.append({"scene_id": row.scene_id, "band": row.band, "href": row.href,
                             "target_path": row.target_path, "status": status, "n_bytes": size, "error": error})
-            yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in FETCH_SCHEMA.split(", ")])
+            yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in FETCH_SCHEMA.split(", ")]).astype(
+                {"n_bytes": "Int64", "error": "string", "status": "string"})
 
     return pending.repartition(n).mapInPandas(copy, FETCH_SCHEMA)
