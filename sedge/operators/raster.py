@@ -275,3 +275,69 @@ def resample_coarse(located: DataFrame, factor: int = 2, class_bands: Sequence[s
              .agg(F.max_by(F.col("_v"), F.struct(F.col("_v").isNotNull(), F.col("_c"), -F.col("_v"))).alias("value"),
                   F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).cast("int").alias("n_valid")))
     return means.unionByName(modes).withColumn("value", F.when(F.col("n_valid") > 0, F.col("value")))
+
+
+def _grid_points(files: DataFrame) -> Column:
+    """Corners and edge midpoints of each file's extent, as ``array<struct<x, y>>`` in its CRS."""
+    xs = [F.col("x0"), F.col("x0") + F.col("width") * F.col("dx") / 2, F.col("x0") + F.col("width") * F.col("dx")]
+    ys = [F.col("y0"), F.col("y0") + F.col("height") * F.col("dy") / 2, F.col("y0") + F.col("height") * F.col("dy")]
+    return F.array(*[F.struct(x.alias("x"), y.alias("y")) for x in xs for y in ys])
+
+
+def reproject(cells: DataFrame, files: DataFrame, target_crs: str = S.DEFAULT_TARGET_CRS,
+              resolution: float | None = None) -> DataFrame:
+    """Warps band files to ``target_crs`` by nearest neighbour; one row per target cell with a source value.
+
+    Each file gets its own north-up target grid: cell size ``resolution`` (by
+    default the file's own), origin snapped to multiples of the cell size,
+    covering the projected extent.  Target cell centres are mapped back into
+    the source CRS with column maths and matched to the source cell holding
+    them, an equi-join on ``(path, iy, ix)``, so no cell is written twice and
+    no holes appear.  Target rows are generated first and spread over tasks
+    before each row is expanded into its cells, so a large raster never
+    expands in one task.  Files in unsupported CRSs are skipped (see
+    :func:`sedge.functions.projections.supported`).
+    """
+    from sedge.functions import projections as PJ
+
+    header = files.filter(F.col("crs").isNotNull() & F.col("width").isNotNull())
+    crss = [r["crs"] for r in header.select("crs").distinct().collect() if PJ.supported(r["crs"])]
+    parts = []
+    for crs in crss:
+        f = header.filter(F.col("crs") == crs)
+        res = F.lit(float(resolution)) if resolution else F.abs(F.col("dx"))
+        pts = F.transform(_grid_points(f), lambda p: F.struct(
+            *[c.alias(n) for c, n in zip(PJ.transform(crs, target_crs, p["x"], p["y"]), ("x", "y"))]))
+        grid = f.select("path", "scene_id", "band", "x0", "y0", "dx", "dy", "width", "height",
+                        res.alias("res"), pts.alias("_pts"))
+        xs = F.transform("_pts", lambda p: p["x"])
+        ys = F.transform("_pts", lambda p: p["y"])
+        grid = grid.withColumns({
+            "tx0": F.floor(F.array_min(xs) / F.col("res")) * F.col("res"),
+            "ty0": F.ceil(F.array_max(ys) / F.col("res")) * F.col("res"),
+        }).withColumns({
+            "tw": F.ceil((F.array_max(xs) - F.col("tx0")) / F.col("res")).cast("int"),
+            "th": F.ceil((F.col("ty0") - F.array_min(ys)) / F.col("res")).cast("int"),
+        }).drop("_pts")
+        rows = (grid.withColumn("tiy", F.explode(F.sequence(F.lit(0), F.col("th") - 1)))
+                .repartition("path", "tiy"))
+        target = rows.withColumn("tix", F.explode(F.sequence(F.lit(0), F.col("tw") - 1))).withColumns({
+            "x": F.col("tx0") + (F.col("tix") + F.lit(0.5)) * F.col("res"),
+            "y": F.col("ty0") - (F.col("tiy") + F.lit(0.5)) * F.col("res"),
+        })
+        sx, sy = PJ.transform(target_crs, crs, F.col("x"), F.col("y"))
+        target = (target.withColumns({"_six": F.floor((sx - F.col("x0")) / F.col("dx")).cast("int"),
+                                      "_siy": F.floor((sy - F.col("y0")) / F.col("dy")).cast("int")})
+                  .filter(F.col("_six").between(0, F.col("width") - 1) & F.col("_siy").between(0, F.col("height") - 1)))
+        source = cells.select("path", F.col("iy").alias("_siy"), F.col("ix").alias("_six"), "value")
+        parts.append(target.join(source, ["path", "_siy", "_six"]).select(
+            "scene_id", "band", F.lit(target_crs).alias("crs"), F.col("tiy").alias("iy"), F.col("tix").alias("ix"),
+            "x", "y", "value", "tx0", "ty0", "res"))
+    if not parts:
+        schema = ("scene_id string, band string, crs string, iy int, ix int, x double, y double, value double, "
+                  "tx0 double, ty0 double, res double")
+        return cells.sparkSession.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

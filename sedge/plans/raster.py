@@ -265,3 +265,8 @@ UNION ALL
 SELECT s.scene_id, s.band, s.ciy, s.cix, m.value, s.n_valid
 FROM scl_cells s LEFT JOIN modes m USING (scene_id, band, ciy, cix)
 """
+
+
+def raster_reproject(spark: SparkSession, data_dir: str, target_crs: str = S.DEFAULT_TARGET_CRS) -> DataFrame:
+    """Every readable band file warped to ``target_crs`` (default EPSG:3035) by nearest neighbour."""
+    return R.reproject(_cells(spark, data_dir), readable_files(spark, data_dir), target_crs)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from sedge.operators import raster as R
 
 FILE_SCHEMA = ("path string, scene_id string, band string, crs string, x0 double, y0 double, dx double, dy double, "
@@ -88,3 +90,19 @@ def test_reflectance_nodata_and_nan(spark):
     located = R.located_cells(cells(spark, {"B05": [[0, 5000, float("nan"), 65535]]}), files(spark, ["B05"]))
     out = {r.ix: r.reflectance for r in R.reflectance(located).collect()}
     assert out[0] is None and out[1] == 0.5 and out[2] is None and math.isclose(out[3], 6.5535)
+
+
+def test_reproject_keeps_cells_and_maps_back_to_their_source(spark):
+    from sedge.functions import projections as PJ
+    n = 30
+    f = spark.createDataFrame([("sentinel/S1/B04.tif", "S1", "B04", "EPSG:32631", 600000.0, 4800000.0, 10.0, -10.0,
+                                0.0, n, n)], FILE_SCHEMA)
+    c = cells(spark, {"B04": [[iy * 1000 + ix for ix in range(n)] for iy in range(n)]})
+    out = R.reproject(c, f, "EPSG:3035")
+    sx, sy = PJ.transform("EPSG:3035", "EPSG:32631", F.col("x"), F.col("y"))
+    checked = out.select("value", F.floor((sx - 600000.0) / 10.0).alias("six"),
+                         F.floor((sy - 4800000.0) / -10.0).alias("siy")).collect()
+    assert all(r.value == r.siy * 1000 + r.six for r in checked)
+    assert abs(len(checked) - n * n) <= 2 * n
+    keys = out.select("iy", "ix").distinct().count()
+    assert keys == len(checked)
