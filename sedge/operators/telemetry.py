@@ -238,27 +238,40 @@ def decode_readings(messages: DataFrame, registry: DecoderRegistry | None = None
         "reading_ts": F.when(decoded, reading_ts),
         "measurements": F.when(decoded, measurements),
         "ts_present": F.col("_raw_timestamp").isNotNull(),
+        "ts_text": F.when(F.col("_raw_timestamp").isNotNull() & ~F.is_variant_null(F.col("_raw_timestamp")),
+                          F.when(F.schema_of_variant(F.col("_raw_timestamp")) == "STRING",
+                                 P.json_string(F.col("_raw_timestamp")))
+                          .otherwise(F.to_json(F.col("_raw_timestamp")))),
     })
-    helper = [c for c in df.columns if c.startswith("_raw_") or c.startswith("_val_")]
-    return df.drop(*helper)
+    kept = [c for c in df.columns if not (c.startswith("_raw_") or c.startswith("_val_"))]
+    # Emit the row through a one-element generator: predicates that callers put on these columns
+    # then stay above it instead of being rewritten into (and repeating) the payload parse.
+    return df.select(F.inline(F.array(F.struct(*kept))))
 
 
 def explode_measurements(readings: DataFrame) -> DataFrame:
     """Long-form rows of decoded readings: one per parameter, or one null row for a reading without any.
 
-    Rows that were not decoded produce nothing.  This is a generator rather
-    than a filter, so the optimizer cannot push an ``outcome`` predicate
-    below the decode and evaluate the payload parse twice.
+    Rows that were not decoded produce nothing.  Everything a caller may
+    filter on (sensor id, time, parameter, value, flag) comes out of the
+    generator, so the optimizer cannot push such a predicate below it into
+    the decode projection, where it would be rewritten in terms of the
+    payload parse and evaluate that parse once per reference.
     """
+    item_type = ("struct<sensor_id:string,ts:timestamp,parameter:string,value:double,unit:string,"
+                 "flag:string>")
     null_item = F.lit(None).cast(MEASUREMENT_TYPE)
-    items = F.when(F.col("outcome") == DECODED,
-                   F.when(F.size("measurements") > 0, F.col("measurements")).otherwise(F.array(null_item)))
+    present = F.when(F.size("measurements") > 0, F.col("measurements")).otherwise(F.array(null_item))
+    items = F.when(F.col("outcome") == DECODED, F.transform(present, lambda m: F.struct(
+        F.col("reading_sensor_id").alias("sensor_id"), F.col("reading_ts").alias("ts"),
+        m["parameter"].alias("parameter"), m["value"].alias("value"), m["unit"].alias("unit"),
+        m["flag"].alias("flag"))).cast(f"array<{item_type}>"))
     return (readings
-            .select("*", F.explode(items).alias("_m"))
+            .select("message_id", "received_at", "topic", "site_id", "sensor_type", F.explode(items).alias("_m"))
             .select(
                 "message_id", "received_at", "topic", "site_id", "sensor_type",
-                F.col("reading_sensor_id").alias("sensor_id"),
-                F.col("reading_ts").alias("ts"),
+                F.col("_m.sensor_id").alias("sensor_id"),
+                F.col("_m.ts").alias("ts"),
                 F.col("_m.parameter").alias("parameter"),
                 F.col("_m.value").alias("value"),
                 F.col("_m.unit").alias("unit"),
@@ -332,21 +345,17 @@ def reading_counts(route: DataFrame) -> DataFrame:
 
 
 def timestamp_sources(messages: DataFrame, registry: DecoderRegistry | None = None) -> DataFrame:
-    """For decoded readings: the payload's time text, the parsed time and where it came from."""
-    registry = registry or builtin_registry()
-    df = _prepare(messages, registry)
-    measurements, reject, reading_id, reading_ts = _reading_columns(registry)
-    known = F.col("sensor_type").isin(list(registry.decoders))
-    raw_ts = F.col("_raw_timestamp")
-    ts_text = F.when(raw_ts.isNotNull() & ~F.is_variant_null(raw_ts),
-                     F.when(F.schema_of_variant(raw_ts) == "STRING", P.json_string(raw_ts))
-                     .otherwise(F.to_json(raw_ts)))
-    parsed = F.when(F.schema_of_variant(raw_ts) == "STRING", parse_iso_utc(P.json_string(raw_ts)))
-    absent = F.col("_doc").isNull() | raw_ts.isNull()
-    return (df.filter(known & ~reject)
-            .select("message_id", "received_at",
-                    F.when(~absent, ts_text).alias("ts_text"),
-                    F.when(absent, F.col("received_at")).otherwise(parsed).alias("ts"),
-                    F.when(absent, F.lit("received_at"))
-                    .when(parsed.isNull(), F.lit("unparseable"))
-                    .otherwise(F.lit("payload")).alias("ts_source")))
+    """For decoded readings: the payload's time text, the UTC time and where it came from.
+
+    ``ts_source`` is ``payload`` when the text parsed, ``received_at`` when the
+    payload has no time (the reading then takes its arrival time), and
+    ``unparseable`` when the text failed (time null).
+    """
+    decoded = decode_readings(messages, registry).filter(F.col("outcome") == DECODED)
+    return decoded.select(
+        "message_id", "received_at",
+        F.when(F.col("ts_present"), F.col("ts_text")).alias("ts_text"),
+        F.col("reading_ts").alias("ts"),
+        F.when(~F.col("ts_present"), F.lit("received_at"))
+        .when(F.col("reading_ts").isNull(), F.lit("unparseable"))
+        .otherwise(F.lit("payload")).alias("ts_source"))

@@ -121,6 +121,14 @@ def rolling_zscore(values: DataFrame, keys: Sequence[str] = ("sensor_id", "param
     and each row is processed in its own chunk; the last ``window`` of rows of
     each chunk is copied into the next chunk as context.  Each window partition
     then holds one series for one chunk, and results are exact.
+
+    Within a partition the window statistics come from running counts, sums
+    and sums of squares over frames that start at the partition's first row,
+    which Spark maintains incrementally (linear in the rows); the statistics
+    of ``[ts - window, ts)`` are the difference of two such running totals.
+    Values are centred on the chunk's first value before squaring, to keep
+    the differences well conditioned, and a variance below 1e-9 of the
+    window's mean square counts as zero (a constant window, z null).
     """
     window_us = step_micros(window)
     chunk_us = step_micros(chunk)
@@ -134,13 +142,23 @@ def rolling_zscore(values: DataFrame, keys: Sequence[str] = ("sensor_id", "param
                .withColumn("_chunk", F.col("_chunk") + 1)
                .withColumn("_own", F.lit(False)))
     rows = base.withColumn("_own", F.lit(True)).unionByName(context)
-    w = (Window.partitionBy(*keys, "_chunk").orderBy("_us")
-         .rangeBetween(-window_us, -1))
+    ordered = Window.partitionBy(*keys, "_chunk").orderBy("_us")
+    rows = rows.withColumn("_c", F.col(value) - F.first(value).over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    older = ordered.rangeBetween(Window.unboundedPreceding, -window_us - 1)
+    sq = F.col("_c") * F.col("_c")
     stats = rows.withColumns({
-        "_n": F.count(value).over(w),
-        "_mean": F.avg(value).over(w),
-        "_sd": F.stddev_samp(value).over(w),
+        "_n": F.count("_c").over(before) - F.count("_c").over(older),
+        "_s": F.coalesce(F.sum("_c").over(before), F.lit(0.0)) - F.coalesce(F.sum("_c").over(older), F.lit(0.0)),
+        "_q": F.coalesce(F.sum(sq).over(before), F.lit(0.0)) - F.coalesce(F.sum(sq).over(older), F.lit(0.0)),
     }).filter("_own")
-    z = F.when((F.col("_n") >= 2) & (F.col("_sd") != 0), (F.col(value) - F.col("_mean")) / F.col("_sd"))
+    n = F.col("_n").cast("double")
+    mean_c = F.col("_s") / n
+    var = F.greatest((F.col("_q") - F.col("_s") * mean_c) / (n - F.lit(1.0)), F.lit(0.0))
+    # a variance within rounding of the window's mean square is a constant window
+    var = F.when(var <= F.lit(1e-9) * F.col("_q") / n, F.lit(0.0)).otherwise(var)
+    sd = F.sqrt(var)
+    z = F.when((F.col("_n") >= 2) & (sd > 0), (F.col("_c") - mean_c) / sd)
     out = stats.withColumn("z", z).withColumn("anomaly", F.coalesce(F.abs("z") > F.lit(threshold), F.lit(False)))
-    return out.drop("_us", "_chunk", "_own", "_n", "_mean", "_sd")
+    return out.drop("_us", "_chunk", "_own", "_n", "_s", "_q", "_c")

@@ -30,3 +30,26 @@ def scene_asof_join(spark: SparkSession, data_dir: str, tolerance: str = "10 day
              .select("sensor_id", "scene_id", "acquired_at", "ndvi"))
     joined = asof_latest(bod, views, "sensor_id", "bin_start", "acquired_at", ["ndvi"], "scene_id", tolerance)
     return joined.select("sensor_id", "bin_start", "bod", "ndvi", "scene_id", "acquired_at")
+
+
+ALIGN_COLUMNS = ["kind", "scene_id", "band", "crs", "iy", "ix", "x", "y", "sensor_id", "parameter", "bin_start",
+                 "value", "n_readings", "filled"]
+
+
+def align(spark: SparkSession, data_dir: str, target_crs: str = "EPSG:3035", step: str = "1 hour",
+          limit: int = 6) -> DataFrame:
+    """Raster cells warped to ``target_crs`` beside sensor series resampled to ``step``, in one table.
+
+    ``kind`` is ``raster`` for a warped band cell (scene, band, target grid
+    position and centre) and ``series`` for a bin of a gap-filled sensor
+    series; columns of the other kind are null.  The two share no dimension,
+    so they are stacked rather than joined; :func:`scene_asof_join` relates
+    them at station locations.
+    """
+    from sedge.plans import telemetry as tp
+
+    cells = rp.raster_reproject(spark, data_dir, target_crs).select(
+        F.lit("raster").alias("kind"), "scene_id", "band", "crs", "iy", "ix", "x", "y", "value")
+    series = tsp.harmonise(tp.telemetry_measurements(spark, data_dir), step, limit).select(
+        F.lit("series").alias("kind"), "sensor_id", "parameter", "bin_start", "value", "n_readings", "filled")
+    return cells.unionByName(series, allowMissingColumns=True).select(*ALIGN_COLUMNS)

@@ -149,3 +149,15 @@ def test_registering_a_type_again_replaces_it(spark):
 def test_topic_filter(spark, patterns, topic, expected):
     df = messages(spark, [(topic, "{}")])
     assert (tm.topic_filter(df, patterns).count() == 1) == expected
+
+
+def test_timestamp_sources(spark):
+    rows = [("nbs/s/soil/a/multi", '{"timestamp": "2025-03-01T10:00:00.5+02:00", "vwc": 1}'),
+            ("nbs/s/soil/a/multi", '{"vwc": 1}'),
+            ("nbs/s/soil/a/multi", '{"timestamp": "soon", "vwc": 1}'),
+            ("nbs/s/soil/a/multi", '{"timestamp": 1740823200, "vwc": 1}')]
+    out = {r.message_id: r for r in tm.timestamp_sources(messages(spark, rows)).collect()}
+    assert (out[1].ts_source, out[1].ts) == ("payload", dt.datetime(2025, 3, 1, 8, 0, 0, 500000))
+    assert (out[2].ts_source, out[2].ts, out[2].ts_text) == ("received_at", T0, None)
+    assert (out[3].ts_source, out[3].ts, out[3].ts_text) == ("unparseable", None, "soon")
+    assert (out[4].ts_source, out[4].ts_text) == ("unparseable", "1740823200")

@@ -93,3 +93,11 @@ def test_rolling_zscore_matches_brute_force_across_chunks(spark):
             assert z is None
         else:
             assert math.isclose(z, (v - np.mean(window)) / np.std(window, ddof=1), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_rolling_zscore_constant_window_gives_null(spark):
+    rows = [("s", "bod", T0 + dt.timedelta(minutes=10 * i), 5.1) for i in range(50)]
+    rows.append(("s", "bod", T0 + dt.timedelta(minutes=501), 7.3))
+    df = spark.createDataFrame(rows, "sensor_id string, parameter string, ts timestamp, value double")
+    out = ts.rolling_zscore(df).collect()
+    assert all(r.z is None for r in out) and not any(r.anomaly for r in out)
