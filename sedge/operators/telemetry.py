@@ -279,6 +279,37 @@ def explode_measurements(readings: DataFrame) -> DataFrame:
             ))
 
 
+INGEST_ROW_TYPE = ("struct<kind:string,sensor_id:string,ts:timestamp,parameter:string,value:double,unit:string,"
+                   "flag:string,payload:binary,reason:string>")
+MEASUREMENT_KIND = "measurement"
+DEAD_LETTER_KIND = "dead_letter"
+
+
+def ingest_rows(readings: DataFrame) -> DataFrame:
+    """Measurement rows and dead letters of decoded readings in one pass, told apart by ``kind``.
+
+    A decoded reading gives its measurement rows (or one empty row); any other
+    message gives one dead-letter row with its payload and reason.  Writing
+    this once, partitioned by ``kind``, produces both tables from a single
+    decode.
+    """
+    null_item = F.lit(None).cast(MEASUREMENT_TYPE)
+    present = F.when(F.size("measurements") > 0, F.col("measurements")).otherwise(F.array(null_item))
+    decoded_items = F.transform(present, lambda m: F.struct(
+        F.lit(MEASUREMENT_KIND).alias("kind"), F.col("reading_sensor_id").alias("sensor_id"),
+        F.col("reading_ts").alias("ts"), m["parameter"].alias("parameter"), m["value"].alias("value"),
+        m["unit"].alias("unit"), m["flag"].alias("flag"), F.lit(None).cast("binary").alias("payload"),
+        F.lit(None).cast("string").alias("reason")))
+    dead_item = F.array(F.struct(
+        F.lit(DEAD_LETTER_KIND).alias("kind"), F.lit(None).cast("string").alias("sensor_id"),
+        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("string").alias("parameter"),
+        F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("unit"),
+        F.lit(None).cast("string").alias("flag"), F.col("payload"), F.col("outcome").alias("reason")))
+    items = F.when(F.col("outcome") == DECODED, decoded_items).otherwise(dead_item).cast(f"array<{INGEST_ROW_TYPE}>")
+    return (readings.select("message_id", "topic", "received_at", "site_id", "sensor_type", F.explode(items).alias("_r"))
+            .select("message_id", "topic", "received_at", "site_id", "sensor_type", "_r.*"))
+
+
 MEASUREMENT_COLUMNS = ["message_id", "received_at", "sensor_id", "ts", "parameter", "value", "unit", "flag"]
 INGEST_COLUMNS = ["message_id", "received_at", "site_id", "sensor_type", "sensor_id", "ts",
                   "parameter", "value", "unit", "flag"]

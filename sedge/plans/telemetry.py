@@ -117,26 +117,38 @@ def ingest_messages(telemetry: DataFrame, subscriptions: Iterable[str] = S.DEFAU
     return measurements, tm.rejected(readings)
 
 
+INGEST_ROWS_SCHEMA = ("message_id bigint, topic string, received_at timestamp, site_id string, sensor_type string, "
+                      "sensor_id string, ts timestamp, parameter string, value double, unit string, flag string, "
+                      "payload binary, reason string, kind string")
+
+
+def read_ingest_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(measurements, dead letters) of an ingest output folder written by :func:`write_ingest_tables`."""
+    rows = spark.read.schema(INGEST_ROWS_SCHEMA).parquet(path)
+    measurements = rows.filter(F.col("kind") == tm.MEASUREMENT_KIND).select(*tm.INGEST_COLUMNS)
+    dead = rows.filter(F.col("kind") == tm.DEAD_LETTER_KIND).select("message_id", "topic", "payload", "received_at",
+                                                                   "reason")
+    return measurements, dead
+
+
+def write_ingest_tables(readings: DataFrame, path: str) -> None:
+    """Writes measurements and dead letters of decoded readings as the two ``kind`` partitions of ``path``."""
+    tm.ingest_rows(readings).write.mode("overwrite").partitionBy("kind").parquet(path)
+
+
 def telemetry_ingest_tables(spark: SparkSession, data_dir: str,
                             subscriptions: Iterable[str] = S.DEFAULT_SUBSCRIPTIONS) -> tuple[DataFrame, DataFrame]:
     """Decode the subscribed messages once and write measurements and dead letters.
 
-    The decode runs in one pass into a staged table partitioned by outcome
-    (payloads kept only for rejected rows); the measurement and dead-letter
-    tables are then written from their own partitions of it.
+    One pass decodes every message and one write stores both tables, as the
+    ``kind=measurement`` and ``kind=dead_letter`` partitions of the output
+    folder; the returned DataFrames read those partitions back.
     """
     telemetry = _telemetry(spark, data_dir)
     readings = tm.decode_readings(tm.topic_filter(telemetry, subscriptions))
-    out = output_dir(spark, "telemetry_ingest")
-    staged_cols = ["message_id", "topic", "received_at", "site_id", "sensor_type", "outcome",
-                   "reading_sensor_id", "reading_ts", "measurements"]
-    stage = readings.select(*staged_cols, F.when(F.col("outcome") != tm.DECODED, F.col("payload")).alias("payload"))
-    write_parquet(stage, f"{out}/readings", partition_by=["outcome"])
-    staged = spark.read.parquet(f"{out}/readings")
-    measurements = tm.explode_measurements(staged).select(*tm.INGEST_COLUMNS)
-    written = write_and_read(measurements, f"{out}/measurements")
-    dead = write_and_read(tm.rejected(staged), f"{out}/dead_letters")
-    return written, dead
+    out = f"{output_dir(spark, 'telemetry_ingest')}/tables"
+    write_ingest_tables(readings, out)
+    return read_ingest_tables(spark, out)
 
 
 def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

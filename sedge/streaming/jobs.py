@@ -2,11 +2,11 @@
 
 Sources are any file folder (or file) of messages with the telemetry schema,
 read with ``readStream``; new files appended to the folder are picked up by
-the next micro-batch.  Sinks are Parquet folders with one sub-folder per
-micro-batch id.  A micro-batch writes its folders with overwrite, so when a
-restarted query replays a batch that was not committed to its checkpoint,
-the replay replaces that batch's output instead of adding to it: every row
-lands exactly once.
+the next micro-batch.  The sink is one Parquet folder partitioned by
+micro-batch id and ``kind`` (measurement or dead letter).  A micro-batch
+overwrites only its own ``batch_id=N`` folder, so when a restarted query replays a
+batch that was not committed to its checkpoint, the replay replaces that
+batch's output instead of adding to it: every row lands exactly once.
 """
 
 from __future__ import annotations
@@ -34,18 +34,30 @@ def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if source.rstrip("/").endswith(".parquet") and _is_file(spark, source):
-        # a single file: watch its folder for that name
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
+    size = _file_size(spark, source) if source.rstrip("/").endswith(".parquet") else None
+    if size is None:
+        return reader.parquet(source)
+    # a single file: watch its folder for that name, and spread it over the cores when it would
+    # otherwise scan in fewer splits than there are cores
+    folder, name = source.rstrip("/").rsplit("/", 1)
+    stream = reader.option("pathGlobFilter", name).parquet(folder)
+    parallelism = spark.sparkContext.defaultParallelism
+    split_text = str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).lower().rstrip("b")
+    split = int(split_text) if split_text.isdigit() else 128 * 1024 * 1024
+    if size // max(split, 1) + 1 < parallelism:
+        stream = stream.repartition(parallelism)
+    return stream
+
+
+def _file_size(spark: SparkSession, path: str) -> int | None:
+    """Size in bytes of ``path`` when it is a single file, else None."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return int(status.getLen()) if status.isFile() else None
 
 
 def _staged(messages: DataFrame, subscriptions: Iterable[str]) -> DataFrame:
@@ -59,13 +71,8 @@ def _batch_writer(out: str):
     """foreachBatch function writing one micro-batch's measurements and dead letters idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged_path = f"{out}/readings/batch_id={batch_id}"
-        batch.write.mode("overwrite").partitionBy("outcome").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        (tm.explode_measurements(staged).select(*tm.INGEST_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out}/measurements/batch_id={batch_id}"))
-        (tm.rejected(staged).write.mode("overwrite").parquet(f"{out}/dead_letters/batch_id={batch_id}"))
+        (tm.ingest_rows(batch).write.mode("overwrite").partitionBy("kind")
+         .parquet(f"{out}/rows/batch_id={batch_id}"))
 
     return write
 
@@ -73,7 +80,9 @@ def _batch_writer(out: str):
 MEASUREMENT_SCHEMA = ("message_id bigint, received_at timestamp, site_id string, sensor_type string, "
                       "sensor_id string, ts timestamp, parameter string, value double, unit string, flag string, "
                       "batch_id bigint")
-DEAD_LETTER_SCHEMA = "message_id bigint, topic string, payload binary, received_at timestamp, reason string, batch_id bigint"
+ROWS_SCHEMA = ("message_id bigint, topic string, received_at timestamp, site_id string, sensor_type string, "
+               "sensor_id string, ts timestamp, parameter string, value double, unit string, flag string, "
+               "payload binary, reason string, kind string, batch_id bigint")
 
 
 def start_decode(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -88,7 +97,7 @@ def start_decode(messages: DataFrame, out: str, checkpoint: str, available_now:
 
 def read_measurements(spark: SparkSession, out: str, batch_ids: Iterable[int] | None = None) -> DataFrame:
     """Measurements written by a decode stream, optionally of some micro-batches only."""
-    df = spark.read.schema(MEASUREMENT_SCHEMA).parquet(f"{out}/measurements")
+    df = spark.read.schema(ROWS_SCHEMA).parquet(f"{out}/rows").filter(F.col("kind") == tm.MEASUREMENT_KIND)
     if batch_ids is not None:
         df = df.filter(F.col("batch_id").isin(list(batch_ids)))
     return df.select(*tm.INGEST_COLUMNS)
@@ -96,7 +105,8 @@ def read_measurements(spark: SparkSession, out: str, batch_ids: Iterable[int] |
 
 def read_dead_letters(spark: SparkSession, out: str) -> DataFrame:
     """Dead letters written by a decode stream."""
-    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(f"{out}/dead_letters").drop("batch_id")
+    return (spark.read.schema(ROWS_SCHEMA).parquet(f"{out}/rows").filter(F.col("kind") == tm.DEAD_LETTER_KIND)
+            .select("message_id", "topic", "payload", "received_at", "reason"))
 
 
 def stream_decode(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
