@@ -1,0 +1,29 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated size (bytes) of a side that is broadcast on request.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job runs), or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is known and under ``limit``.
+
+    Larger or unknown sides are returned unmarked, so the join falls back to
+    a shuffle join (or to adaptive execution's own runtime choice).
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= limit:
+        return F.broadcast(df)
+    return df

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge import specs as S
+from sedge.functions.joins import broadcast_if_small
 from sedge.operators import telemetry as tm
 from sedge.session import output_dir
 from sedge.sinks.tables import write_and_read, write_parquet
@@ -47,7 +48,7 @@ def water_level_measurements(telemetry: DataFrame, sites: DataFrame) -> DataFram
 
     Flow is ``c * max(stage - h0, 0) ** b`` with the rating curve of the site
     named in the topic; sites without a weir rating give no flow row.  The
-    site registry is a fixed-size reference table and is broadcast.
+    site registry is a small reference table, broadcast when its estimated size is under the limit.
     Keeps ``site_id`` beside the measurement columns.
     """
     levels = F.split("topic", "/", -1)
@@ -58,7 +59,7 @@ def water_level_measurements(telemetry: DataFrame, sites: DataFrame) -> DataFram
         F.col("rating_c").isNotNull() & F.col("rating_h0").isNotNull() & F.col("rating_b").isNotNull())
     stage = base.filter((F.col("parameter") == "stage_m") & F.col("flag").isNull())
     head = F.greatest(F.col("value") - F.col("rating_h0"), F.lit(0.0))
-    flow = (stage.join(F.broadcast(ratings), "site_id")
+    flow = (stage.join(broadcast_if_small(ratings), "site_id")
             .withColumns({"value": F.col("rating_c") * F.pow(head, F.col("rating_b")),
                           "parameter": F.lit("flow"), "unit": F.lit(S.FLOW_UNIT),
                           "flag": F.lit(None).cast("string")})

@@ -35,7 +35,7 @@ def _flag(value, spec):
     return None
 
 
-def python_decode(data_dir, sensor_type):
+def python_decode(data_dir, sensor_type, with_topic=False):
     spec = S.SENSOR_SPECS[sensor_type]
     table = pq.read_table(f"{data_dir}/telemetry.parquet").to_pylist()
     out = []
@@ -50,7 +50,8 @@ def python_decode(data_dir, sensor_type):
             doc = json.loads(text)
         except ValueError:
             sid = "unknown" if sensor_type == "water_quality" else topic_sensor
-            out.append((row["message_id"], received, sid, received, None, None, None, None))
+            out.append((row["message_id"], received, sid, received, None, None, None, None)
+                       + ((row["topic"],) if with_topic else ()))
             continue
         if not isinstance(doc, dict):
             continue
@@ -63,11 +64,13 @@ def python_decode(data_dir, sensor_type):
             sid = json.dumps(sid)
         ts = _time(doc["timestamp"], received) if "timestamp" in doc else received
         if not values:
-            out.append((row["message_id"], received, sid, ts, None, None, None, None))
+            out.append((row["message_id"], received, sid, ts, None, None, None, None)
+                       + ((row["topic"],) if with_topic else ()))
         for s in spec:
             if s.parameter in values:
                 v = values[s.parameter]
-                out.append((row["message_id"], received, sid, ts, s.parameter, v, s.unit, _flag(v, s)))
+                out.append((row["message_id"], received, sid, ts, s.parameter, v, s.unit, _flag(v, s))
+                           + ((row["topic"],) if with_topic else ()))
     return out
 
 
