@@ -228,7 +228,7 @@ FROM files f LEFT JOIN counts USING (path)
 """
 
 # One row per scene from its latest republished catalogue copy.
-_CATALOGUE_SQL = """
+CATALOGUE_SQL = """
 SELECT item_id AS scene_id, collection,
        try_cast(CASE WHEN properties.datetime SIMILAR TO '\\d{4}-\\d{2}-\\d{2}' THEN properties.datetime || 'T00:00:00Z'
                      WHEN regexp_matches(properties.datetime, '(Z|z|[+-]\\d{2}(:?\\d{2})?)$') THEN properties.datetime
@@ -244,7 +244,7 @@ WHERE rn = 1
 """
 
 ASSET_MANIFEST_SQL = f"""
-WITH cat AS ({_CATALOGUE_SQL}),
+WITH cat AS ({CATALOGUE_SQL}),
      a AS (SELECT scene_id, unnest(assets) AS asset FROM cat)
 SELECT scene_id, asset.key AS band, asset.href AS href,
        'sentinel/' || scene_id || '/' || asset.key || '.tif' AS target_path
@@ -259,7 +259,7 @@ SELECT * FROM m WHERE target_path NOT IN (SELECT path FROM scene_files)
 """
 
 SCENE_SEARCH_SQL = f"""
-WITH cat AS ({_CATALOGUE_SQL})
+WITH cat AS ({CATALOGUE_SQL})
 SELECT scene_id, collection, acquired_at, cloud_cover FROM cat
 WHERE collection IN ('SENTINEL-2', 'SENTINEL-1')
   AND acquired_at >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
@@ -268,7 +268,7 @@ WHERE collection IN ('SENTINEL-2', 'SENTINEL-1')
 """
 
 SCENE_LIMIT_SQL = f"""
-WITH cat AS ({_CATALOGUE_SQL}),
+WITH cat AS ({CATALOGUE_SQL}),
      found AS (SELECT * FROM cat WHERE collection IN ('SENTINEL-2', 'SENTINEL-1') AND cloud_cover <= 20)
 SELECT scene_id, acquired_at,
        (row_number() OVER (ORDER BY acquired_at DESC NULLS LAST, scene_id ASC))::INTEGER AS rank

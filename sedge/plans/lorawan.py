@@ -147,3 +147,18 @@ FROM uplinks
 WHERE dev_eui IN (SELECT dev_eui FROM stations WHERE dev_eui IS NOT NULL)
   AND received_at >= TIMESTAMPTZ '2025-04-14 00:00:00+00' AND received_at < TIMESTAMPTZ '2025-04-15 00:00:00+00'
 """
+
+LORAWAN_INGEST_SQL = f"""
+WITH reg AS (SELECT DISTINCT dev_eui FROM stations WHERE dev_eui IS NOT NULL),
+     win AS (SELECT * FROM uplinks
+             WHERE dev_eui IN (SELECT dev_eui FROM reg)
+               AND received_at >= TIMESTAMPTZ '2025-04-14 00:00:00+00'
+               AND received_at < TIMESTAMPTZ '2025-04-15 00:00:00+00'),
+     counts AS (SELECT dev_eui, count(*) AS n_uplinks FROM win GROUP BY dev_eui),
+     report AS ({UPLINK_VALIDATE_SQL.replace("FROM uplinks", "FROM win")})
+SELECT reg.dev_eui AS source_id, 'lorawan' AS source_type, 'LoRaWAN device ' || reg.dev_eui AS title,
+       TIMESTAMPTZ '2025-04-15 00:00:00+00' AS ts, reg.dev_eui || '_uplinks.jsonl' AS local_path, 'JSONL' AS format,
+       'nbs-monitoring' AS application_id, 'LoRaWAN EU868' AS protocol,
+       coalesce(counts.n_uplinks, 0)::BIGINT AS n_uplinks, coalesce(report.valid, true) AS valid
+FROM reg LEFT JOIN counts USING (dev_eui) LEFT JOIN report USING (dev_eui)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sedge import specs as S
 from sedge.operators import catalog as C
 from sedge.operators import raster as R
-from sedge.plans.catalog import LATEST_FILES_SQL, catalogue, latest_files, rasters
+from sedge.plans.catalog import CATALOGUE_SQL, LATEST_FILES_SQL, catalogue, latest_files, rasters
 from sedge.session import output_dir
 from sedge.sinks.tables import write_and_read
 from sedge.sources.tables import read_table
@@ -270,3 +270,31 @@ FROM scl_cells s LEFT JOIN modes m USING (scene_id, band, ciy, cix)
 def raster_reproject(spark: SparkSession, data_dir: str, target_crs: str = S.DEFAULT_TARGET_CRS) -> DataFrame:
     """Every readable band file warped to ``target_crs`` (default EPSG:3035) by nearest neighbour."""
     return R.reproject(_cells(spark, data_dir), readable_files(spark, data_dir), target_crs)
+
+CLOUD_COVER_CHECK_SQL = f"""
+WITH cf AS ({CLOUD_FRACTION_SQL}),
+     cat AS ({CATALOGUE_SQL})
+SELECT cf.scene_id, cat.cloud_cover AS catalogue_cloud_cover, 100 * cf.cloud_fraction AS measured_cloud_cover,
+       100 * cf.cloud_fraction - cat.cloud_cover AS diff,
+       abs(100 * cf.cloud_fraction - cat.cloud_cover) <= 10 AS agrees
+FROM cf JOIN cat USING (scene_id)
+WHERE cf.n_cells > 0 AND cat.cloud_cover IS NOT NULL
+"""
+
+POINT_TO_RASTER_SQL = f"""
+WITH lf AS ({LATEST_FILES_SQL}),
+     grids AS (SELECT scene_id, crs, x0, y0, width, height FROM lf WHERE band = 'B04' AND error IS NULL),
+     located AS (SELECT st.sensor_id, g.scene_id, CAST(floor((g.y0 - st.y) / 10) AS INTEGER) AS iy,
+                        CAST(floor((st.x - g.x0) / 10) AS INTEGER) AS ix, g.width, g.height
+                 FROM stations st JOIN sites si USING (site_id)
+                 JOIN grids g ON g.crs = si.raster_crs AND g.x0 = si.chip_x0 AND g.y0 = si.chip_y0
+                 WHERE st.x IS NOT NULL AND st.y IS NOT NULL),
+     stack AS ({BAND_STACK_SQL}),
+     mask AS ({CLOUD_MASK_SQL})
+SELECT l.sensor_id, l.scene_id, l.iy, l.ix, s.B04, s.B08,
+       CASE WHEN s.B08 + s.B04 + 1e-10 <> 0 THEN (s.B08 - s.B04) / (s.B08 + s.B04 + 1e-10) END AS ndvi, m.masked
+FROM located l
+LEFT JOIN stack s ON s.scene_id = l.scene_id AND s.iy = l.iy AND s.ix = l.ix
+LEFT JOIN mask m ON m.scene_id = l.scene_id AND m.iy = l.iy AND m.ix = l.ix
+WHERE l.iy BETWEEN 0 AND l.height - 1 AND l.ix BETWEEN 0 AND l.width - 1
+"""

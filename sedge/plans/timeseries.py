@@ -56,8 +56,13 @@ def sensor_harmonise(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(series, f"{output_dir(spark, 'sensor_harmonise')}/series")
 
 
+# Subscription of the water-quality feed: BOD jobs decode only these messages.
+WATER_QUALITY_FEED = ("nbs/+/water_quality/#",)
+
+
 def _bod_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    measurements = tp.telemetry_measurements(spark, data_dir).filter(
+    telemetry = read_table(spark, data_dir, "telemetry")
+    measurements = tp.ingest_messages(telemetry, WATER_QUALITY_FEED)[0].filter(
         (F.col("sensor_type") == "water_quality") & (F.col("parameter") == "bod"))
     series = harmonise(measurements)
     hourly = series.select("sensor_id", "bin_start", F.col("value").alias("bod"), "filled",

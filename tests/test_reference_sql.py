@@ -25,12 +25,15 @@ CASES = {
     "custom_index": (raster.custom_index, raster.CUSTOM_INDEX_SQL),
     "cloud_mask": (raster.cloud_mask, raster.CLOUD_MASK_SQL),
     "cloud_fraction": (raster.cloud_fraction, raster.CLOUD_FRACTION_SQL),
+    "cloud_cover_check": (raster.cloud_cover_check, raster.CLOUD_COVER_CHECK_SQL),
+    "point_to_raster": (raster.point_to_raster, raster.POINT_TO_RASTER_SQL),
     "reflectance_scale": (raster.reflectance_scale, raster.REFLECTANCE_SCALE_SQL),
     "raster_resample": (raster.raster_resample, raster.RASTER_RESAMPLE_SQL),
     "device_status": (lorawan.device_status, lorawan.DEVICE_STATUS_SQL),
     "uplink_validate": (lorawan.uplink_validate, lorawan.UPLINK_VALIDATE_SQL),
     "device_records": (lorawan.device_records, lorawan.DEVICE_RECORDS_SQL),
     "uplink_history": (lorawan.uplink_history, lorawan.UPLINK_HISTORY_SQL),
+    "lorawan_ingest": (lorawan.lorawan_ingest, lorawan.LORAWAN_INGEST_SQL),
     "dublin_core": (provenance.dublin_core, provenance.DUBLIN_CORE_SQL),
     "topic_parse": (telemetry.topic_parse, telemetry.TOPIC_PARSE_SQL),
     "topic_filter": (telemetry.topic_filter, telemetry.TOPIC_FILTER_SQL),
