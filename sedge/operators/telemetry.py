@@ -9,7 +9,7 @@ row; sensor types are specifications turned into column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sedge import specs as S
 from sedge.functions import payloads as P
 from sedge.functions import topics as T
-from sedge.functions.times import parse_iso_utc
+from sedge.functions.times import parse_iso_utc, utc_date
 
 OUT_OF_RANGE = "out_of_range"
 EXCEEDS_LIMIT = "exceeds_regulatory_limit"
@@ -216,18 +216,23 @@ def _prepare(messages: DataFrame, registry: DecoderRegistry) -> DataFrame:
     return df.withColumns({_val_name(n): P.python_float(F.col(_raw_name(n))) for n in names})
 
 
-def decode_readings(messages: DataFrame, registry: DecoderRegistry | None = None) -> DataFrame:
+def decode_readings(messages: DataFrame, registry: DecoderRegistry | None = None,
+                    extra_fields: Sequence[str] = ()) -> DataFrame:
     """One row per message with its routing outcome and decoded reading.
 
     Adds ``outcome`` (``decoded``, ``no_decoder`` or ``decode_error``),
     ``reading_sensor_id``, ``reading_ts`` and ``measurements``
     (array of parameter, value, unit, flag; null unless decoded), beside the
-    message columns and the topic levels.  A payload that is not JSON is
+    message columns and the topic levels, plus one double per name in
+    ``extra_fields`` (top-level payload numbers that never reject a message,
+    such as ``battery_v``; null when absent or not numeric).  A payload that is not JSON is
     decoded by the type's binary hook; JSON that is not an object, or a known
     parameter that Python's ``float()`` would reject, rejects the message.
     """
     registry = registry or builtin_registry()
     df = _prepare(spread(messages), registry)
+    if extra_fields:
+        df = df.withColumns({f: P.python_float(P.field(F.col("_doc"), f)) for f in extra_fields})
     measurements, reject, reading_id, reading_ts = _reading_columns(registry)
     known = F.col("sensor_type").isin(list(registry.decoders)) if registry.decoders else F.lit(False)
     outcome = F.when(~known, F.lit(NO_DECODER)).when(reject, F.lit(DECODE_ERROR)).otherwise(F.lit(DECODED))
@@ -390,3 +395,25 @@ def timestamp_sources(messages: DataFrame, registry: DecoderRegistry | None = No
         F.when(~F.col("ts_present"), F.lit("received_at"))
         .when(F.col("reading_ts").isNull(), F.lit("unparseable"))
         .otherwise(F.lit("payload")).alias("ts_source"))
+
+
+def battery_report(readings: DataFrame, low_volts: float = 3.3) -> DataFrame:
+    """Per sensor and UTC day of its readings: battery voltage reported in payloads.
+
+    Over decoded readings with a time: ``n_readings``, ``n_battery`` (readings
+    carrying a finite ``battery_v``), the lowest and the latest voltage, and
+    ``low`` when the lowest is under ``low_volts``.  Aggregates combine
+    map-side, so a chatty sensor never gathers in one task.
+    """
+    volts = F.col("battery_v")
+    finite = volts.isNotNull() & ~F.isnan(volts) & (F.abs(volts) != F.lit(float("inf")))
+    rows = (readings.filter((F.col("outcome") == DECODED) & F.col("reading_ts").isNotNull())
+            .select(F.col("reading_sensor_id").alias("sensor_id"),
+                    utc_date(F.col("reading_ts")).alias("day"), F.col("reading_ts").alias("ts"),
+                    F.when(finite, volts).alias("volts")))
+    return (rows.groupBy("sensor_id", "day")
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.count("volts").alias("n_battery"),
+                 F.min("volts").alias("min_battery_v"),
+                 F.max_by("volts", F.when(F.col("volts").isNotNull(), F.col("ts"))).alias("last_battery_v"))
+            .withColumn("low", F.coalesce(F.col("min_battery_v") < F.lit(low_volts), F.lit(False))))

@@ -191,6 +191,14 @@ def timestamp_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.timestamp_sources(_telemetry(spark, data_dir))
 
 
+def sensor_battery(spark: SparkSession, data_dir: str, low_volts: float = 3.3,
+                   subscriptions: Iterable[str] = S.DEFAULT_SUBSCRIPTIONS) -> DataFrame:
+    """Per subscribed sensor and UTC day: readings, battery voltages reported and whether it ran low."""
+    readings = tm.decode_readings(tm.topic_filter(_telemetry(spark, data_dir), subscriptions),
+                                  extra_fields=["battery_v"])
+    return tm.battery_report(readings, low_volts)
+
+
 def custom_decoder(spark: SparkSession, data_dir: str, registry: tm.DecoderRegistry | None = None,
                    sensor_type: str = "noise") -> DataFrame:
     """Messages of a user-registered sensor type decoded with its specification given as data.

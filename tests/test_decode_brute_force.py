@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 import json
 
 import pyarrow.parquet as pq
@@ -84,3 +86,65 @@ def test_decoder_matches_python_decode(spark, request, which, sensor_type):
     missing, extra = want - got, got - want
     assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
     assert sum(want.values()) > 0 or sensor_type == "weather_station"
+
+
+def python_battery(data_dir, low=3.3):
+    subscribed = re.compile(r"^nbs/[^/]*/(water_quality|soil|microclimate)(/.*)?$")
+    out = {}
+    for row in pq.read_table(f"{data_dir}/telemetry.parquet").to_pylist():
+        topic = row["topic"]
+        if not subscribed.match(topic):
+            continue
+        levels = topic.split("/")
+        sensor_type, topic_sensor = levels[2], (levels[3] if len(levels) > 3 else "unknown")
+        received = row["received_at"].astimezone(UTC).replace(tzinfo=None)
+        invalid = False
+        try:
+            doc = json.loads(row["payload"].decode("utf-8", errors="replace"))
+        except ValueError:
+            invalid = True
+            sid, ts, volts = ("unknown" if sensor_type == "water_quality" else topic_sensor), received, None
+        if not invalid:
+            if not isinstance(doc, dict):
+                continue
+            try:
+                for s in S.SENSOR_SPECS[sensor_type]:
+                    if s.parameter in doc:
+                        float(doc[s.parameter])
+            except (TypeError, ValueError):
+                continue
+            sid = doc["sensor_id"] if "sensor_id" in doc else topic_sensor
+            if sid is not None and not isinstance(sid, str):
+                sid = json.dumps(sid)
+            ts = _time(doc["timestamp"], received) if "timestamp" in doc else received
+            try:
+                volts = float(doc["battery_v"]) if "battery_v" in doc else None
+            except (TypeError, ValueError):
+                volts = None
+            if volts is not None and not math.isfinite(volts):
+                volts = None
+        if ts is None:
+            continue
+        entry = out.setdefault((sid, ts.date()), [0, []])
+        entry[0] += 1
+        if volts is not None:
+            entry[1].append((ts, volts))
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_sensor_battery_matches_python(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    want = python_battery(data_dir)
+    got = {(r.sensor_id, r.day): r for r in tp.sensor_battery(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, (n, volts) in want.items():
+        r = got[key]
+        assert (r.n_readings, r.n_battery) == (n, len(volts))
+        if volts:
+            assert r.min_battery_v == min(v for _, v in volts)
+            latest = max(t for t, _ in volts)
+            assert r.last_battery_v in {v for t, v in volts if t == latest}
+            assert r.low == (min(v for _, v in volts) < 3.3)
+        else:
+            assert r.min_battery_v is None and r.low is False

@@ -161,3 +161,37 @@ def test_timestamp_sources(spark):
     assert (out[2].ts_source, out[2].ts, out[2].ts_text) == ("received_at", T0, None)
     assert (out[3].ts_source, out[3].ts, out[3].ts_text) == ("unparseable", None, "soon")
     assert (out[4].ts_source, out[4].ts_text) == ("unparseable", "1740823200")
+
+
+def test_binary_hook_decodes_fixed_layout(spark):
+    from pyspark.sql import functions as F
+
+    # made-up device layout: two bytes big-endian sound level in tenths of a decibel
+    def level_hook(payload):
+        tenths = F.conv(F.hex(F.substring(payload, 1, 2)), 16, 10).cast("double") / 10.0
+        return F.array(F.struct(F.lit("level_db").alias("parameter"), tenths.alias("value")))
+
+    registry = tm.DecoderRegistry().register("noise", [("level_db", 0.0, 120.0, "dB")], binary_hook=level_hook)
+    out = tm.decode_sensor_type(messages(spark, [("nbs/s/noise/n1/raw", bytes([0x02, 0x9A])),
+                                                 ("nbs/s/noise/n1/raw", bytes([0x05, 0xDC])),
+                                                 ("nbs/s/noise/n1/multi", '{"level_db": 50}')]),
+                                "noise", registry)
+    rows = sorted(out.collect(), key=lambda r: r.message_id)
+    assert [(r.parameter, r.value, r.flag) for r in rows] == [
+        ("level_db", 66.6, None), ("level_db", 150.0, "out_of_range"), ("level_db", 50.0, None)]
+    assert rows[0].sensor_id == "n1" and rows[0].ts == T0
+
+
+def test_battery_report(spark):
+    rows = [("nbs/s/soil/a/multi", '{"timestamp": "2025-03-01T01:00:00Z", "vwc": 1, "battery_v": 3.9}'),
+            ("nbs/s/soil/a/multi", '{"timestamp": "2025-03-01T05:00:00Z", "vwc": 1, "battery_v": "3.2"}'),
+            ("nbs/s/soil/a/multi", '{"timestamp": "2025-03-01T09:00:00Z", "vwc": 1, "battery_v": 3.5}'),
+            ("nbs/s/soil/a/multi", '{"timestamp": "2025-03-01T10:00:00Z", "vwc": 1, "battery_v": "n/a"}'),
+            ("nbs/s/soil/a/multi", '{"timestamp": "2025-03-02T10:00:00Z", "vwc": 1}')]
+    readings = tm.decode_readings(messages(spark, rows), extra_fields=["battery_v"])
+    out = {str(r.day): r for r in tm.battery_report(readings).collect()}
+    first = out["2025-03-01"]
+    assert (first.n_readings, first.n_battery, first.min_battery_v, first.last_battery_v, first.low) == (
+        4, 3, 3.2, 3.5, True)
+    second = out["2025-03-02"]
+    assert (second.n_battery, second.min_battery_v, second.low) == (0, None, False)
