@@ -104,13 +104,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def parse_topics(messages: DataFrame) -> DataFrame:
     """Adds ``site_id``, ``sensor_type``, ``topic_sensor`` and ``measurement`` from the topic."""
-    levels = T.topic_levels(F.col("topic"))
-    return messages.withColumns({
-        "site_id": T.topic_level(levels, 1),
-        "sensor_type": T.topic_level(levels, 2, "unknown"),
-        "topic_sensor": T.topic_level(levels, 3, "unknown"),
-        "measurement": T.topic_level(levels, 4),
-    })
+    return messages.withColumns(_topic_exprs())
 
 
 def topic_filter(messages: DataFrame, patterns: Iterable[str] = S.DEFAULT_SUBSCRIPTIONS) -> DataFrame:
@@ -159,12 +153,16 @@ def _reading_columns(registry: DecoderRegistry) -> tuple[Column, Column, Column,
             bad = bad | (raw.isNotNull() & value.isNull())
         json_items = F.array_compact(F.array(*items)) if items else F.array().cast(f"array<{MEASUREMENT_TYPE}>")
         spec_by_name = {s.parameter: s for s in decoder.spec}
-        hook = decoder.binary_hook(F.col("payload"))
-        hook_items = F.transform(
-            F.filter(hook, lambda r: r["parameter"].isin(list(spec_by_name)) if spec_by_name else F.lit(False)),
-            lambda r: F.struct(r["parameter"].alias("parameter"), r["value"].alias("value"),
-                               _unit_of(r["parameter"], decoder.spec).alias("unit"),
-                               _flag_of(r["parameter"], r["value"], decoder.spec).alias("flag")))
+        if decoder.binary_hook is no_binary_readings:
+            # the default hook yields no parameters; skip building its per-parameter expressions
+            hook_items = F.array().cast(f"array<{MEASUREMENT_TYPE}>")
+        else:
+            hook = decoder.binary_hook(F.col("payload"))
+            hook_items = F.transform(
+                F.filter(hook, lambda r: r["parameter"].isin(list(spec_by_name)) if spec_by_name else F.lit(False)),
+                lambda r: F.struct(r["parameter"].alias("parameter"), r["value"].alias("value"),
+                                   _unit_of(r["parameter"], decoder.spec).alias("unit"),
+                                   _flag_of(r["parameter"], r["value"], decoder.spec).alias("flag")))
         type_items = F.when(doc.isNull(), hook_items).otherwise(json_items)
         invalid_id = (F.col("topic_sensor") if decoder.invalid_json_sensor_id == "topic"
                       else F.lit(decoder.invalid_json_sensor_id))
@@ -205,15 +203,67 @@ def _flag_of(parameter: Column, value: Column, spec: tuple[S.ParameterSpec, ...]
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def _topic_exprs() -> dict[str, Column]:
+    levels = T.topic_levels(F.col("topic"))
+    return {
+        "site_id": T.topic_level(levels, 1),
+        "sensor_type": T.topic_level(levels, 2, "unknown"),
+        "topic_sensor": T.topic_level(levels, 3, "unknown"),
+        "measurement": T.topic_level(levels, 4),
+    }
+
+
+def _registry_key(registry: DecoderRegistry) -> tuple:
+    return tuple((t, d.spec, d.invalid_json_sensor_id, id(d.binary_hook)) for t, d in registry.decoders.items())
+
+
+# Decode expressions per (Spark application, registry, extra fields).  They are unresolved column
+# expressions, independent of any DataFrame; building them takes hundreds of calls into the JVM, so
+# each combination is built once per application.
+_DECODE_EXPRESSIONS: dict[tuple, list[dict[str, Column]]] = {}
+
+
+def _decode_steps(app_id: str, registry: DecoderRegistry, extra_fields: Sequence[str]) -> list[dict[str, Column]]:
+    """The column definitions that decode a message table, as successive projection steps."""
+    key = (app_id, _registry_key(registry), tuple(extra_fields))
+    if key in _DECODE_EXPRESSIONS:
+        return _DECODE_EXPRESSIONS[key]
+    names = sorted({s.parameter for d in registry.decoders.values() for s in d.spec})
+    doc = F.col("_doc")
+    steps: list[dict[str, Column]] = [dict(_topic_exprs(), _doc=P.parse_payload(F.col("payload")))]
+    raws = {_raw_name(n): P.field(doc, n) for n in names}
+    raws["_raw_sensor_id"] = P.field(doc, "sensor_id")
+    raws["_raw_timestamp"] = P.field(doc, "timestamp")
+    steps.append(raws)
+    values = {_val_name(n): P.python_float(F.col(_raw_name(n))) for n in names}
+    values.update({f: P.python_float(P.field(doc, f)) for f in extra_fields})
+    steps.append(values)
+    measurements, reject, reading_id, reading_ts = _reading_columns(registry)
+    known = F.col("sensor_type").isin(list(registry.decoders)) if registry.decoders else F.lit(False)
+    steps.append({"outcome": F.when(~known, F.lit(NO_DECODER)).when(reject, F.lit(DECODE_ERROR))
+                  .otherwise(F.lit(DECODED))})
+    decoded = F.col("outcome") == DECODED
+    raw_ts = F.col("_raw_timestamp")
+    steps.append({
+        "reading_sensor_id": F.when(decoded, reading_id),
+        "reading_ts": F.when(decoded, reading_ts),
+        "measurements": F.when(decoded, measurements),
+        "ts_present": raw_ts.isNotNull(),
+        "ts_text": F.when(raw_ts.isNotNull() & ~F.is_variant_null(raw_ts),
+                          F.when(F.schema_of_variant(raw_ts) == "STRING", P.json_string(raw_ts))
+                          .otherwise(F.to_json(raw_ts))),
+    })
+    _DECODE_EXPRESSIONS[key] = steps
+    return steps
+
+
 def _prepare(messages: DataFrame, registry: DecoderRegistry) -> DataFrame:
     """Parse topic and payload once and read every known key once."""
-    df = parse_topics(messages).withColumn("_doc", P.parse_payload(F.col("payload")))
-    names = sorted({s.parameter for d in registry.decoders.values() for s in d.spec})
-    raws = {_raw_name(n): P.field(F.col("_doc"), n) for n in names}
-    raws["_raw_sensor_id"] = P.field(F.col("_doc"), "sensor_id")
-    raws["_raw_timestamp"] = P.field(F.col("_doc"), "timestamp")
-    df = df.withColumns(raws)
-    return df.withColumns({_val_name(n): P.python_float(F.col(_raw_name(n))) for n in names})
+    steps = _decode_steps(messages.sparkSession.sparkContext.applicationId, registry, ())
+    df = messages
+    for step in steps[:3]:
+        df = df.withColumns(step)
+    return df
 
 
 def decode_readings(messages: DataFrame, registry: DecoderRegistry | None = None,
@@ -230,24 +280,9 @@ def decode_readings(messages: DataFrame, registry: DecoderRegistry | None = None
     parameter that Python's ``float()`` would reject, rejects the message.
     """
     registry = registry or builtin_registry()
-    df = _prepare(spread(messages), registry)
-    if extra_fields:
-        df = df.withColumns({f: P.python_float(P.field(F.col("_doc"), f)) for f in extra_fields})
-    measurements, reject, reading_id, reading_ts = _reading_columns(registry)
-    known = F.col("sensor_type").isin(list(registry.decoders)) if registry.decoders else F.lit(False)
-    outcome = F.when(~known, F.lit(NO_DECODER)).when(reject, F.lit(DECODE_ERROR)).otherwise(F.lit(DECODED))
-    df = df.withColumn("outcome", outcome)
-    decoded = F.col("outcome") == DECODED
-    df = df.withColumns({
-        "reading_sensor_id": F.when(decoded, reading_id),
-        "reading_ts": F.when(decoded, reading_ts),
-        "measurements": F.when(decoded, measurements),
-        "ts_present": F.col("_raw_timestamp").isNotNull(),
-        "ts_text": F.when(F.col("_raw_timestamp").isNotNull() & ~F.is_variant_null(F.col("_raw_timestamp")),
-                          F.when(F.schema_of_variant(F.col("_raw_timestamp")) == "STRING",
-                                 P.json_string(F.col("_raw_timestamp")))
-                          .otherwise(F.to_json(F.col("_raw_timestamp")))),
-    })
+    df = spread(messages)
+    for step in _decode_steps(df.sparkSession.sparkContext.applicationId, registry, extra_fields):
+        df = df.withColumns(step)
     kept = [c for c in df.columns if not (c.startswith("_raw_") or c.startswith("_val_"))]
     # Emit the row through a one-element generator: predicates that callers put on these columns
     # then stay above it instead of being rewritten into (and repeating) the payload parse.
