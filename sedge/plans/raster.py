@@ -298,3 +298,25 @@ LEFT JOIN stack s ON s.scene_id = l.scene_id AND s.iy = l.iy AND s.ix = l.ix
 LEFT JOIN mask m ON m.scene_id = l.scene_id AND m.iy = l.iy AND m.ix = l.ix
 WHERE l.iy BETWEEN 0 AND l.height - 1 AND l.ix BETWEEN 0 AND l.width - 1
 """
+
+COMPUTE_INDICES_SQL = f"""
+WITH s AS ({BAND_STACK_SQL})
+SELECT scene_id, iy, ix, B02, B03, B04, B08,
+       CASE WHEN B08 + B04 + 1e-10 <> 0 THEN (B08 - B04) / (B08 + B04 + 1e-10) END AS ndvi,
+       CASE WHEN B03 + B08 + 1e-10 <> 0 THEN (B03 - B08) / (B03 + B08 + 1e-10) END AS ndwi,
+       CASE WHEN B08 + 6 * B04 - 7.5 * B02 + 1 + 1e-10 <> 0
+            THEN 2.5 * (B08 - B04) / (B08 + 6 * B04 - 7.5 * B02 + 1 + 1e-10) END AS evi,
+       CASE WHEN B08 + B04 + 0.5 + 1e-10 <> 0 THEN 1.5 * (B08 - B04) / (B08 + B04 + 0.5 + 1e-10) END AS savi
+FROM s
+"""
+
+WETLAND_MONITORING_SQL = f"""
+WITH s AS ({BAND_STACK_SQL}),
+     m AS ({CLOUD_MASK_SQL})
+SELECT m.scene_id, m.iy, m.ix, s.x, s.y, m.B02, m.B03, m.B04, m.B08, m.SCL, m.masked,
+       CASE WHEN m.B08 + m.B04 + 1e-10 <> 0 THEN (m.B08 - m.B04) / (m.B08 + m.B04 + 1e-10) END AS ndvi,
+       CASE WHEN m.B03 + m.B08 + 1e-10 <> 0 THEN (m.B03 - m.B08) / (m.B03 + m.B08 + 1e-10) END AS ndwi,
+       CASE WHEN m.B08 + 6 * m.B04 - 7.5 * m.B02 + 1 + 1e-10 <> 0
+            THEN 2.5 * (m.B08 - m.B04) / (m.B08 + 6 * m.B04 - 7.5 * m.B02 + 1 + 1e-10) END AS evi
+FROM m JOIN s USING (scene_id, iy, ix)
+"""

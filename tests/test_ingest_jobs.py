@@ -78,3 +78,23 @@ def test_lorawan_ingest_counts_the_window(spark, small):
     for eui, rec in out.items():
         assert rec.n_uplinks == counts.get(eui, 0)
     assert set(out) == {r.dev_eui for r in lp.devices(spark, small).collect()}
+
+
+def test_scene_validate_agrees_with_its_parts(spark, odd):
+    report = {r.scene_id: r for r in cp.scene_validate(spark, odd).collect()}
+    completeness = {r.scene_id: r for r in cp.band_completeness(spark, odd).collect()}
+    consistency = {r.scene_id: r.crs_consistent for r in cp.crs_consistency(spark, odd).collect()}
+    shares: dict = {}
+    for r in cp.nodata_fraction(spark, odd).collect():
+        shares.setdefault(r.scene_id, {})[r.band] = r.nodata_fraction
+    latest = {(r.scene_id, r.band): r for r in cp.latest_files(spark, odd).collect()}
+    expected_bands = ["B02", "B03", "B04", "B08", "B05", "B06", "B07", "B8A", "B11", "B12", "SCL"]
+    assert set(report) == set(completeness)
+    for sid, r in report.items():
+        assert r.bands_present == completeness[sid].bands_present
+        assert r.bands_missing == completeness[sid].bands_missing
+        assert r.crs_consistent == consistency.get(sid, True)
+        assert dict(r.nodata_fraction) == shares.get(sid, {})
+        unreadable = [b for b in expected_bands if (sid, b) in latest and latest[(sid, b)].error is not None]
+        assert r.n_errors == len(unreadable) + (0 if r.crs_consistent else 1) == len(r.errors)
+        assert r.valid == (r.n_errors == 0)

@@ -23,6 +23,8 @@ CASES = {
     "evi": (raster.evi, raster.EVI_SQL),
     "savi": (raster.savi, raster.SAVI_SQL),
     "custom_index": (raster.custom_index, raster.CUSTOM_INDEX_SQL),
+    "compute_indices": (raster.compute_indices, raster.COMPUTE_INDICES_SQL),
+    "wetland_monitoring": (raster.wetland_monitoring, raster.WETLAND_MONITORING_SQL),
     "cloud_mask": (raster.cloud_mask, raster.CLOUD_MASK_SQL),
     "cloud_fraction": (raster.cloud_fraction, raster.CLOUD_FRACTION_SQL),
     "cloud_cover_check": (raster.cloud_cover_check, raster.CLOUD_COVER_CHECK_SQL),
