@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 import zlib
 from collections.abc import Sequence
 
@@ -26,11 +27,32 @@ WRITTEN_SCHEMA = ("path string, scene_id string, band string, tile_y int, tile_x
                   "n_bytes bigint, sha256 string")
 
 
-def _open_output(uri: str):
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    parent = path.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    return filesystem.open_output_stream(path)
+class _AtomicOutput:
+    """Writes to a temporary name beside the target and renames it into place on success.
+
+    A task that is retried, or runs twice speculatively, never leaves a torn
+    file: readers see either the old file or a complete new one.
+    """
+
+    def __init__(self, uri: str) -> None:
+        self.filesystem, self.path = pafs.FileSystem.from_uri(uri)
+        self.tmp = f"{self.path}.{uuid.uuid4().hex}.tmp"
+
+    def __enter__(self):
+        self.filesystem.create_dir(self.path.rsplit("/", 1)[0], recursive=True)
+        self.stream = self.filesystem.open_output_stream(self.tmp)
+        return self.stream
+
+    def __exit__(self, kind, value, traceback) -> None:
+        self.stream.close()
+        if kind is None:
+            self.filesystem.move(self.tmp, self.path)
+        else:
+            self.filesystem.delete_file(self.tmp)
+
+
+def _open_output(uri: str) -> _AtomicOutput:
+    return _AtomicOutput(uri)
 
 
 def _absolute(uri: str) -> str:
