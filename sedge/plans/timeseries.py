@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge import specs as S
-from sedge.functions.times import utc_date
+from sedge.functions.times import MICROS_PER_HOUR, floor_time, utc_date
 from sedge.operators import telemetry as tm
 from sedge.operators import timeseries as ts
 from sedge.plans import telemetry as tp
@@ -78,17 +78,32 @@ def hourly_bod_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_site_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and UTC day: sensor-hours of BOD, those above the site's discharge limit, and the maximum.
 
-    A sensor belongs to every site its BOD messages were published under.  The
-    sensor-to-site pairs are a small distinct set; adaptive execution
-    broadcasts them when their measured size allows and shuffles otherwise.
+    A sensor belongs to every site its BOD messages were published under.
+    The decoded BOD rows are aggregated once per (sensor, site, hour) with the
+    sum and count of usable values; the sensor-to-site pairs and the hourly
+    series both come from that one aggregation, so the feed is decoded once.
+    The pairs are a small distinct set that adaptive execution broadcasts when
+    its measured size allows.
     """
-    hourly, measurements = _bod_series(spark, data_dir)
-    pairs = measurements.select("sensor_id", "site_id").distinct()
+    telemetry = read_table(spark, data_dir, "telemetry")
+    rows = tp.ingest_messages(telemetry, WATER_QUALITY_FEED)[0].filter(
+        (F.col("sensor_type") == "water_quality") & (F.col("parameter") == "bod"))
+    usable = (F.col("ts").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value")
+              & (F.col("flag").isNull() | (F.col("flag") != tm.OUT_OF_RANGE)))
+    per_site = (rows.withColumn("bin_start", F.when(usable, floor_time(F.col("ts"), MICROS_PER_HOUR)))
+                .groupBy("sensor_id", "site_id", "bin_start")
+                .agg(F.sum(F.when(usable, F.col("value"))).alias("_sum"), F.count_if(usable).alias("_n")))
+    pairs = per_site.select(F.col("sensor_id").alias("_sid"), "site_id").distinct()
+    resampled = (per_site.filter(F.col("_n") > 0)
+                 .groupBy("sensor_id", "bin_start")
+                 .agg((F.sum("_sum") / F.sum("_n")).alias("mean"), F.sum("_n").alias("n"))
+                 .withColumn("parameter", F.lit("bod")))
+    hourly = ts.gap_interpolate(resampled, "1 hour", 6, SERIES_KEYS).select(
+        "sensor_id", "bin_start", F.col("value").alias("bod"))
     limits = read_table(spark, data_dir, "sites").select(
         "site_id", F.coalesce(F.col("discharge_limit_bod"), F.lit(DEFAULT_BOD_LIMIT)).alias("limit"))
     joined = (hourly.filter(F.col("bod").isNotNull())
-              .join(pairs, hourly["sensor_id"].eqNullSafe(pairs["sensor_id"]))
-              .drop(pairs["sensor_id"])
+              .join(pairs, F.col("sensor_id").eqNullSafe(F.col("_sid")))
               .join(limits, "site_id", "left")
               .withColumn("limit", F.coalesce(F.col("limit"), F.lit(DEFAULT_BOD_LIMIT))))
     return (joined.groupBy("site_id", utc_date(F.col("bin_start")).alias("day"))

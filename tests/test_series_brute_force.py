@@ -49,3 +49,30 @@ def test_hourly_bod_matches_pandas(spark, request, which):
         else:
             assert math.isclose(row.bod, value, rel_tol=1e-9, abs_tol=1e-9)
             assert row.exceeds == (row.bod > 25)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_daily_site_compliance_matches_pandas(spark, request, which):
+    import pyarrow.parquet as pq
+    data_dir = request.getfixturevalue(which)
+    hourly = expected_hourly(data_dir)
+    pairs = set()
+    for row in python_decode(data_dir, "water_quality", with_topic=True):
+        if row[4] == "bod" and SUBSCRIBED.match(row[8]):
+            pairs.add((row[2], row[8].split("/")[1]))
+    limits = {s["site_id"]: (s["discharge_limit_bod"] if s["discharge_limit_bod"] is not None else 25.0)
+              for s in pq.read_table(f"{data_dir}/sites.parquet").to_pylist()}
+    want: dict = {}
+    for (sensor, t), (bod, _) in hourly.items():
+        if bod is None:
+            continue
+        for site in {site for (s, site) in pairs if s == sensor}:
+            entry = want.setdefault((site, t.date()), [0, 0, -math.inf])
+            entry[0] += 1
+            entry[1] += bod > limits.get(site, 25.0)
+            entry[2] = max(entry[2], bod)
+    got = {(r.site_id, r.day): r for r in tsp.daily_site_compliance(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, (n, n_exceed, top) in want.items():
+        assert (got[key].n_hours, got[key].n_exceed) == (n, n_exceed)
+        assert math.isclose(got[key].max_bod, top, rel_tol=1e-9)
