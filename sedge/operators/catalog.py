@@ -207,15 +207,6 @@ def crs_consistency(latest: DataFrame) -> DataFrame:
             .select("scene_id", crss.alias("crss"), (F.size(crss) <= 1).alias("crs_consistent")))
 
 
-def cells_with_header(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Cells of the given files, joined to their header on path.
-
-    The file side is one row per file; adaptive execution broadcasts it when
-    small and otherwise shuffles both sides on path.
-    """
-    return cells.join(files, "path")
-
-
 def nodata_fraction(cells: DataFrame, latest: DataFrame) -> DataFrame:
     """Per scene and expected band with a readable latest file: cell count and nodata share to 4 places."""
     files = readable(latest, S.EXPECTED_BANDS).select("path", "scene_id", "band", "nodata")

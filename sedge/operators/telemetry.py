@@ -132,7 +132,7 @@ def _val_name(parameter: str) -> str:
 def _reading_columns(registry: DecoderRegistry) -> tuple[Column, Column, Column, Column]:
     """Per-row expressions: measurements array, rejection, sensor id and reading time.
 
-    They read the helper columns added by :func:`_prepare`.
+    They read the helper columns defined by the earlier steps of :func:`_decode_steps`.
     """
     measurements = None
     rejected = None
@@ -257,15 +257,6 @@ def _decode_steps(app_id: str, registry: DecoderRegistry, extra_fields: Sequence
     return steps
 
 
-def _prepare(messages: DataFrame, registry: DecoderRegistry) -> DataFrame:
-    """Parse topic and payload once and read every known key once."""
-    steps = _decode_steps(messages.sparkSession.sparkContext.applicationId, registry, ())
-    df = messages
-    for step in steps[:3]:
-        df = df.withColumns(step)
-    return df
-
-
 def decode_readings(messages: DataFrame, registry: DecoderRegistry | None = None,
                     extra_fields: Sequence[str] = ()) -> DataFrame:
     """One row per message with its routing outcome and decoded reading.

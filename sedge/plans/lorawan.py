@@ -66,10 +66,6 @@ def device_records(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     return L.device_records(devices(spark, data_dir), F.to_timestamp(F.lit(as_of)), application_id)
 
 
-LORAWAN_INGEST_COLUMNS = ["source_id", "source_type", "title", "ts", "local_path", "format", "application_id",
-                          "protocol", "n_uplinks", "valid"]
-
-
 def lorawan_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, since: str | None = None,
                    application_id: str = S.DEFAULT_APPLICATION_ID) -> DataFrame:
     """Each registered device's recent uplinks written as JSON lines, validated, and recorded in the ledger.
