@@ -148,3 +148,61 @@ def test_sensor_battery_matches_python(spark, request, which):
             assert r.low == (min(v for _, v in volts) < 3.3)
         else:
             assert r.min_battery_v is None and r.low is False
+
+
+def python_reading_validate(data_dir):
+    subscribed = re.compile(r"^nbs/[^/]*/(water_quality|soil|microclimate)(/.*)?$")
+    id_ok = re.compile(r"^[a-z]{2}_[a-z0-9_]+$")
+    out = {}
+    for row in pq.read_table(f"{data_dir}/telemetry.parquet").to_pylist():
+        topic = row["topic"]
+        if not subscribed.match(topic):
+            continue
+        levels = topic.split("/")
+        sensor_type, topic_sensor = levels[2], (levels[3] if len(levels) > 3 else "unknown")
+        spec = S.SENSOR_SPECS[sensor_type]
+        received = row["received_at"].astimezone(UTC).replace(tzinfo=None)
+        invalid = False
+        try:
+            doc = json.loads(row["payload"].decode("utf-8", errors="replace"))
+        except ValueError:
+            invalid = True
+        if invalid:
+            sid = "unknown" if sensor_type == "water_quality" else topic_sensor
+            has_time, ts, values = False, received, {}
+        else:
+            if not isinstance(doc, dict):
+                continue
+            try:
+                values = {s.parameter: float(doc[s.parameter]) for s in spec if s.parameter in doc}
+            except (TypeError, ValueError):
+                continue
+            sid = doc["sensor_id"] if "sensor_id" in doc else topic_sensor
+            if sid is not None and not isinstance(sid, str):
+                sid = json.dumps(sid)
+            has_time = "timestamp" in doc
+            ts = _time(doc["timestamp"], received) if has_time else received
+        e = out.setdefault((topic_sensor, sensor_type), [0, 0, 0, 0, 0, 0, 0, len(spec)])
+        e[0] += 1
+        e[1] += not has_time
+        e[2] += ts is None or ts > received
+        e[3] += ts is not None and (received - ts) > dt.timedelta(hours=1)
+        e[4] += sid != topic_sensor
+        e[5] += sum(1 for s in spec if s.parameter in values and _flag(values[s.parameter], s) == "out_of_range")
+        e[6] += len(values)
+    return {k: (v[0], v[1], v[2], v[3], v[4], v[5], v[6] / (v[0] * v[7]), bool(id_ok.match(k[0])))
+            for k, v in out.items()}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_reading_validate_matches_python(spark, request, which):
+    from sedge.plans import timeseries as tsp
+    data_dir = request.getfixturevalue(which)
+    want = python_reading_validate(data_dir)
+    got = {(r.topic_sensor, r.sensor_type): r for r in tsp.reading_validate(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, (n, no_time, bad_time, late, mismatch, oor, completeness, ok) in want.items():
+        r = got[key]
+        assert (r.n_readings, r.n_no_time, r.n_bad_time, r.n_late, r.n_id_mismatch, r.n_out_of_range, r.id_ok) == (
+            n, no_time, bad_time, late, mismatch, oor, ok), key
+        assert math.isclose(r.completeness, completeness, rel_tol=1e-12)

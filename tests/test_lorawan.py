@@ -72,3 +72,24 @@ def test_device_status_ties_and_unheard_devices(spark):
     report = {r.dev_eui: r for r in L.uplink_validate(uplinks(spark, rows)).collect()}
     assert report["D1"].n_crc_fail == 1 and not report["D1"].valid
     assert report["D9"].n_weak == 1 and not report["D9"].valid
+
+
+def test_uplink_history_writes_one_json_lines_folder_per_device(spark):
+    import json
+    import os
+    import tempfile
+
+    from sedge.plans import lorawan as lp
+
+    rows = [("D1", T0, T0, 1, 1, "gw", -90.0, 1.5, 7, True, "aa"),
+            ("D1", T0.replace(microsecond=123456), None, 2, 1, "gw", -91.0, 1.0, 7, True, "bb"),
+            ("D2", T0, T0, 7, 2, "gw", -80.0, 2.0, 9, False, "cc")]
+    path = os.path.join(tempfile.mkdtemp(prefix="history-"), "uplinks")
+    written = lp.write_history(uplinks(spark, rows), path)
+    assert sorted(d for d in os.listdir(path) if d.startswith("dev_eui=")) == ["dev_eui=D1", "dev_eui=D2"]
+    lines = []
+    for name in os.listdir(os.path.join(path, "dev_eui=D1")):
+        if name.endswith(".json"):
+            lines += [json.loads(x) for x in open(os.path.join(path, "dev_eui=D1", name)) if x.strip()]
+    assert sorted(x["f_cnt"] for x in lines) == [1, 2]
+    assert sorted(map(tuple, written.collect())) == sorted(rows)
