@@ -182,3 +182,129 @@ def transform(source: str, target: str, x: Column, y: Column) -> tuple[Column, C
         return x, y
     lat, lon = to_geographic(source, x, y)
     return from_geographic(target, lat, lon)
+
+
+# Staged forms: the same formulas applied to a DataFrame as successive projections.  Each
+# intermediate becomes a column, so later steps refer to it by name instead of repeating its
+# expression; without this, nesting the inverse and forward projections multiplies the size of
+# the expression tree with every reuse of a coordinate.
+
+Steps = list[dict[str, Column]]
+
+
+def _utm_forward_steps(lat: str, lon: str, x_out: str, y_out: str, zone: int, south: bool, p: str) -> Steps:
+    c = _TM["c"]
+    k = UTM_K0 * _TM["A"]
+    xi, eta = F.col(f"{p}xi"), F.col(f"{p}eta")
+    e_sum, n_sum = eta, xi
+    for j, alpha in enumerate(_TM["alpha"], start=1):
+        e_sum = e_sum + F.lit(alpha) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+        n_sum = n_sum + F.lit(alpha) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+    return [
+        {f"{p}sphi": F.sin(F.radians(F.col(lat))), f"{p}dlam": F.radians(F.col(lon) - F.lit(zone * 6.0 - 183.0))},
+        {f"{p}t": F.sinh(F.atanh(F.col(f"{p}sphi")) - F.lit(c) * F.atanh(F.lit(c) * F.col(f"{p}sphi")))},
+        {f"{p}xi": F.atan(F.col(f"{p}t") / F.cos(F.col(f"{p}dlam"))),
+         f"{p}eta": F.atanh(F.sin(F.col(f"{p}dlam")) / F.sqrt(F.lit(1.0) + F.col(f"{p}t") * F.col(f"{p}t")))},
+        {x_out: F.lit(UTM_FALSE_EASTING) + F.lit(k) * e_sum,
+         y_out: F.lit(UTM_FALSE_NORTHING_SOUTH if south else 0.0) + F.lit(k) * n_sum},
+    ]
+
+
+def _utm_inverse_steps(x: str, y: str, lat_out: str, lon_out: str, zone: int, south: bool, p: str) -> Steps:
+    k = UTM_K0 * _TM["A"]
+    xi, eta = F.col(f"{p}xi"), F.col(f"{p}eta")
+    xi1, eta1 = xi, eta
+    for j, beta in enumerate(_TM["beta"], start=1):
+        xi1 = xi1 - F.lit(beta) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+        eta1 = eta1 - F.lit(beta) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+    chi = F.col(f"{p}chi")
+    phi = chi
+    for j, delta in enumerate(_TM["delta"], start=1):
+        phi = phi + F.lit(delta) * F.sin(F.lit(2.0 * j) * chi)
+    return [
+        {f"{p}xi": (F.col(y) - F.lit(UTM_FALSE_NORTHING_SOUTH if south else 0.0)) / F.lit(k),
+         f"{p}eta": (F.col(x) - F.lit(UTM_FALSE_EASTING)) / F.lit(k)},
+        {f"{p}xi1": xi1, f"{p}eta1": eta1},
+        {f"{p}chi": F.asin(F.sin(F.col(f"{p}xi1")) / F.cosh(F.col(f"{p}eta1")))},
+        {lat_out: F.degrees(phi),
+         lon_out: F.lit(zone * 6.0 - 183.0) + F.degrees(F.atan2(F.sinh(F.col(f"{p}eta1")), F.cos(F.col(f"{p}xi1"))))},
+    ]
+
+
+def _laea_forward_steps(lat: str, lon: str, x_out: str, y_out: str, p: str) -> Steps:
+    c = _LAEA
+    e, e2 = c["e"], c["e2"]
+    sb0, cb0 = math.sin(c["beta0"]), math.cos(c["beta0"])
+    s = F.col(f"{p}s")
+    beta, dlam, b = F.col(f"{p}beta"), F.col(f"{p}dlam"), F.col(f"{p}b")
+    return [
+        {f"{p}s": F.sin(F.radians(F.col(lat))), f"{p}dlam": F.radians(F.col(lon) - F.lit(LAEA_LON0))},
+        {f"{p}q": F.lit(1 - e2) * (s / (F.lit(1.0) - F.lit(e2) * s * s) - F.lit(1 / (2 * e)) * F.log(
+            (F.lit(1.0) - F.lit(e) * s) / (F.lit(1.0) + F.lit(e) * s)))},
+        {f"{p}beta": F.asin(F.least(F.greatest(F.col(f"{p}q") / F.lit(c["qp"]), F.lit(-1.0)), F.lit(1.0)))},
+        {f"{p}b": F.lit(c["rq"]) * F.sqrt(F.lit(2.0) / (F.lit(1.0) + F.lit(sb0) * F.sin(beta)
+                                                         + F.lit(cb0) * F.cos(beta) * F.cos(dlam)))},
+        {x_out: F.lit(LAEA_FALSE_EASTING) + b * F.lit(c["d"]) * F.cos(beta) * F.sin(dlam),
+         y_out: F.lit(LAEA_FALSE_NORTHING) + (b / F.lit(c["d"])) * (
+             F.lit(cb0) * F.sin(beta) - F.lit(sb0) * F.cos(beta) * F.cos(dlam))},
+    ]
+
+
+def _laea_inverse_steps(x: str, y: str, lat_out: str, lon_out: str, p: str) -> Steps:
+    c = _LAEA
+    e2, d, rq = c["e2"], c["d"], c["rq"]
+    sb0, cb0 = math.sin(c["beta0"]), math.cos(c["beta0"])
+    dx, dy, rho, cc, beta1 = (F.col(f"{p}{n}") for n in ("dx", "dy", "rho", "cc", "beta1"))
+    return [
+        {f"{p}dx": F.col(x) - F.lit(LAEA_FALSE_EASTING), f"{p}dy": F.col(y) - F.lit(LAEA_FALSE_NORTHING)},
+        {f"{p}rho": F.sqrt((dx / F.lit(d)) * (dx / F.lit(d)) + F.lit(d * d) * dy * dy)},
+        {f"{p}cc": F.lit(2.0) * F.asin(rho / F.lit(2.0 * rq))},
+        {f"{p}beta1": F.when(rho == 0, F.lit(c["beta0"])).otherwise(
+            F.asin(F.cos(cc) * F.lit(sb0) + F.lit(d) * dy * F.sin(cc) * F.lit(cb0) / rho)),
+         f"{p}lam": F.atan2(dx * F.sin(cc), F.lit(d) * rho * F.lit(cb0) * F.cos(cc)
+                            - F.lit(d * d) * dy * F.lit(sb0) * F.sin(cc))},
+        {lat_out: F.degrees(beta1
+                            + F.lit(e2 / 3 + 31 * e2 ** 2 / 180 + 517 * e2 ** 3 / 5040) * F.sin(F.lit(2.0) * beta1)
+                            + F.lit(23 * e2 ** 2 / 360 + 251 * e2 ** 3 / 3780) * F.sin(F.lit(4.0) * beta1)
+                            + F.lit(761 * e2 ** 3 / 45360) * F.sin(F.lit(6.0) * beta1)),
+         lon_out: F.lit(LAEA_LON0) + F.degrees(F.col(f"{p}lam"))},
+    ]
+
+
+def _to_geographic_steps(crs: str, x: str, y: str, lat_out: str, lon_out: str, p: str) -> Steps:
+    if crs == "EPSG:4326":
+        return [{lat_out: F.col(y), lon_out: F.col(x)}]
+    if crs == "EPSG:3035":
+        return _laea_inverse_steps(x, y, lat_out, lon_out, p)
+    zone = _utm_zone(crs)
+    if zone is None:
+        raise ValueError(f"unsupported coordinate reference system {crs!r}")
+    return _utm_inverse_steps(x, y, lat_out, lon_out, *zone, p)
+
+
+def _from_geographic_steps(crs: str, lat: str, lon: str, x_out: str, y_out: str, p: str) -> Steps:
+    if crs == "EPSG:4326":
+        return [{x_out: F.col(lon), y_out: F.col(lat)}]
+    if crs == "EPSG:3035":
+        return _laea_forward_steps(lat, lon, x_out, y_out, p)
+    zone = _utm_zone(crs)
+    if zone is None:
+        raise ValueError(f"unsupported coordinate reference system {crs!r}")
+    return _utm_forward_steps(lat, lon, x_out, y_out, *zone, p)
+
+
+def with_transformed(df, source: str, target: str, x: str, y: str, x_out: str, y_out: str,
+                     prefix: str = "_pj_"):
+    """``df`` with ``(x_out, y_out)``: columns ``(x, y)`` in ``source`` converted to ``target``.
+
+    The conversion runs as a series of projections (see above); helper
+    columns starting with ``prefix`` are dropped at the end.
+    """
+    if source == target:
+        return df.withColumns({x_out: F.col(x), y_out: F.col(y)})
+    lat, lon = f"{prefix}lat", f"{prefix}lon"
+    steps = (_to_geographic_steps(source, x, y, lat, lon, f"{prefix}a_")
+             + _from_geographic_steps(target, lat, lon, x_out, y_out, f"{prefix}b_"))
+    for step in steps:
+        df = df.withColumns(step)
+    return df.drop(*[c for c in df.columns if c.startswith(prefix)])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sedge import specs as S
 from sedge.functions import geometry as G
+from sedge.functions import projections as PJ
 
 CellExpr = Callable[[], Column]
 
@@ -298,37 +299,38 @@ def reproject(cells: DataFrame, files: DataFrame, target_crs: str = S.DEFAULT_TA
     expands in one task.  Files in unsupported CRSs are skipped (see
     :func:`sedge.functions.projections.supported`).
     """
-    from sedge.functions import projections as PJ
-
     header = files.filter(F.col("crs").isNotNull() & F.col("width").isNotNull())
     crss = [r["crs"] for r in header.select("crs").distinct().collect() if PJ.supported(r["crs"])]
     parts = []
     for crs in crss:
         f = header.filter(F.col("crs") == crs)
         res = F.lit(float(resolution)) if resolution else F.abs(F.col("dx"))
-        pts = F.transform(_grid_points(f), lambda p: F.struct(
-            *[c.alias(n) for c, n in zip(PJ.transform(crs, target_crs, p["x"], p["y"]), ("x", "y"))]))
-        grid = f.select("path", "scene_id", "band", "x0", "y0", "dx", "dy", "width", "height",
-                        res.alias("res"), pts.alias("_pts"))
-        xs = F.transform("_pts", lambda p: p["x"])
-        ys = F.transform("_pts", lambda p: p["y"])
+        file_cols = ["path", "scene_id", "band", "x0", "y0", "dx", "dy", "width", "height"]
+        corners = (f.select(*file_cols, F.explode(_grid_points(f)).alias("_p"))
+                   .select(*file_cols, F.col("_p.x").alias("_cx"), F.col("_p.y").alias("_cy")))
+        corners = PJ.with_transformed(corners, crs, target_crs, "_cx", "_cy", "_tx", "_ty")
+        grid = (corners.groupBy(*file_cols)
+                .agg(F.min("_tx").alias("_xmin"), F.max("_tx").alias("_xmax"),
+                     F.min("_ty").alias("_ymin"), F.max("_ty").alias("_ymax"))
+                .withColumn("res", res))
         grid = grid.withColumns({
-            "tx0": F.floor(F.array_min(xs) / F.col("res")) * F.col("res"),
-            "ty0": F.ceil(F.array_max(ys) / F.col("res")) * F.col("res"),
+            "tx0": F.floor(F.col("_xmin") / F.col("res")) * F.col("res"),
+            "ty0": F.ceil(F.col("_ymax") / F.col("res")) * F.col("res"),
         }).withColumns({
-            "tw": F.ceil((F.array_max(xs) - F.col("tx0")) / F.col("res")).cast("int"),
-            "th": F.ceil((F.col("ty0") - F.array_min(ys)) / F.col("res")).cast("int"),
-        }).drop("_pts")
+            "tw": F.ceil((F.col("_xmax") - F.col("tx0")) / F.col("res")).cast("int"),
+            "th": F.ceil((F.col("ty0") - F.col("_ymin")) / F.col("res")).cast("int"),
+        }).drop("_xmin", "_xmax", "_ymin", "_ymax")
         rows = (grid.withColumn("tiy", F.explode(F.sequence(F.lit(0), F.col("th") - 1)))
                 .repartition("path", "tiy"))
         target = rows.withColumn("tix", F.explode(F.sequence(F.lit(0), F.col("tw") - 1))).withColumns({
             "x": F.col("tx0") + (F.col("tix") + F.lit(0.5)) * F.col("res"),
             "y": F.col("ty0") - (F.col("tiy") + F.lit(0.5)) * F.col("res"),
         })
-        sx, sy = PJ.transform(target_crs, crs, F.col("x"), F.col("y"))
-        target = (target.withColumns({"_six": F.floor((sx - F.col("x0")) / F.col("dx")).cast("int"),
-                                      "_siy": F.floor((sy - F.col("y0")) / F.col("dy")).cast("int")})
-                  .filter(F.col("_six").between(0, F.col("width") - 1) & F.col("_siy").between(0, F.col("height") - 1)))
+        target = PJ.with_transformed(target, target_crs, crs, "x", "y", "_sx", "_sy")
+        # No range filter here: the equi-join below only matches cells that exist, and a filter would
+        # be pushed down through the staged projections with every intermediate expanded in place.
+        target = target.withColumns({"_six": F.floor((F.col("_sx") - F.col("x0")) / F.col("dx")).cast("int"),
+                                     "_siy": F.floor((F.col("_sy") - F.col("y0")) / F.col("dy")).cast("int")})
         source = cells.select("path", F.col("iy").alias("_siy"), F.col("ix").alias("_six"), "value")
         parts.append(target.join(source, ["path", "_siy", "_six"]).select(
             "scene_id", "band", F.lit(target_crs).alias("crs"), F.col("tiy").alias("iy"), F.col("tix").alias("ix"),
