@@ -188,19 +188,46 @@ def hourly_means_stream(messages: DataFrame, retention: str = "2 hours",
             .select("sensor_id", "parameter", F.col("w.start").alias("window_start"), "mean", "n"))
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows still held in the aggregation state of a stopped hourly-means stream, as result rows.
+
+    Reads the query's checkpoint with Spark's state data source; the state
+    keeps, per window, the running sum and count behind the mean and the row
+    count.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r["operatorId"] for r in meta.filter(F.col("operatorName") == "stateStoreSave").collect()]
+    if not ops:
+        return spark.createDataFrame([], RESAMPLE_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    value = F.col("value").cast("struct<sum:double,n_values:bigint,n:bigint>")
+    return state.select(F.col("key.sensor_id").alias("sensor_id"), F.col("key.parameter").alias("parameter"),
+                        F.col("key.window.start").alias("window_start"),
+                        (value["sum"] / value["n_values"]).alias("mean"), value["n"].alias("n"))
+
+
 def stream_resample(spark: SparkSession, data_dir: str, retention: str = "2 hours",
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, flush_on_end: bool = True) -> DataFrame:
     """Hourly means over the telemetry stream with a retention watermark, written in append mode.
 
-    Windows that the final watermark has not passed stay in the stream's
-    state until later data closes them.
+    The stream emits a window once the watermark passes its end.  When the
+    run ends (available-now trigger) and ``flush_on_end`` is set, the windows
+    the final watermark has not passed are read from the query's state and
+    written beside the stream's output, so the result holds every window of
+    the finite stream.  Leave it off for a stream that will be resumed later,
+    which would then emit those windows itself.
     """
     out = out or output_dir(spark, "stream_resample")
+    checkpoint = f"{out}/_checkpoint"
     query = (hourly_means_stream(message_stream(spark, table_path(data_dir, "telemetry"), 1), retention)
              .writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/windows").option("checkpointLocation", f"{out}/_checkpoint")
+             .option("path", f"{out}/windows").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(RESAMPLE_SCHEMA).parquet(f"{out}/windows")
+    emitted = spark.read.schema(RESAMPLE_SCHEMA).parquet(f"{out}/windows")
+    if not flush_on_end:
+        return emitted
+    open_windows(spark, checkpoint).write.mode("overwrite").parquet(f"{out}/flushed")
+    return emitted.unionByName(spark.read.schema(RESAMPLE_SCHEMA).parquet(f"{out}/flushed"))

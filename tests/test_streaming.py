@@ -66,6 +66,7 @@ def test_stream_resample_windows_match_batch_means(spark, small):
     deduped = tp.telemetry_measurements(spark, small).dropDuplicates(["message_id", "parameter"])
     batch = {(r.sensor_id, r.parameter, r.bin_start): (r.mean, r.n)
              for r in ts.resample_mean(ts.usable_values(deduped)).collect()}
-    assert streamed and set(streamed) <= set(batch)
+    # one micro-batch: no row is late, so after the end-of-stream flush every window matches the batch
+    assert set(streamed) == set(batch)
     for key, (mean, n) in streamed.items():
         assert n == batch[key][1] and abs(mean - batch[key][0]) < 1e-9
