@@ -275,3 +275,26 @@ SELECT scene_id, acquired_at,
 FROM found
 QUALIFY rank <= 100
 """
+
+SCENE_CATALOG_SCAN_SQL = """
+WITH latest AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY item_id
+        ORDER BY try_cast(CASE WHEN regexp_matches(properties.updated, '(Z|z|[+-]\\d{2}(:?\\d{2})?)$')
+                               THEN properties.updated ELSE properties.updated || 'Z' END AS TIMESTAMPTZ)
+                 DESC NULLS LAST) AS rn
+    FROM scene_items)
+SELECT item_id AS scene_id, collection,
+       try_cast(CASE WHEN properties.datetime SIMILAR TO '\\d{4}-\\d{2}-\\d{2}' THEN properties.datetime || 'T00:00:00Z'
+                     WHEN regexp_matches(properties.datetime, '(Z|z|[+-]\\d{2}(:?\\d{2})?)$') THEN properties.datetime
+                     ELSE properties.datetime || 'Z' END AS TIMESTAMPTZ) AS acquired_at,
+       bbox, footprint, properties."eo:cloud_cover" AS cloud_cover,
+       properties."processing:level" AS processing_level, properties.platform AS platform,
+       properties.instruments AS instruments,
+       map_from_entries(list_transform(
+           list_filter(list_transform(assets, lambda a, i: {'k': a.key, 'v': a.href, 'i': i}),
+                       lambda e: e.k IS NOT NULL
+                                 AND list_position(list_transform(assets, lambda b: b.key), e.k) = e.i),
+           lambda e: {'key': e.k, 'value': e.v})) AS assets
+FROM latest WHERE rn = 1
+"""

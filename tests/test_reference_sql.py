@@ -8,6 +8,7 @@ from sedge.plans import catalog, lorawan, provenance, raster, telemetry
 from tests.compare import assert_same_rows
 
 CASES = {
+    "scene_catalog_scan": (catalog.scene_catalog_scan, catalog.SCENE_CATALOG_SCAN_SQL),
     "raster_scan": (catalog.raster_scan, catalog.RASTER_SCAN_SQL),
     "latest_band": (catalog.latest_band, catalog.LATEST_BAND_SQL),
     "band_completeness": (catalog.band_completeness, catalog.BAND_COMPLETENESS_SQL),
