@@ -114,51 +114,79 @@ def gap_flags(resampled: DataFrame, step: str = "1 hour", max_gap: str = "6 hour
 
 def rolling_zscore(values: DataFrame, keys: Sequence[str] = ("sensor_id", "parameter"), ts: str = "ts",
                    value: str = "value", window: str = "24 hours", threshold: float = 3.0,
-                   chunk: str = "4 days") -> DataFrame:
+                   bucket: str = "1 hour") -> DataFrame:
     """z-score of each value against the same series' values in the preceding ``window`` (earlier only).
 
-    To keep one busy series from landing in one task, time is cut into chunks
-    and each row is processed in its own chunk; the last ``window`` of rows of
-    each chunk is copied into the next chunk as context.  Each window partition
-    then holds one series for one chunk, and results are exact.
-
-    Within a partition the window statistics come from running counts, sums
-    and sums of squares over frames that start at the partition's first row,
-    which Spark maintains incrementally (linear in the rows); the statistics
-    of ``[ts - window, ts)`` are the difference of two such running totals.
-    Values are centred on the chunk's first value before squaring, to keep
-    the differences well conditioned, and a variance below 1e-9 of the
-    window's mean square counts as zero (a constant window, z null).
+    Exact, with every partition bounded by one ``bucket`` of one series (plus
+    the bucket one window earlier), so a series holding a large share of all
+    rows still spreads over many tasks.  With ``k = window / bucket`` and
+    ``b`` the bucket of a row at time ``t``, the window ``[t - window, t)``
+    is split into
+
+    * whole buckets ``b-k+1 .. b-1``: from per-bucket totals (count, sum,
+      sum of squares) aggregated map-side, summed over a range frame on a
+      table with one row per series and bucket;
+    * rows of bucket ``b`` before ``t``: running sums in partition (series, b);
+    * rows of bucket ``b-k`` at or after ``t - window``: that bucket's total
+      minus the running sum, at ``t``, of its rows shifted forward by
+      ``window`` into partition (series, b).
+
+    Running sums use frames that start at the partition's first row, which
+    Spark maintains incrementally.  Values are centred on their series mean
+    before squaring, and a variance below 1e-9 of the window's mean square
+    counts as zero (a constant window, z null).
     """
     window_us = step_micros(window)
-    chunk_us = step_micros(chunk)
-    if chunk_us < window_us:
-        raise ValueError("chunk must be at least as long as the window")
+    bucket_us = step_micros(bucket)
+    if window_us % bucket_us != 0:
+        raise ValueError("the window must be a whole number of buckets")
+    k = window_us // bucket_us
     micros = F.unix_micros(F.col(ts))
-    own = F.floor(micros / F.lit(chunk_us))
-    base = values.withColumns({"_us": micros, "_chunk": own})
-    # rows within `window` of the next chunk's start also serve as context there
-    context = (base.filter(F.col("_us") >= (F.col("_chunk") + 1) * F.lit(chunk_us) - F.lit(window_us))
-               .withColumn("_chunk", F.col("_chunk") + 1)
-               .withColumn("_own", F.lit(False)))
-    rows = base.withColumn("_own", F.lit(True)).unionByName(context)
-    ordered = Window.partitionBy(*keys, "_chunk").orderBy("_us")
-    rows = rows.withColumn("_c", F.col(value) - F.first(value).over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
-    older = ordered.rangeBetween(Window.unboundedPreceding, -window_us - 1)
+    # series key as text, so that series with null key columns join and group like the others
+    keyed = values.withColumns({"_key": F.to_json(F.struct(*keys)), "_us": micros,
+                                "_b": F.floor(micros / F.lit(bucket_us))})
+    reference = keyed.groupBy("_key").agg(F.avg(value).alias("_ref"))
+    rows = keyed.join(reference, "_key").withColumn("_c", F.col(value) - F.col("_ref"))
     sq = F.col("_c") * F.col("_c")
-    stats = rows.withColumns({
-        "_n": F.count("_c").over(before) - F.count("_c").over(older),
-        "_s": F.coalesce(F.sum("_c").over(before), F.lit(0.0)) - F.coalesce(F.sum("_c").over(older), F.lit(0.0)),
-        "_q": F.coalesce(F.sum(sq).over(before), F.lit(0.0)) - F.coalesce(F.sum(sq).over(older), F.lit(0.0)),
-    }).filter("_own")
-    n = F.col("_n").cast("double")
-    mean_c = F.col("_s") / n
-    var = F.greatest((F.col("_q") - F.col("_s") * mean_c) / (n - F.lit(1.0)), F.lit(0.0))
+    totals = rows.groupBy("_key", "_b").agg(F.count("_c").alias("_tn"), F.sum("_c").alias("_ts"),
+                                          F.sum(sq).alias("_tq"))
+    over_buckets = Window.partitionBy("_key").orderBy("_b")
+    inner = over_buckets.rangeBetween(-(k - 1), -1)
+    edge = over_buckets.rangeBetween(-k, -k)
+    bucket_stats = totals.select(
+        "_key", "_b",
+        F.coalesce(F.sum("_tn").over(inner), F.lit(0)).alias("_fn"),
+        F.coalesce(F.sum("_ts").over(inner), F.lit(0.0)).alias("_fs"),
+        F.coalesce(F.sum("_tq").over(inner), F.lit(0.0)).alias("_fq"),
+        F.coalesce(F.sum("_tn").over(edge), F.lit(0)).alias("_en"),
+        F.coalesce(F.sum("_ts").over(edge), F.lit(0.0)).alias("_es"),
+        F.coalesce(F.sum("_tq").over(edge), F.lit(0.0)).alias("_eq"))
+    own = rows.withColumn("_own", F.lit(True))
+    shifted = (rows.withColumns({"_b": F.col("_b") + F.lit(k), "_us": F.col("_us") + F.lit(window_us)})
+               .withColumn("_own", F.lit(False)))
+    stacked = own.unionByName(shifted)
+    before = Window.partitionBy("_key", "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    own_c = F.when(F.col("_own"), F.col("_c"))
+    old_c = F.when(~F.col("_own"), F.col("_c"))
+    prefix = stacked.withColumns({
+        "_pn": F.count(own_c).over(before),
+        "_ps": F.coalesce(F.sum(own_c).over(before), F.lit(0.0)),
+        "_pq": F.coalesce(F.sum(own_c * own_c).over(before), F.lit(0.0)),
+        "_xn": F.count(old_c).over(before),
+        "_xs": F.coalesce(F.sum(old_c).over(before), F.lit(0.0)),
+        "_xq": F.coalesce(F.sum(old_c * old_c).over(before), F.lit(0.0)),
+    }).filter(F.col("_own"))
+    stats = prefix.join(bucket_stats, ["_key", "_b"], "left")
+    n = (F.col("_pn") + F.col("_fn") + F.col("_en") - F.col("_xn")).cast("double")
+    total_s = F.col("_ps") + F.col("_fs") + F.col("_es") - F.col("_xs")
+    total_q = F.col("_pq") + F.col("_fq") + F.col("_eq") - F.col("_xq")
+    stats = stats.withColumns({"_n": n, "_s": total_s, "_q": total_q})
+    mean_c = F.col("_s") / F.col("_n")
+    var = F.greatest((F.col("_q") - F.col("_s") * mean_c) / (F.col("_n") - F.lit(1.0)), F.lit(0.0))
     # a variance within rounding of the window's mean square is a constant window
-    var = F.when(var <= F.lit(1e-9) * F.col("_q") / n, F.lit(0.0)).otherwise(var)
+    var = F.when(var <= F.lit(1e-9) * F.col("_q") / F.col("_n"), F.lit(0.0)).otherwise(var)
     sd = F.sqrt(var)
     z = F.when((F.col("_n") >= 2) & (sd > 0), (F.col("_c") - mean_c) / sd)
     out = stats.withColumn("z", z).withColumn("anomaly", F.coalesce(F.abs("z") > F.lit(threshold), F.lit(False)))
-    return out.drop("_us", "_chunk", "_own", "_n", "_s", "_q", "_c")
+    helpers = [c for c in out.columns if c.startswith("_")]
+    return out.drop(*helpers)

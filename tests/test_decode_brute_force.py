@@ -206,3 +206,33 @@ def test_reading_validate_matches_python(spark, request, which):
         assert (r.n_readings, r.n_no_time, r.n_bad_time, r.n_late, r.n_id_mismatch, r.n_out_of_range, r.id_ok) == (
             n, no_time, bad_time, late, mismatch, oor, ok), key
         assert math.isclose(r.completeness, completeness, rel_tol=1e-12)
+
+
+def test_anomaly_flags_match_python_on_odd_rows(spark, odd):
+    import numpy as np
+    from sedge.plans import timeseries as tsp
+    rows = [r for r in python_decode(odd, "water_quality")
+            if r[4] is not None and r[3] is not None and not math.isnan(r[5]) and r[7] != "out_of_range"]
+    series: dict = {}
+    for r in rows:
+        series.setdefault((r[2], r[4]), []).append((r[3], r[5]))
+    want = []
+    for (sensor, param), points in series.items():
+        points.sort()
+        times = [t for t, _ in points]
+        for t, v in points:
+            lo = t - dt.timedelta(hours=24)
+            window = [x for (u, x) in points if lo <= u < t]
+            z = None
+            if len(window) >= 2 and np.std(window, ddof=1) > 0:
+                z = (v - np.mean(window)) / np.std(window, ddof=1)
+            want.append((sensor, param, t, v, z))
+        assert times == sorted(times)
+    got = [(r.sensor_id, r.parameter, r.ts, r.value, r.z) for r in tsp.anomaly_flags(spark, odd).collect()]
+    assert len(got) == len(want)
+    key = lambda r: (str(r[0]), r[1], r[2], r[3])
+    for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+        assert key(g) == key(w)
+        assert (g[4] is None) == (w[4] is None), (g, w)
+        if w[4] is not None:
+            assert math.isclose(g[4], w[4], rel_tol=1e-9, abs_tol=1e-9), (g, w)

@@ -86,7 +86,7 @@ def test_rolling_zscore_matches_brute_force_across_chunks(spark):
     rows = [("s", "bod", T0 + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 10)), rng.gauss(10, 2)) for _ in range(400)]
     rows.append(("s", "bod", T0 + dt.timedelta(days=4, minutes=1), 90.0))
     df = spark.createDataFrame(rows, "sensor_id string, parameter string, ts timestamp, value double")
-    got = sorted(((r.ts, r.value, r.z) for r in ts.rolling_zscore(df, chunk="2 days").collect()))
+    got = sorted(((r.ts, r.value, r.z) for r in ts.rolling_zscore(df).collect()))
     for t, v, z in got:
         window = [x for (_, _, u, x) in rows if t - dt.timedelta(hours=24) <= u < t]
         if len(window) < 2 or np.std(window, ddof=1) == 0:
@@ -101,3 +101,23 @@ def test_rolling_zscore_constant_window_gives_null(spark):
     df = spark.createDataFrame(rows, "sensor_id string, parameter string, ts timestamp, value double")
     out = ts.rolling_zscore(df).collect()
     assert all(r.z is None for r in out) and not any(r.anomaly for r in out)
+
+
+def test_rolling_zscore_null_keys_and_coarse_buckets_match_brute_force(spark):
+    rng = random.Random(19)
+    rows = []
+    for sensor in [None, "s"]:
+        for _ in range(300):
+            rows.append((sensor, "bod", T0 + dt.timedelta(seconds=rng.randrange(0, 3600 * 24 * 4)),
+                         rng.gauss(100, 5)))
+    df = spark.createDataFrame(rows, "sensor_id string, parameter string, ts timestamp, value double")
+    for bucket in ("1 hour", "6 hours", "24 hours"):
+        got = {(r.sensor_id, r.ts, r.value): r.z for r in ts.rolling_zscore(df, bucket=bucket).collect()}
+        assert len(got) == len(set((s, t, v) for s, _, t, v in rows))
+        for (sensor, t, v), z in got.items():
+            window = [x for (s2, _, u, x) in rows if s2 == sensor and t - dt.timedelta(hours=24) <= u < t]
+            if len(window) < 2:
+                assert z is None
+            else:
+                want = (v - np.mean(window)) / np.std(window, ddof=1)
+                assert math.isclose(z, want, rel_tol=1e-9, abs_tol=1e-9), (bucket, sensor, t)
