@@ -113,10 +113,17 @@ def daily_site_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_flags(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
-    """Water-quality values with their z-score against the same series' preceding 24 hours."""
+    """Water-quality values with their z-score against the same series' preceding 24 hours.
+
+    The usable decoded values are written once and read back: the z-score
+    reads them in several branches (series means, hourly totals, the current
+    and the shifted rows), and the written copy keeps the decode from running
+    once per branch.
+    """
     values = tp.decode_water_quality(spark, data_dir).filter(
         F.col("value").isNotNull() & ~F.isnan("value") & F.col("ts").isNotNull()
         & (F.col("flag").isNull() | (F.col("flag") != tm.OUT_OF_RANGE)))
+    values = write_and_read(values, f"{output_dir(spark, 'anomaly_flags')}/values")
     scored = ts.rolling_zscore(values, SERIES_KEYS, "ts", "value", "24 hours", threshold)
     return scored.select("message_id", "received_at", "sensor_id", "parameter", "ts", "value", "z", "anomaly")
 
