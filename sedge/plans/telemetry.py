@@ -48,23 +48,29 @@ def water_level_measurements(telemetry: DataFrame, sites: DataFrame) -> DataFram
 
     Flow is ``c * max(stage - h0, 0) ** b`` with the rating curve of the site
     named in the topic; sites without a weir rating give no flow row.  The
-    site registry is a small reference table, broadcast when its estimated size is under the limit.
-    Keeps ``site_id`` beside the measurement columns.
+    rating is joined to each decoded reading (the site registry is broadcast
+    when its estimated size is under the limit) and the flow items are added
+    to the reading's measurement array, so the payloads are decoded once and
+    one explode yields both kinds of row.  Keeps ``site_id`` beside the
+    measurement columns.
     """
     levels = F.split("topic", "/", -1)
     of_type = telemetry.filter(F.coalesce(F.get(levels, 2), F.lit("unknown")) == "water_level")
     readings = tm.decode_readings(of_type, tm.builtin_registry(["water_level"]))
-    base = tm.explode_measurements(readings).select(*tm.MEASUREMENT_COLUMNS, "site_id")
     ratings = sites.select("site_id", "rating_c", "rating_h0", "rating_b").filter(
         F.col("rating_c").isNotNull() & F.col("rating_h0").isNotNull() & F.col("rating_b").isNotNull())
-    stage = base.filter((F.col("parameter") == "stage_m") & F.col("flag").isNull())
-    head = F.greatest(F.col("value") - F.col("rating_h0"), F.lit(0.0))
-    flow = (stage.join(broadcast_if_small(ratings), "site_id")
-            .withColumns({"value": F.col("rating_c") * F.pow(head, F.col("rating_b")),
-                          "parameter": F.lit("flow"), "unit": F.lit(S.FLOW_UNIT),
-                          "flag": F.lit(None).cast("string")})
-            .select(*tm.MEASUREMENT_COLUMNS, "site_id"))
-    return base.unionByName(flow)
+    rated = readings.join(broadcast_if_small(ratings), "site_id", "left")
+    stages = F.filter("measurements", lambda m: (m["parameter"] == "stage_m") & m["flag"].isNull())
+    flows = F.transform(stages, lambda m: F.struct(
+        F.lit("flow").alias("parameter"),
+        (F.col("rating_c") * F.pow(F.greatest(m["value"] - F.col("rating_h0"), F.lit(0.0)), F.col("rating_b")))
+        .alias("value"),
+        F.lit(S.FLOW_UNIT).alias("unit"), F.lit(None).cast("string").alias("flag"))).cast(
+        f"array<{tm.MEASUREMENT_TYPE}>")
+    with_flow = F.when(F.col("rating_c").isNotNull(), F.concat(F.col("measurements"), flows)).otherwise(
+        F.col("measurements"))
+    rated = rated.withColumn("measurements", F.when(F.col("outcome") == tm.DECODED, with_flow))
+    return tm.explode_measurements(rated).select(*tm.MEASUREMENT_COLUMNS, "site_id")
 
 
 def decode_water_level(spark: SparkSession, data_dir: str) -> DataFrame:

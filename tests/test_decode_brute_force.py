@@ -236,3 +236,22 @@ def test_anomaly_flags_match_python_on_odd_rows(spark, odd):
         assert (g[4] is None) == (w[4] is None), (g, w)
         if w[4] is not None:
             assert math.isclose(g[4], w[4], rel_tol=1e-9, abs_tol=1e-9), (g, w)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_water_level_with_flow_matches_python(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    ratings = {s["site_id"]: (s["rating_c"], s["rating_h0"], s["rating_b"])
+               for s in pq.read_table(f"{data_dir}/sites.parquet").to_pylist()
+               if None not in (s["rating_c"], s["rating_h0"], s["rating_b"])}
+    want = []
+    for row in python_decode(data_dir, "water_level", with_topic=True):
+        want.append(row[:8])
+        levels = row[8].split("/")
+        site = levels[1] if len(levels) > 1 else None
+        if row[4] == "stage_m" and row[7] is None and site in ratings:
+            c, h0, b = ratings[site]
+            want.append(row[:4] + ("flow", c * max(row[5] - h0, 0.0) ** b, "m3/s", None))
+    got = normalised(tp.decode_water_level(spark, data_dir).collect())
+    assert got == normalised(want)
+    assert any(r[4] == "flow" for r in want)
