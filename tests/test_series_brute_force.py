@@ -76,3 +76,53 @@ def test_daily_site_compliance_matches_pandas(spark, request, which):
     for key, (n, n_exceed, top) in want.items():
         assert (got[key].n_hours, got[key].n_exceed) == (n, n_exceed)
         assert math.isclose(got[key].max_bod, top, rel_tol=1e-9)
+
+
+def expected_gap_flags(data_dir):
+    subscribed = re.compile(r"^nbs/[^/]*/(water_quality|soil|microclimate)(/.*)?$")
+    rows = []
+    for sensor_type in ("water_quality", "soil", "microclimate"):
+        rows += [r for r in python_decode(data_dir, sensor_type, with_topic=True) if subscribed.match(r[8])]
+    frame = pd.DataFrame(rows, columns=["message_id", "received_at", "sensor_id", "ts", "parameter", "value",
+                                        "unit", "flag", "topic"])
+    frame = frame[frame.parameter.notna() & frame.ts.notna() & frame.value.notna()
+                  & ~frame.value.map(lambda v: isinstance(v, float) and math.isnan(v))
+                  & (frame.flag != "out_of_range")]
+    frame = frame.assign(sensor_id=frame.sensor_id.fillna("\0null"), bin=pd.to_datetime(frame.ts).dt.floor("h"))
+    out = {}
+    for (sensor, parameter), group in frame.groupby(["sensor_id", "parameter"]):
+        means = group.groupby("bin").value.mean()
+        index = pd.date_range(means.index.min(), means.index.max(), freq="h")
+        series = means.reindex(index)
+        empty = series.isna().to_numpy()
+        run_lengths = np.zeros(len(series), dtype=int)
+        i = 0
+        while i < len(series):
+            if empty[i]:
+                j = i
+                while j < len(series) and empty[j]:
+                    j += 1
+                run_lengths[i:j] = j - i
+                i = j
+            else:
+                i += 1
+        filled = series.interpolate(method="time", limit_area="inside")
+        sid = None if sensor == "\0null" else sensor
+        for pos, t in enumerate(index):
+            short = empty[pos] and run_lengths[pos] < 6
+            value = series.iloc[pos] if not empty[pos] else (filled.iloc[pos] if short else None)
+            out[(sid, parameter, t.to_pydatetime())] = (value, bool(short), bool(empty[pos] and not short))
+    return out
+
+
+def test_gap_flags_match_pandas_on_odd_rows(spark, odd):
+    want = expected_gap_flags(odd)
+    got = {(r.sensor_id, r.parameter, r.bin_start): r for r in tsp.gap_flags(spark, odd).collect()}
+    assert set(got) == set(want)
+    for key, (value, filled, long_gap) in want.items():
+        r = got[key]
+        assert (r.filled, r.long_gap) == (filled, long_gap), key
+        if value is None:
+            assert r.value is None
+        else:
+            assert math.isclose(r.value, value, rel_tol=1e-9, abs_tol=1e-9), key
