@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sedge.llm.graph import components
 from sedge.llm.signatures import Index, near_pairs
-from sedge.llm.tables import documents, kept
+from sedge.llm.tables import documents, kept, with_lengths
 from sedge.llm.words import (LOOSE, SPACE_OR_PUNCTUATION, byte_set, mix, sequence_hashes, text_bytes, text_slices,
                              word_hashes, word_spans)
 
@@ -105,25 +105,17 @@ def word_edits(a: list[str], b: list[str]) -> int:
     return edits
 
 
-def _few_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        near = []
-        for a, b in zip(batch.column("plain_a").to_pylist(), batch.column("plain_b").to_pylist()):
-            a, b = a.split(" "), b.split(" ")
-            near.append(word_edits(a, b) <= (1 - MIN_EDIT_SIMILARITY) * max(len(a), len(b)))
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+def few_edits(a: str, b: str) -> bool:
+    """Whether two plain lines are within the edit distance."""
+    a, b = a.split(" "), b.split(" ")
+    return word_edits(a, b) <= (1 - MIN_EDIT_SIMILARITY) * max(len(a), len(b))
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The candidate pairs ``(a, b)`` of line keys whose texts are within the edit distance."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = lines.join(involved, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "line")).alias("wanted"))
-    texts = kept(docs.select("doc_id", F.split("text", "\n").alias("all")).dropDuplicates(["doc_id"]).join(places, "doc_id")
-                 .select("all", F.inline("wanted")).select("key", _plain(F.get("all", F.col("line"))).alias("plain")),
-                 "line_texts")
-    return (pairs.join(texts.select(F.col("key").alias("a"), F.col("plain").alias("plain_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("plain").alias("plain_b")), "b")
-            .mapInArrow(_few_edits, "a long, b long"))
+def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``id, detail``: the plain text of the lines at ``places(id, doc_id, line)``."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
+    return kept(docs.select("doc_id", F.split("text", "\n").alias("all")).dropDuplicates(["doc_id"]).join(wanted, "doc_id")
+                .select("all", F.inline("wanted")).select("id", _plain(F.get("all", F.col("line"))).alias("detail")), "line_texts")
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
@@ -138,10 +130,9 @@ def line_groups(docs: DataFrame) -> DataFrame:
     classes = kept(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies"),
                                             F.first("n_words").alias("size"), F.first("signature").alias("signature")),
                    "line_classes")
-    pairs = kept(near_pairs(classes.select(F.col("key").alias("id"), "size", "signature").where("signature IS NOT NULL"), INDEX),
-                 "line_pairs")
-    firsts = classes.select("key", F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"))
-    grouped = components(similar_lines(docs, firsts, pairs))
+    fuzzy = classes.where("signature IS NOT NULL").select(F.col("key").alias("id"), "size", "signature")
+    places = classes.select(F.col("key").alias("id"), "first.doc_id", "first.line")
+    grouped = components(near_pairs(fuzzy, INDEX, lambda ids: line_texts(docs, places.join(ids, "id")), few_edits))
     repeated = (classes.join(grouped, classes.key == grouped.node, "left").where("copies > 1 OR component IS NOT NULL")
                 .select("key", "first", F.coalesce("component", "key").alias("group")))
     leaders = repeated.groupBy("group").agg(F.min("first").alias("leader"))
@@ -157,9 +148,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     gone = line_groups(docs).where("NOT kept").groupBy("doc_id").agg(F.collect_set("line").alias("gone_lines"))
     pieces = F.filter(F.split("text", "\n"), lambda _, i: F.coalesce(~F.array_contains("gone_lines", i), F.lit(True)))
-    return (docs.join(gone.withColumnRenamed("doc_id", "gone_doc_id"), F.col("doc_id") == F.col("gone_doc_id"), "left")
-            .withColumn("text", F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(pieces, "\n")))
-            .where(r"gone_lines IS NULL OR text RLIKE '[^\\x09-\\x0D\\x20]'").select(*docs.columns))
+    shorter = (docs.join(gone.withColumnRenamed("doc_id", "gone_doc_id"), F.col("doc_id") == F.col("gone_doc_id"), "left")
+               .withColumn("text", F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(pieces, "\n"))))
+    return with_lengths(shorter.where(F.col("gone_lines").isNull() | F.col("text").rlike(r"[^\x09-\x0D\x20]")).select(*docs.columns))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sedge.llm.tables import documents
+from sedge.llm.tables import documents, with_lengths
 from sedge.llm.words import EXACT, SPACE, byte_set, mix, shingle_hashes, text_bytes, text_slices, word_hashes, word_spans
 
 MIN_WORDS = 50
@@ -150,11 +150,6 @@ def drop_poor_documents(docs: DataFrame) -> DataFrame:
     return with_lengths(good.select(*(F.col(f"in_{carried.index(c)}" if c != "text" else "clean_text").alias(c) for c in docs.columns)))
 
 
-def with_lengths(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars``, if it has one, set to the length of the text."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for every document; the cleaned text is left out."""
     return clean_lines(documents(spark, folder), "doc_id").drop("clean_text")

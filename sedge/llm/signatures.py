@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sedge.llm.tables import kept
 from sedge.llm.words import mix
 
 PAIRS_AT_ONCE = 200_000
@@ -87,10 +88,28 @@ def _keyed(index: Index) -> Callable:
     return run
 
 
-def _compared(index: Index) -> Callable:
+def _spanning(a: np.ndarray, b: np.ndarray, parents: list[int], details: list, confirm: Callable) -> list[bool]:
+    """Which pairs are confirmed and join two rows that no earlier confirmed pair connects."""
+    def root(x: int) -> int:
+        while parents[x] != x:
+            parents[x] = x = parents[parents[x]]
+        return x
+
+    joins = []
+    for x, y in zip(a.tolist(), b.tolist()):
+        low, high = root(x), root(y)
+        joins.append(low != high and confirm(details[x], details[y]))
+        if joins[-1]:
+            parents[high] = low
+    return joins
+
+
+def _compared(index: Index, confirm: Callable | None) -> Callable:
     def close(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Pairs of rows of one group: each row with the later rows of its group."""
         n = batch.num_rows
+        parents = list(range(n))
+        details = batch.column("detail").to_pylist() if confirm else []
         later = np.append(groups[1:], n)[np.searchsorted(groups, np.arange(n), "right") - 1] - np.arange(n) - 1
         signatures = _matrix(batch.column("signature"), index.slots)
         size, half, number = (batch.column(c).to_numpy() for c in ("size", "half", "number"))
@@ -110,9 +129,13 @@ def _compared(index: Index) -> Callable:
             distance = np.bitwise_count(xor).sum(1) if index.bits else np.count_nonzero(xor, axis=1)
             # A pair that shares several keys is reported once, under the first of them.
             fits = (distance <= index.limit) & (index.first_shared(xor != 0) == number[a])
-            if fits.any():
+            a, b = a[fits], b[fits]
+            if confirm and len(a):
+                joins = np.array(_spanning(a, b, parents, details, confirm))
+                a, b = a[joins], b[joins]
+            if len(a):
                 ids = batch.column("id")
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[fits])), ids.take(pa.array(b[fits]))], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -131,21 +154,30 @@ def _compared(index: Index) -> Callable:
     return run
 
 
-def near_pairs(rows: DataFrame, index: Index) -> DataFrame:
+def near_pairs(rows: DataFrame, index: Index, details: Callable[[DataFrame], DataFrame] | None = None,
+               confirm: Callable | None = None) -> DataFrame:
     """Pairs ``(a, b)`` of ids whose signatures share a key and lie within ``index.limit``, each once.
 
     ``rows`` has one row per id: ``id`` (long), ``size`` (long) and ``signature`` (binary, 2 bytes a
     slot).  Keys held by one row go no further.  A key held by many is split into blocks, and each
     pair of blocks is compared in a group of its own.
+
+    With ``confirm``, pairs are also checked on what ``details(ids)`` returns (``id, detail``), and
+    pairs that would link rows already linked within their group are left out.  The result then
+    connects all that is alike, while its size follows the rows, not the pairs.
     """
     keyed = rows.select("id", "signature").mapInArrow(_keyed(index), "key long, number int, id long")
     shared = keyed.groupBy("key").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / index.block).cast("long")
-    mine = F.pmod(F.xxhash64("id"), "blocks")
-    members = (keyed.join(shared, "key").join(rows.select("id", "size", "signature"), "id")
-               .withColumn("blocks", blocks).withColumn("half", mine)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("key", "number", "id", "size", "signature", "half", (F.col("half") != F.col("other")).alias("split"),
-                       (F.least("half", "other") * F.col("blocks") + F.greatest("half", "other")).alias("cell")))
-    return (members.repartition("key", "cell").sortWithinPartitions("key", "cell")
-            .mapInArrow(_compared(index), "a long, b long"))
+    facts = rows.select("id", "size", "signature")
+    members = keyed.join(shared, "key")
+    if details:
+        members = kept(members, "signature_members")
+        facts = facts.join(details(members.select("id").distinct()), "id")
+    cells = (members.join(facts, "id")
+             .withColumn("blocks", F.ceil(F.col("count") / index.block).cast("long"))
+             .withColumn("half", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", "number", *facts.columns, "half", (F.col("half") != F.col("other")).alias("split"),
+                     (F.least("half", "other") * F.col("blocks") + F.greatest("half", "other")).alias("cell")))
+    return (cells.repartition("key", "cell").sortWithinPartitions("key", "cell")
+            .mapInArrow(_compared(index, confirm), "a long, b long"))
