@@ -100,10 +100,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(totals + self.bias, -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel | None:
-    """A model of ``labelled(doc_id, text, toxic)``, from at most ``SAMPLE_DOCUMENTS`` of its rows."""
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    rows = (labelled.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """A model of ``docs(doc_id, text)`` from at most ``SAMPLE_DOCUMENTS`` rows of ``labels(doc_id, toxic)``."""
+    # The sample is bounded, so only its few ids travel, not the texts.
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    rows = (docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
             .mapInArrow(_term_sets, "toxic int, terms binary").collect())
     toxic = np.array([row.toxic for row in rows], dtype=float)
     if not toxic.sum() or toxic.all():
@@ -165,5 +166,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four of five folds."""
     docs = documents(spark, folder).select("doc_id", "text", (fold(F.col("doc_id"), 5) == 0).alias("held_out"))
     labels = read_table(spark, folder, "labels").where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs.where("NOT held_out").join(labels, "doc_id").select("doc_id", "text", "toxic"))
+    model = fit_toxicity(docs.select("doc_id", "text"), labels.where(fold(F.col("doc_id"), 5) != 0))
     return score_toxicity(docs, model, "doc_id", "held_out")

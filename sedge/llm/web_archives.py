@@ -1,6 +1,6 @@
 """Writing pages as web archives, reading them back, and merging their indexes.
 
-Pages are written as WARC records, each compressed by itself, into archives of about
+Pages are written as WARC records, each compressed by itself, into archives of at most
 ``ARCHIVE_PAGES`` pages.  Of records with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the
 one with the largest page_id holds the payload; the others are revisit records that name it.  Every
 archive is one capture run: its records are indexed in order of URL key and time.
@@ -20,7 +20,7 @@ import hashlib
 import io
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
-from itertools import groupby
+from itertools import chain, groupby, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -36,6 +36,7 @@ from sedge.sources.tables import read_table
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_PAGES = 2000
+ARCHIVES_PER_TASK = 4
 _START = datetime(2025, 1, 1, tzinfo=UTC)
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELDS = pa.schema([("url_key", pa.string()), ("captured_at", pa.timestamp("us", "UTC")), ("page_id", pa.int64()),
@@ -139,29 +140,20 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                .where("n > 1").select("digest", "holder"))
     verdicts = (facts.join(holders, "digest", "left")
                 .select("page_id", "digest", F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("refers_to")))
-    number = F.pmod(F.xxhash64("page_id"), F.lit(max(1, facts.count() // ARCHIVE_PAGES)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive, count, out = None, 0, None
+        # An archive is named after its first page, so a repeated task writes the same files again.
         rows = (row for batch in batches for start in range(0, batch.num_rows, 64) for row in batch.slice(start, 64).to_pylist())
-        done: list[tuple[str, int]] = []
-        for row in rows:
-            if row["archive"] != archive:
-                if out:
-                    out.__exit__(None, None, None)
-                    done.append((f"{folder}/{archive:08d}.warc.gz", count))
-                archive, count = row["archive"], 0
-                out = open_output(f"{folder}/{archive:08d}.warc.gz")
-                stream = out.__enter__()
-            stream.write(gzip.compress(record(row["page_id"], row["url"] or "", row["payload"], row["digest"], row["refers_to"]), 3, mtime=0))
-            count += 1
-        if out:
-            out.__exit__(None, None, None)
-            done.append((f"{folder}/{archive:08d}.warc.gz", count))
-        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in done], pa.string()), pa.array([x[1] for x in done], pa.int64())], ["archive", "records"])
-
-    return kept(pages.select("page_id", "url", payload.alias("payload")).join(verdicts, "page_id").withColumn("archive", number)
-                .repartition("archive").sortWithinPartitions("archive", "page_id").mapInArrow(write, "archive string, records long"), "archives")
+        while part := list(islice(rows, 1)):
+            archive, records = f"{folder}/{part[0]['page_id']:020d}.warc.gz", 0
+            with open_output(archive) as stream:
+                for row in chain(part, islice(rows, ARCHIVE_PAGES - 1)):
+                    stream.write(gzip.compress(record(row["page_id"], row["url"] or "", row["payload"], row["digest"], row["refers_to"]), 3, mtime=0))
+                    records += 1
+            yield pa.RecordBatch.from_arrays([pa.array([archive]), pa.array([records])], ["archive", "records"])
+
+    return kept(pages.select("page_id", "url", payload.alias("payload")).join(verdicts, "page_id")
+                .sortWithinPartitions("page_id").mapInArrow(write, "archive string, records long"), "archives")
 
 
 def read_runs(archives: DataFrame) -> DataFrame:
@@ -176,7 +168,9 @@ def read_runs(archives: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([archive] * len(rows), pa.string()), pa.array(range(len(rows)), pa.int64()), *index.columns],
                                                  ["archive", "place", *_FIELDS.names])
 
-    return archives.select("archive").repartition("archive").mapInArrow(read, f"archive string, place long, {_HISTORY}")
+    # A named number of partitions, or a few short file names would be read by one task.
+    tasks = -(-archives.count() // ARCHIVES_PER_TASK) or 1
+    return archives.select("archive").repartition(tasks, "archive").mapInArrow(read, f"archive string, place long, {_HISTORY}")
 
 
 def capture_histories(runs: DataFrame) -> DataFrame:
