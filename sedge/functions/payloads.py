@@ -1,7 +1,7 @@
 """Column expressions that read JSON message payloads with Python ``json`` semantics.
 
 Payloads are parsed once into a VARIANT.  Three outcomes are kept apart, as a
-message decoder needs them: text that is not JSON (or not UTF-8), JSON that is
+message decoder needs them: text that is not JSON, JSON that is
 not an object, and an object.  Bare ``NaN``/``Infinity`` tokens, which the
 Variant parser rejects but Python's ``json`` accepts, are rewritten outside
 string literals into marked strings before parsing.
@@ -42,11 +42,14 @@ def _quote_non_finite(text: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """VARIANT of a payload, or null when it is not UTF-8 or not valid JSON."""
-    raw = payload.cast("string")
-    text = F.when(F.is_valid_utf8(raw), raw)
+    """VARIANT of a payload, or null when it is not valid JSON; bad UTF-8 bytes read as U+FFFD."""
+    text = payload_text(payload)
     text = F.when(text.rlike("NaN|Infinity"), _quote_non_finite(text)).otherwise(text)
-    return F.try_parse_json(text)
+    # The parser stops after the first value.  With an end mark behind the text, anything else there shows.
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0001end"]')))
+    # Filtering an array of one keeps the parse from running once for the test and once for the value.
+    whole = F.filter(F.array(marked), lambda doc: F.try_variant_get(doc, "$[1]", "string") == _MARK + "end")
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def is_object(doc: Column) -> Column:
@@ -66,6 +69,7 @@ def python_float_text(text: Column) -> Column:
     return (F.when(text == F.lit(_MARK + "NaN"), F.lit(float("nan")))
             .when(text == F.lit(_MARK + "Infinity"), F.lit(float("inf")))
             .when(text == F.lit(_MARK + "-Infinity"), F.lit(float("-inf")))
+            .when(cleaned.rlike(r"^\s*[+-]?[nN][aA][nN]\s*$"), F.lit(float("nan")))
             .when(cleaned.rlike(_PY_FLOAT), F.trim(cleaned).try_cast("double")))
 
 

@@ -55,15 +55,17 @@ def plus_micros(ts: Column, micros: Column | int) -> Column:
 
 
 _ZONE = r"(Z|z|[+-]\d{2}(:?\d{2}(:?\d{2})?)?)$"
+_DATED = r"^\d{4}-\d{2}-\d{2}[T ]\d"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_iso_utc(text: Column) -> Column:
     """ISO 8601 text to a timestamp: offsets honoured, text without a zone read as UTC.
 
-    A date alone is midnight UTC.  Unparseable text gives null.
+    A date alone is midnight UTC.  Text without a whole date, or otherwise unparseable, gives null.
     """
     full = (F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
+            .when(~text.rlike(_DATED), F.lit(None))
             .when(text.rlike(_ZONE), text)
             .otherwise(F.concat(text, F.lit("Z"))))
     return F.try_to_timestamp(full)

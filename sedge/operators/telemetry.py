@@ -81,27 +81,6 @@ def builtin_registry(sensor_types: Iterable[str] = S.DEFAULT_DECODERS) -> Decode
     return registry
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan would give fewer splits.
-
-    Decoding is CPU-bound; a source stored as one small file would otherwise
-    decode in one task.  The split count is estimated from the optimizer's
-    size statistics (no job runs), so a large table on a cluster, which
-    already scans in many splits, is left untouched and is not shuffled.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return df
-    split_text = str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).lower().rstrip("b")
-    split = int(split_text) if split_text.isdigit() else 128 * 1024 * 1024
-    if size // max(split, 1) + 1 < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def parse_topics(messages: DataFrame) -> DataFrame:
     """Adds ``site_id``, ``sensor_type``, ``topic_sensor`` and ``measurement`` from the topic."""
     return messages.withColumns(_topic_exprs())
@@ -214,7 +193,7 @@ def _topic_exprs() -> dict[str, Column]:
 
 
 def _registry_key(registry: DecoderRegistry) -> tuple:
-    return tuple((t, d.spec, d.invalid_json_sensor_id, id(d.binary_hook)) for t, d in registry.decoders.items())
+    return tuple((t, d.spec, d.invalid_json_sensor_id, d.binary_hook) for t, d in registry.decoders.items())
 
 
 # Decode expressions per (Spark application, registry, extra fields).  They are unresolved column
@@ -271,7 +250,7 @@ def decode_readings(messages: DataFrame, registry: DecoderRegistry | None = None
     parameter that Python's ``float()`` would reject, rejects the message.
     """
     registry = registry or builtin_registry()
-    df = spread(messages)
+    df = messages
     for step in _decode_steps(df.sparkSession.sparkContext.applicationId, registry, extra_fields):
         df = df.withColumns(step)
     kept = [c for c in df.columns if not (c.startswith("_raw_") or c.startswith("_val_"))]

@@ -133,8 +133,8 @@ def rolling_zscore(values: DataFrame, keys: Sequence[str] = ("sensor_id", "param
 
     Running sums use frames that start at the partition's first row, which
     Spark maintains incrementally.  Values are centred on their series mean
-    before squaring, and a variance below 1e-9 of the window's mean square
-    counts as zero (a constant window, z null).
+    before squaring, and a variance within double rounding of the window's
+    mean square counts as zero (a constant window, z null).
     """
     window_us = step_micros(window)
     bucket_us = step_micros(bucket)
@@ -184,7 +184,7 @@ def rolling_zscore(values: DataFrame, keys: Sequence[str] = ("sensor_id", "param
     mean_c = F.col("_s") / F.col("_n")
     var = F.greatest((F.col("_q") - F.col("_s") * mean_c) / (F.col("_n") - F.lit(1.0)), F.lit(0.0))
     # a variance within rounding of the window's mean square is a constant window
-    var = F.when(var <= F.lit(1e-9) * F.col("_q") / F.col("_n"), F.lit(0.0)).otherwise(var)
+    var = F.when(var <= F.lit(1e-13) * F.col("_q") / F.col("_n"), F.lit(0.0)).otherwise(var)
     sd = F.sqrt(var)
     z = F.when((F.col("_n") >= 2) & (sd > 0), (F.col("_c") - mean_c) / sd)
     out = stats.withColumn("z", z).withColumn("anomaly", F.coalesce(F.abs("z") > F.lit(threshold), F.lit(False)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sedge import specs as S
 from sedge.operators import catalog as C
-from sedge.session import output_dir
+from sedge.session import ledger_path
 from sedge.sinks.ledger import append_to_ledger
 from sedge.sources.tables import read_table
 
@@ -149,7 +149,7 @@ def scene_ingest(spark: SparkSession, data_dir: str, site_id: str = "cw_rushmere
                               C.nodata_fraction(read_table(spark, data_dir, "band_cells"), latest))
     b02 = latest.filter(F.col("band") == "B02").select("path")
     records = C.scene_records(chosen, report, raster_checksums(spark, data_dir, b02), latest, target_crs)
-    ledger = append_to_ledger(records.select(*LEDGER_SCENE_COLUMNS), f"{output_dir(spark, 'scene_ingest')}/ledger")
+    ledger = append_to_ledger(records.select(*LEDGER_SCENE_COLUMNS), ledger_path(spark))
     report_of = F.from_json("quality_flags", "valid boolean, bands_missing array<string>")
     return ledger.select("source_id", "source_type", "title", "ts", "bbox", "crs", "format",
                          report_of["valid"].alias("valid"), report_of["bands_missing"].alias("bands_missing"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sedge import specs as S
 from sedge.functions.times import MICROS_PER_HOUR, plus_micros
 from sedge.operators import lorawan as L
-from sedge.session import output_dir
+from sedge.session import ledger_path, output_dir
 from sedge.sinks.ledger import append_to_ledger
 from sedge.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def lorawan_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     report = L.uplink_validate(window).select("dev_eui", "valid")
     counts = window.groupBy("dev_eui").agg(F.count(F.lit(1)).alias("n_uplinks"))
     records = L.device_records(regs, until, application_id)
-    append_to_ledger(records, f"{out}/ledger")
+    append_to_ledger(records, ledger_path(spark))
     return (records.join(counts, records["source_id"] == counts["dev_eui"], "left").drop("dev_eui")
             .join(report, records["source_id"] == report["dev_eui"], "left")
             .select("source_id", "source_type", "title", "ts", "local_path", "format",

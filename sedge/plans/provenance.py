@@ -11,7 +11,7 @@ from sedge.operators import telemetry as tm
 from sedge.plans import catalog as cp
 from sedge.plans import lorawan as lp
 from sedge.plans import telemetry as tp
-from sedge.session import output_dir
+from sedge.session import ledger_path, output_dir
 from sedge.sinks.ledger import LEDGER_COLUMNS, append_to_ledger
 from sedge.sources.tables import read_table
 
@@ -54,13 +54,12 @@ def ledger_records(spark: SparkSession, data_dir: str, as_of: str = lp.DEFAULT_A
             .select(*LEDGER_COLUMNS))
 
 
-def ingest_ledger(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+def ingest_ledger(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Appends every source's ingest records to one ledger partitioned by source type.
 
     Returns the rows of this append; earlier appends stay untouched.
     """
-    path = ledger_path or f"{output_dir(spark, 'ingest_ledger')}/ledger"
-    return append_to_ledger(ledger_records(spark, data_dir), path)
+    return append_to_ledger(ledger_records(spark, data_dir), path or ledger_path(spark))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge import specs as S
-from sedge.functions.joins import broadcast_if_small
 from sedge.operators import telemetry as tm
 from sedge.session import output_dir
 from sedge.sinks.tables import write_and_read, write_parquet
@@ -59,7 +58,7 @@ def water_level_measurements(telemetry: DataFrame, sites: DataFrame) -> DataFram
     readings = tm.decode_readings(of_type, tm.builtin_registry(["water_level"]))
     ratings = sites.select("site_id", "rating_c", "rating_h0", "rating_b").filter(
         F.col("rating_c").isNotNull() & F.col("rating_h0").isNotNull() & F.col("rating_b").isNotNull())
-    rated = readings.join(broadcast_if_small(ratings), "site_id", "left")
+    rated = readings.join(ratings, "site_id", "left")
     stages = F.filter("measurements", lambda m: (m["parameter"] == "stage_m") & m["flag"].isNull())
     flows = F.transform(stages, lambda m: F.struct(
         F.lit("flow").alias("parameter"),

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
 
 # Session settings the jobs apply to a running session before planning.
 JOB_CONF = {
+    # A key repeated in a JSON object keeps its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -61,6 +63,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
         configured = tempfile.mkdtemp(prefix="sedge-checkpoint-")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured
@@ -71,3 +75,13 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     root = spark.conf.get("sedge.output.dir", None) or f"{shared_dir(spark)}/sedge-output"
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def ledger_path(spark: SparkSession) -> str:
+    """The one ingest ledger that all jobs and runs under the same shared folder append to.
+
+    Spark adds a folder of its own for each application to the checkpoint folder, so the configured
+    one counts, or the parent of the application's.
+    """
+    root = spark.conf.get("sedge.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(root or shared_dir(spark).rpartition('/')[0]).rstrip('/')}/ingest-ledger"

@@ -27,15 +27,12 @@ def cells(spark, values_by_band, scene="S1"):
     return spark.createDataFrame(rows, "path string, iy int, ix int, value double")
 
 
-def test_ndvi_on_two_by_two(spark):
-    red = [[0.1, 0.2], [0.3, 0.4]]
-    nir = [[0.5, 0.6], [0.7, 0.8]]
-    stack = R.band_stack(cells(spark, {"B04": red, "B08": nir}), files(spark, ["B04", "B08"]))
-    out = {(r.iy, r.ix): r.ndvi for r in R.compute_indices(stack, ["NDVI"]).collect()}
-    for iy in range(2):
-        for ix in range(2):
-            want = (nir[iy][ix] - red[iy][ix]) / (nir[iy][ix] + red[iy][ix] + 1e-10)
-            assert round(out[(iy, ix)], 4) == round(want, 4)
+def test_ndvi_skips_nodata_and_keeps_the_rest(spark):
+    # The first column is nodata (0) in one band, the second not a number.
+    stack = R.band_stack(cells(spark, {"B04": [[0, 900, 1200]], "B08": [[3100, math.nan, 3600]]}), files(spark, ["B04", "B08"]))
+    out = {r.ix: r.ndvi for r in R.compute_indices(stack, ["NDVI"]).collect()}
+    assert abs(out[2] - 0.5) < 1e-9
+    assert out[1] is None or math.isnan(out[1])
 
 
 def test_available_indices_and_skipping(spark):
@@ -52,11 +49,13 @@ def test_zero_denominator_is_null_and_all_zero_is_zero(spark):
     assert out[0] == 0.0 and out[1] is None
 
 
-def test_cloud_fraction_quarter(spark):
-    scl = [[4, 4, 8, 4], [4, 4, 4, 9]]
-    with_files = spark.createDataFrame([("S1",)], "scene_id string")
-    out = R.scene_cloud_fraction(cells(spark, {"SCL": scl}), files(spark, ["SCL"]), with_files).collect()[0]
-    assert out.n_cells == 8 and out.n_masked == 2 and out.cloud_fraction == 0.25
+def test_cloud_fraction_of_scenes_with_and_without_a_class_layer(spark):
+    both = files(spark, ["SCL"], "clear").union(files(spark, ["B04"], "bare"))
+    scenes = spark.createDataFrame([("clear",), ("bare",)], "scene_id string")
+    grid = cells(spark, {"SCL": [[5, 6, 11, 5, 3, 7]]}, "clear")
+    out = {r.scene_id: r for r in R.scene_cloud_fraction(grid, both, scenes).collect()}
+    assert out["clear"].n_masked == 2 and abs(out["clear"].cloud_fraction - 2 / 6) < 1e-9
+    assert out["bare"].n_cells == 0 and out["bare"].cloud_fraction == 0
 
 
 def test_cloud_mask_blanks_masked_pixels_only(spark):
