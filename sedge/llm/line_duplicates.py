@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.llm.graph import components
-from sedge.llm.signatures import Index, near_pairs
+from sedge.llm.signatures import Index, near_pairs, shared_keys
 from sedge.llm.tables import documents, kept, with_lengths
 from sedge.llm.words import (LOOSE, SPACE_OR_PUNCTUATION, byte_set, mix, sequence_hashes, text_bytes, text_slices,
                              word_hashes, word_spans)
@@ -132,7 +132,9 @@ def line_groups(docs: DataFrame) -> DataFrame:
                    "line_classes")
     fuzzy = classes.where("signature IS NOT NULL").select(F.col("key").alias("id"), "size", "signature")
     places = classes.select(F.col("key").alias("id"), "first.doc_id", "first.line")
-    grouped = components(near_pairs(fuzzy, INDEX, lambda ids: line_texts(docs, places.join(ids, "id")), few_edits))
+    members = shared_keys(fuzzy, INDEX)
+    details = line_texts(docs, places.join(members.select("id").distinct(), "id"))
+    grouped = components(near_pairs(fuzzy.join(details, "id"), INDEX, members, few_edits))
     repeated = (classes.join(grouped, classes.key == grouped.node, "left").where("copies > 1 OR component IS NOT NULL")
                 .select("key", "first", F.coalesce("component", "key").alias("group")))
     leaders = repeated.groupBy("group").agg(F.min("first").alias("leader"))

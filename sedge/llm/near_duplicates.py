@@ -5,7 +5,8 @@ signature.  Signatures are cut into eight chunks of five slots, and a chunk may
 so every pair that differs in at most 15 slots meets under some key; at a similarity of 0.75 a pair
 that differs in more still meets with probability 0.9997.  Pairs that meet and differ in at most 20
 slots are compared on their full shingle sets.  Equal sets are merged beforehand, so a text copied a
-million times is compared once.
+million times is compared once.  Of a group of texts that are all alike, only pairs that connect it are
+compared in full; the others follow only where one of those fails.
 
 Nulls and texts without words have an empty set and are linked with nothing.  Rows that repeat a
 doc_id and text are copies of one another.  Other columns are ignored.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.llm.graph import components
-from sedge.llm.signatures import Index, near_pairs
+from sedge.llm.signatures import Index, near_pairs, shared_keys
 from sedge.llm.tables import documents, kept
 from sedge.llm.words import mix, sequence_hashes, shingle_hashes, text_bytes, text_slices, word_hashes
 
@@ -67,7 +68,8 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The candidate pairs ``(a, b)`` of doc_ids that the full texts confirm."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first, so that Spark knows their size: while the ids are few, the texts of others don't travel.
+    involved = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_duplicate_ids")
     texts = kept(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                  "near_duplicate_texts")
     return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -75,6 +77,20 @@ def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long"))
 
 
+def linked_groups(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(node, component)`` of the ids in ``classes(id, size, signature)`` that are linked with others."""
+    members = shared_keys(classes, INDEX)
+    trees = kept(near_pairs(classes, INDEX, members, lambda a, b: True), "near_duplicate_trees")
+    sure = kept(links(docs, trees), "near_duplicate_links")
+    groups = components(sure)
+    # Where every pair of a key's trees holds, the pairs left out are linked already.
+    unsure = trees.join(sure, ["a", "b"], "left_anti").select("key").distinct()
+    parted = (classes.join(groups, classes.id == groups.node, "left")
+              .select("id", "size", "signature", F.coalesce("component", "id").alias("part")))
+    others = kept(near_pairs(parted, INDEX, members.join(unsure, "key", "left_semi")), "near_duplicate_pairs")
+    return components(groups.toDF("a", "b").union(links(docs, others)))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -88,8 +104,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                    .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"),
                         F.first("signature").alias("signature"), F.count("*").alias("copies")),
                    "near_duplicate_classes")
-    pairs = kept(near_pairs(classes, INDEX), "near_duplicate_pairs")
-    grouped = components(links(docs, pairs))
+    grouped = linked_groups(docs, classes.select("id", "size", "signature"))
     moved = (classes.join(grouped, classes.id == grouped.node, "left")
              .where("copies > 1 OR component IS NOT NULL")
              .select("set_a", "set_b", F.coalesce("component", "id").alias("component")))

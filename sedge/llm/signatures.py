@@ -109,11 +109,12 @@ def _compared(index: Index, confirm: Callable | None) -> Callable:
         """Pairs of rows of one group: each row with the later rows of its group."""
         n = batch.num_rows
         parents = list(range(n))
-        details = batch.column("detail").to_pylist() if confirm else []
+        details = batch.column("detail").to_pylist() if "detail" in batch.schema.names else [None] * n
         later = np.append(groups[1:], n)[np.searchsorted(groups, np.arange(n), "right") - 1] - np.arange(n) - 1
         signatures = _matrix(batch.column("signature"), index.slots)
-        size, half, number = (batch.column(c).to_numpy() for c in ("size", "half", "number"))
+        size, half, number, key = (batch.column(c).to_numpy() for c in ("size", "half", "number", "key"))
         split = batch.column("split").to_numpy(zero_copy_only=False)
+        part = batch.column("part").to_numpy() if "part" in batch.schema.names else np.arange(n)
         ends = np.cumsum(later)
         start = 0
         while start < n:
@@ -123,7 +124,7 @@ def _compared(index: Index, confirm: Callable | None) -> Callable:
             b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(counts) - counts, counts)
             start = stop
             fits = np.minimum(size[a], size[b]) >= index.min_size_ratio * np.maximum(size[a], size[b])
-            fits &= ~split[a] | (half[a] != half[b])
+            fits &= (~split[a] | (half[a] != half[b])) & (part[a] != part[b])
             a, b = a[fits], b[fits]
             xor = signatures[a] ^ signatures[b]
             distance = np.bitwise_count(xor).sum(1) if index.bits else np.count_nonzero(xor, axis=1)
@@ -131,11 +132,13 @@ def _compared(index: Index, confirm: Callable | None) -> Callable:
             fits = (distance <= index.limit) & (index.first_shared(xor != 0) == number[a])
             a, b = a[fits], b[fits]
             if confirm and len(a):
+                nearest = np.argsort(distance[fits], kind="stable")
+                a, b = a[nearest], b[nearest]
                 joins = np.array(_spanning(a, b, parents, details, confirm))
                 a, b = a[joins], b[joins]
             if len(a):
                 ids = batch.column("id")
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b)), pa.array(key[a])], ["a", "b", "key"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -154,30 +157,29 @@ def _compared(index: Index, confirm: Callable | None) -> Callable:
     return run
 
 
-def near_pairs(rows: DataFrame, index: Index, details: Callable[[DataFrame], DataFrame] | None = None,
-               confirm: Callable | None = None) -> DataFrame:
-    """Pairs ``(a, b)`` of ids whose signatures share a key and lie within ``index.limit``, each once.
+def shared_keys(rows: DataFrame, index: Index) -> DataFrame:
+    """``key, number, id, count`` of every key that ``count`` rows share, two at least."""
+    keyed = rows.select("id", "signature").mapInArrow(_keyed(index), "key long, number int, id long")
+    return kept(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"), "signature_members")
+
+
+def near_pairs(rows: DataFrame, index: Index, members: DataFrame, confirm: Callable | None = None) -> DataFrame:
+    """Pairs ``(a, b)`` of ids whose signatures share a key and lie within ``index.limit``, each once, with that ``key``.
 
     ``rows`` has one row per id: ``id`` (long), ``size`` (long) and ``signature`` (binary, 2 bytes a
-    slot).  Keys held by one row go no further.  A key held by many is split into blocks, and each
-    pair of blocks is compared in a group of its own.
+    slot).  Rows of equal ``part`` (long), if there is such a column, make no pairs.  ``members`` are
+    the ``shared_keys`` to look at.  A key held by many is split into blocks, and each pair of blocks is
+    compared in a group of its own.
 
-    With ``confirm``, pairs are also checked on what ``details(ids)`` returns (``id, detail``), and
+    With ``confirm``, pairs are also checked on the ``detail`` column of their rows, nearest first, and
     pairs that would link rows already linked within their group are left out.  The result then
-    connects all that is alike, while its size follows the rows, not the pairs.
+    connects all that is alike, with fewer pairs than rows in every group.
     """
-    keyed = rows.select("id", "signature").mapInArrow(_keyed(index), "key long, number int, id long")
-    shared = keyed.groupBy("key").count().where("count > 1")
-    facts = rows.select("id", "size", "signature")
-    members = keyed.join(shared, "key")
-    if details:
-        members = kept(members, "signature_members")
-        facts = facts.join(details(members.select("id").distinct()), "id")
-    cells = (members.join(facts, "id")
+    cells = (members.join(rows, "id")
              .withColumn("blocks", F.ceil(F.col("count") / index.block).cast("long"))
              .withColumn("half", F.pmod(F.xxhash64("id"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "number", *facts.columns, "half", (F.col("half") != F.col("other")).alias("split"),
+             .select("key", "number", *rows.columns, "half", (F.col("half") != F.col("other")).alias("split"),
                      (F.least("half", "other") * F.col("blocks") + F.greatest("half", "other")).alias("cell")))
     return (cells.repartition("key", "cell").sortWithinPartitions("key", "cell")
-            .mapInArrow(_compared(index, confirm), "a long, b long"))
+            .mapInArrow(_compared(index, confirm), "a long, b long, key long"))

@@ -239,3 +239,22 @@ def test_pipeline_stages(spark):
 def test_term_rows_survive_sliced_batches():
     batch = pa.RecordBatch.from_arrays([pa.array([0, 1, 1]), pa.array(["x y", None, "some words here"])], ["toxic", "text"]).slice(1)
     assert sum(b.num_rows for b in toxicity._term_sets(iter([batch]))) == 2
+
+
+def test_links_left_out_of_a_failed_tree_are_found(spark):
+    """Chains of texts: neighbours are alike, texts further apart less and less, so some close signatures fail the full check."""
+    chains = []
+    for k in range(12):
+        text = prose(100 + k, 120)
+        for step in range(8):
+            chains.append(text)
+            text = edited(text, *(step * 14 + i for i in (0, 6)))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (tokens_of(t.lower()) for t in chains)]
+    component = list(range(len(chains)))
+    for _ in range(8):
+        for a, x in enumerate(sets):
+            for b in range(a // 8 * 8, a // 8 * 8 + 8):
+                if 100 * len(x & sets[b]) >= 75 * len(x | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+    rows = near_duplicates.near_duplicate_groups(table(spark, chains)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(component))
