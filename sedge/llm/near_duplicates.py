@@ -6,7 +6,8 @@ so every pair that differs in at most 15 slots meets under some key; at a simila
 that differs in more still meets with probability 0.9997.  Pairs that meet and differ in at most 20
 slots are compared on their full shingle sets.  Equal sets are merged beforehand, so a text copied a
 million times is compared once.  Of a group of texts that are all alike, only pairs that connect it are
-compared in full; the others follow only where one of those fails.
+compared in full.  Where one of those fails, the group's shingle sets are brought together in blocks, and
+every pair that isn't connected yet is compared there; only links leave the block.
 
 Nulls and texts without words have an empty set and are linked with nothing.  Rows that repeat a
 doc_id and text are copies of one another.  Other columns are ignored.
@@ -29,6 +30,8 @@ from sedge.llm.words import mix, sequence_hashes, shingle_hashes, text_bytes, te
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 INDEX = Index(slots=40, chunks=8, errors=1, limit=20, min_size_ratio=SIMILARITY_PERCENT / 100)
+# A block of shingle sets holds about INDEX.block times as many shingles, so long texts make smaller blocks.
+BLOCK_SHINGLES = 500
 _PERMUTATIONS = mix(np.arange(1, INDEX.slots + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,18 +55,32 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of distinct shingle hashes are similar enough."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common)
+
+
+def _similar_sets(a: bytes, b: bytes) -> bool:
+    return similar(np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64))
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        hashes, offsets = _shingles(batch.column("text"))
+        sets = [hashes[start:stop].tobytes() for start, stop in zip(offsets, offsets[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "detail"])
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough."""
     for batch in text_slices(text_slices(batches, "text_a", 1 << 21), "text_b", 1 << 21):
         # Neighbouring pairs share texts; each is cut into shingles once.
         left, right = (batch.column(c).dictionary_encode() for c in ("text_a", "text_b"))
         (ha, oa), (hb, ob) = _shingles(left.dictionary), _shingles(right.dictionary)
-        similar = []
-        for i, j in zip(left.indices.to_pylist(), right.indices.to_pylist()):
-            a, b = ha[oa[i]:oa[i + 1]], hb[ob[j]:ob[j + 1]]
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            similar.append(100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        linked = [similar(ha[oa[i]:oa[i + 1]], hb[ob[j]:ob[j + 1]])
+                  for i, j in zip(left.indices.to_pylist(), right.indices.to_pylist())]
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -83,12 +100,20 @@ def linked_groups(docs: DataFrame, classes: DataFrame) -> DataFrame:
     trees = kept(near_pairs(classes, INDEX, members, lambda a, b: True), "near_duplicate_trees")
     sure = kept(links(docs, trees), "near_duplicate_links")
     groups = components(sure)
+    parted = kept(classes.join(groups, classes.id == groups.node, "left")
+                  .select("id", "size", "signature", F.coalesce("component", "id").alias("part")), "near_duplicate_parts")
     # Where every pair of a key's trees holds, the pairs left out are linked already.
     unsure = trees.join(sure, ["a", "b"], "left_anti").select("key").distinct()
-    parted = (classes.join(groups, classes.id == groups.node, "left")
-              .select("id", "size", "signature", F.coalesce("component", "id").alias("part")))
-    others = kept(near_pairs(parted, INDEX, members.join(unsure, "key", "left_semi")), "near_duplicate_pairs")
-    return components(groups.toDF("a", "b").union(links(docs, others)))
+    unsure_members = members.drop("count").join(unsure, "key", "left_semi")
+    counts = (unsure_members.join(parted.select("id", "size", "part"), "id").groupBy("key")
+              .agg(F.greatest(F.count("*"), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("count"),
+                   F.min("part").alias("low"), F.max("part").alias("high"))
+              .where("low < high").select("key", "count"))
+    apart = kept(unsure_members.join(counts, "key"), "near_duplicate_unsure")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = kept(texts.dropDuplicates(["doc_id"]).mapInArrow(_sets, "id long, detail binary"), "near_duplicate_sets")
+    others = near_pairs(parted.join(sets, "id"), INDEX, apart, _similar_sets)
+    return components(groups.toDF("a", "b").union(others.select("a", "b")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

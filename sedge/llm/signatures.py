@@ -108,13 +108,14 @@ def _compared(index: Index, confirm: Callable | None) -> Callable:
     def close(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Pairs of rows of one group: each row with the later rows of its group."""
         n = batch.num_rows
-        parents = list(range(n))
         details = batch.column("detail").to_pylist() if "detail" in batch.schema.names else [None] * n
         later = np.append(groups[1:], n)[np.searchsorted(groups, np.arange(n), "right") - 1] - np.arange(n) - 1
         signatures = _matrix(batch.column("signature"), index.slots)
         size, half, number, key = (batch.column(c).to_numpy() for c in ("size", "half", "number", "key"))
         split = batch.column("split").to_numpy(zero_copy_only=False)
         part = batch.column("part").to_numpy() if "part" in batch.schema.names else np.arange(n)
+        _, first, place = np.unique(part, return_index=True, return_inverse=True)
+        parents = first[place].tolist()  # rows of one part are linked from the start
         ends = np.cumsum(later)
         start = 0
         while start < n:
