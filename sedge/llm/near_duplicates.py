@@ -5,9 +5,9 @@ signature.  Signatures are cut into eight chunks of five slots, and a chunk may
 so every pair that differs in at most 15 slots meets under some key; at a similarity of 0.75 a pair
 that differs in more still meets with probability 0.9997.  Pairs that meet and differ in at most 20
 slots are compared on their full shingle sets.  Equal sets are merged beforehand, so a text copied a
-million times is compared once.  Of a group of texts that are all alike, only pairs that connect it are
-compared in full.  Where one of those fails, the group's shingle sets are brought together in blocks, and
-every pair that isn't connected yet is compared there; only links leave the block.
+million times is compared once.  Texts are first compared with the most central text they share a key with,
+which connects most groups.  Where a key's texts are still apart, their shingle sets are brought together in
+blocks, and every pair that isn't connected yet is compared there; only links leave the block.
 
 Nulls and texts without words have an empty set and are linked with nothing.  Rows that repeat a
 doc_id and text are copies of one another.  Other columns are ignored.
@@ -94,26 +94,35 @@ def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long"))
 
 
+def central_pairs(classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Each text with the most central one under each of its keys: ``(a, b)``, about one pair a text.
+
+    The central text is the one whose keys most others share, so a group of near copies has mostly the same one everywhere.
+    """
+    scored = members.join(members.groupBy("id").agg(F.sum("count").alias("score")).join(classes.select("id", "size"), "id"), "id")
+    centres = scored.groupBy("key").agg(F.max(F.struct("score", "id", "size")).alias("centre"))
+    alike = F.least("size", "centre.size") >= INDEX.min_size_ratio * F.greatest("size", "centre.size")
+    return (scored.join(centres, "key").where((F.col("id") != F.col("centre.id")) & alike)
+            .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
 def linked_groups(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``(node, component)`` of the ids in ``classes(id, size, signature)`` that are linked with others."""
     members = shared_keys(classes, INDEX)
-    trees = kept(near_pairs(classes, INDEX, members, lambda a, b: True), "near_duplicate_trees")
-    sure = kept(links(docs, trees), "near_duplicate_links")
-    groups = components(sure)
+    groups = components(links(docs, kept(central_pairs(classes, members), "near_duplicate_centres")))
     parted = kept(classes.join(groups, classes.id == groups.node, "left")
                   .select("id", "size", "signature", F.coalesce("component", "id").alias("part")), "near_duplicate_parts")
-    # Where every pair of a key's trees holds, the pairs left out are linked already.
-    unsure = trees.join(sure, ["a", "b"], "left_anti").select("key").distinct()
-    unsure_members = members.drop("count").join(unsure, "key", "left_semi")
-    counts = (unsure_members.join(parted.select("id", "size", "part"), "id").groupBy("key")
+    # Under a key whose texts are all linked by now there is nothing left to find.
+    counts = (members.join(parted.select("id", "size", "part"), "id").groupBy("key")
               .agg(F.greatest(F.count("*"), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("count"),
                    F.min("part").alias("low"), F.max("part").alias("high"))
               .where("low < high").select("key", "count"))
-    apart = kept(unsure_members.join(counts, "key"), "near_duplicate_unsure")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = kept(texts.dropDuplicates(["doc_id"]).mapInArrow(_sets, "id long, detail binary"), "near_duplicate_sets")
+    apart = kept(members.drop("count").join(counts, "key"), "near_duplicate_apart")
+    texts = (docs.select(F.col("doc_id").cast("long"), "text")
+             .join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    sets = kept(texts.mapInArrow(_sets, "id long, detail binary"), "near_duplicate_sets")
     others = near_pairs(parted.join(sets, "id"), INDEX, apart, _similar_sets)
-    return components(groups.toDF("a", "b").union(others.select("a", "b")))
+    return components(groups.toDF("a", "b").union(others))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -104,14 +104,14 @@ def _spanning(a: np.ndarray, b: np.ndarray, parents: list[int], details: list, c
     return joins
 
 
-def _compared(index: Index, confirm: Callable | None) -> Callable:
+def _compared(index: Index, confirm: Callable) -> Callable:
     def close(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Pairs of rows of one group: each row with the later rows of its group."""
         n = batch.num_rows
-        details = batch.column("detail").to_pylist() if "detail" in batch.schema.names else [None] * n
+        details = batch.column("detail").to_pylist()
         later = np.append(groups[1:], n)[np.searchsorted(groups, np.arange(n), "right") - 1] - np.arange(n) - 1
         signatures = _matrix(batch.column("signature"), index.slots)
-        size, half, number, key = (batch.column(c).to_numpy() for c in ("size", "half", "number", "key"))
+        size, half, number = (batch.column(c).to_numpy() for c in ("size", "half", "number"))
         split = batch.column("split").to_numpy(zero_copy_only=False)
         part = batch.column("part").to_numpy() if "part" in batch.schema.names else np.arange(n)
         _, first, place = np.unique(part, return_index=True, return_inverse=True)
@@ -132,14 +132,12 @@ def _compared(index: Index, confirm: Callable | None) -> Callable:
             # A pair that shares several keys is reported once, under the first of them.
             fits = (distance <= index.limit) & (index.first_shared(xor != 0) == number[a])
             a, b = a[fits], b[fits]
-            if confirm and len(a):
+            if len(a):
                 nearest = np.argsort(distance[fits], kind="stable")
                 a, b = a[nearest], b[nearest]
                 joins = np.array(_spanning(a, b, parents, details, confirm))
-                a, b = a[joins], b[joins]
-            if len(a):
                 ids = batch.column("id")
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b)), pa.array(key[a])], ["a", "b", "key"])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[joins])), ids.take(pa.array(b[joins]))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -164,17 +162,16 @@ def shared_keys(rows: DataFrame, index: Index) -> DataFrame:
     return kept(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"), "signature_members")
 
 
-def near_pairs(rows: DataFrame, index: Index, members: DataFrame, confirm: Callable | None = None) -> DataFrame:
-    """Pairs ``(a, b)`` of ids whose signatures share a key and lie within ``index.limit``, each once, with that ``key``.
+def near_pairs(rows: DataFrame, index: Index, members: DataFrame, confirm: Callable) -> DataFrame:
+    """Pairs ``(a, b)`` of ids that connect all rows that are alike, with fewer pairs than rows in every group.
 
-    ``rows`` has one row per id: ``id`` (long), ``size`` (long) and ``signature`` (binary, 2 bytes a
-    slot).  Rows of equal ``part`` (long), if there is such a column, make no pairs.  ``members`` are
-    the ``shared_keys`` to look at.  A key held by many is split into blocks, and each pair of blocks is
-    compared in a group of its own.
+    Alike are rows that share a key, lie within ``index.limit`` and whose details ``confirm`` accepts.
+    Pairs are tried nearest first; those of rows that are connected already are left out.
 
-    With ``confirm``, pairs are also checked on the ``detail`` column of their rows, nearest first, and
-    pairs that would link rows already linked within their group are left out.  The result then
-    connects all that is alike, with fewer pairs than rows in every group.
+    ``rows`` has one row per id: ``id`` (long), ``size`` (long), ``signature`` (binary, 2 bytes a slot)
+    and ``detail``.  Rows of equal ``part`` (long), if there is such a column, count as connected.
+    ``members`` are the ``shared_keys`` to look at.  A key held by many is split into blocks, and each
+    pair of blocks is compared in a group of its own.
     """
     cells = (members.join(rows, "id")
              .withColumn("blocks", F.ceil(F.col("count") / index.block).cast("long"))
@@ -183,4 +180,4 @@ def near_pairs(rows: DataFrame, index: Index, members: DataFrame, confirm: Calla
              .select("key", "number", *rows.columns, "half", (F.col("half") != F.col("other")).alias("split"),
                      (F.least("half", "other") * F.col("blocks") + F.greatest("half", "other")).alias("cell")))
     return (cells.repartition("key", "cell").sortWithinPartitions("key", "cell")
-            .mapInArrow(_compared(index, confirm), "a long, b long, key long"))
+            .mapInArrow(_compared(index, confirm), "a long, b long"))
