@@ -4,7 +4,8 @@ Every line is judged on its own:
 
 - navigation: words joined by bars, bullets or arrows, as in menus;
 - punctuation: symbols or exclamation marks in place of prose;
-- boilerplate: cookie notices, licence and copyright lines, script warnings.
+- boilerplate: cookie notices, licence and copyright lines, script warnings.  Prose may mention such a
+  phrase; a line fails where the phrases make up a good share of its words.
 
 A document is kept unless the lines that fail hold more than ``MAX_LOSS_PERCENT`` of its words, or
 it is too short or too repetitive to begin with.  Null and empty texts have no words and fail.
@@ -13,6 +14,7 @@ Lines without words never fail.  Rows are judged one by one, so repeated rows fa
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +29,11 @@ from sedge.llm.words import EXACT, SPACE, byte_set, mix, shingle_hashes, text_by
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOSS_PERCENT = 50
-# Share of a line's words that may be separators, or carry symbols or exclamation marks.
+# Share of a line's words that may be separators, carry symbols or exclamation marks, or belong to boilerplate phrases.
 MAX_SEPARATORS = 0.2
 MAX_SYMBOLS = 0.3
 MAX_EXCLAMATIONS = 0.3
+MAX_BOILERPLATE = 0.2
 
 # Phrases of lines that belong to the page or the publisher, not to the text.
 BOILERPLATE = (
@@ -48,6 +51,7 @@ BOILERPLATE = (
 SYMBOLS = b"#*$%&|<>"
 
 _NEWLINE = byte_set(b"\n")
+_PHRASES = re.compile("|".join(BOILERPLATE), re.IGNORECASE)
 _COUNTED = {"separators": byte_set(b"|"), "symbols": byte_set(b"#*$%&<>=~^{}\\"), "exclamations": byte_set(b"!")}
 _WIDE_SEPARATORS = ("•", "·", "»", "›", "→")
 
@@ -60,6 +64,15 @@ def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(flags, dtype=np.int64))[bounds])
 
 
+def _phrase_words(lines: pa.Array) -> np.ndarray:
+    """How many words of each line belong to boilerplate phrases."""
+    found = np.zeros(len(lines), dtype=np.int64)
+    holds = pc.match_substring_regex(lines, _PHRASES.pattern, ignore_case=True).to_numpy(zero_copy_only=False).astype(bool)
+    for i in np.flatnonzero(holds):
+        found[i] = sum(len(phrase.split()) for phrase in _PHRASES.findall(lines[i].as_py()))
+    return found
+
+
 def _repeated_words(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Words of each row that lie in a run of three words found twice or more in that row."""
     n = len(words)
@@ -104,8 +117,7 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           & (counts["separators"] > 2)
                           | (counts["symbols"] > MAX_SYMBOLS * line_words) & (counts["symbols"] > 2)
                           | (counts["exclamations"] > MAX_EXCLAMATIONS * line_words) & (counts["exclamations"] > 2)
-                          | pc.match_substring_regex(lines, "|".join(BOILERPLATE), ignore_case=True)
-                          .to_numpy(zero_copy_only=False).astype(bool))
+                          | (_phrase_words(lines) > MAX_BOILERPLATE * line_words))
         removed = _sums(fails, line_rows)
         clean = texts.to_pylist() if removed.any() else None
         if clean:

@@ -53,6 +53,13 @@ def test_quality_rules_drop_junk_and_keep_prose(spark):
     assert set(kept) == {0, 1} and kept[0].text == prose(1) and kept[1].text == prose(2) and kept[1].n_chars == len(prose(2))
 
 
+def test_prose_may_mention_boilerplate_phrases(spark):
+    # Made-up texts: one long line, and one with a notice of its own.
+    long_line = " ".join([*words(4, 60), "the privacy policy and terms of use", *words(5, 60)])
+    docs = table(spark, [long_line, prose(6) + "\nWe use cookies. Read our Privacy Policy."])
+    assert {r.doc_id: r.text for r in quality_rules.drop_poor_documents(docs).collect()} == {0: long_line, 1: prose(6)}
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(1)
     texts = [base, edited(base, 40), prose(2), base.upper(), edited(base, 40, 60), edited(prose(2), 10, 30, 50, 70, 90), *ODD_TEXTS, "One TWO three"]
