@@ -1,4 +1,4 @@
-"""Removing lines that repeat across documents, word for word or nearly so.
+"""Removing lines that repeat, in one document or across several, word for word or nearly so.
 
 A line is compared by its words alone: letters A-Z in either case, any digits and any punctuation
 count as equal.  Lines with equal words are merged first.  Longer lines also get a SimHash of 192
@@ -6,8 +6,8 @@ bits; lines that agree on one of its six 32-bit blocks meet, which by the pigeon
 includes every pair up to five bits apart, and those within ``INDEX.limit`` bits are compared by
 edit distance.  Of each connected group the first line, by doc_id and position, stays.
 
-Lines of fewer than ``MIN_WORDS`` words say little when they repeat and always stay, and so does a
-line repeated within the document that holds the first one.  Null and empty texts have no lines.
+Lines of fewer than ``MIN_WORDS`` words say little when they repeat and always stay.  Null and empty
+texts have no lines.
 Rows that share a doc_id count as one document.
 """
 
@@ -122,7 +122,7 @@ def line_groups(docs: DataFrame) -> DataFrame:
     """Per repeated line: ``doc_id, line, group_doc_id, group_line, kept``.
 
     ``line`` counts from 0 over the text split by line feeds.  ``group_doc_id`` and ``group_line``
-    name the first line of the group.  Lines without a like elsewhere have no row.
+    name the first line of the group, the only one that is ``kept``.  Lines without a like elsewhere have no row.
     """
     lines = kept(docs.select(F.col("doc_id").cast("long"), "text")
                  .mapInArrow(_line_rows, "doc_id long, line int, key long, n_words long, signature binary"), "lines")
@@ -140,11 +140,11 @@ def line_groups(docs: DataFrame) -> DataFrame:
     leaders = repeated.groupBy("group").agg(F.min("first").alias("leader"))
     return (lines.select("key", "doc_id", "line").join(repeated.join(leaders, "group").select("key", "leader"), "key")
             .select("doc_id", "line", F.col("leader.doc_id").alias("group_doc_id"), F.col("leader.line").alias("group_line"),
-                    (F.col("doc_id") == F.col("leader.doc_id")).alias("kept")))
+                    (place == F.col("leader")).alias("kept")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents without lines that an earlier document holds.
+    """The documents without lines that stand earlier in the same document or in another.
 
     A document left without any word held nothing of its own and goes; all others keep their row.
     """

@@ -92,6 +92,12 @@ def test_line_duplicates(spark):
     assert kept == {0: texts[0], 1: prose(2, 20), 2: prose(3, 20), 4: "Yes.", 5: "Yes.", 6: None, 7: ""}
 
 
+def test_lines_repeated_within_their_first_document(spark):
+    line, other = " ".join(words(6, 12)), " ".join(words(7, 12))
+    docs = table(spark, [f"{line}\n{other}\n{line}\n{line}", f"{prose(8, 20)}\n{line}"])
+    assert {r.doc_id: r.text for r in line_duplicates.drop_repeated_lines(docs).collect()} == {0: f"{line}\n{other}", 1: prose(8, 20)}
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (9, 8), (8, 7), (7, 6), (6, 5), (3, 3), (2, 1)] + [(100, k) for k in range(101, 140)]
     found = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
