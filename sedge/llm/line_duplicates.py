@@ -1,10 +1,11 @@
 """Removing lines that repeat, in one document or across several, word for word or nearly so.
 
 A line is compared by its words alone: letters A-Z in either case, any digits and any punctuation
-count as equal.  Lines with equal words are merged first.  Longer lines also get a SimHash of 192
-bits; lines that agree on one of its six 32-bit blocks meet, which by the pigeonhole principle
-includes every pair up to five bits apart, and those within ``INDEX.limit`` bits are compared by
-edit distance.  Of each connected group the first line, by doc_id and position, stays.
+count as equal.  Lines with equal words are merged first.  Longer lines are alike if one word in ten
+at most has to be inserted, deleted or replaced to turn one into the other.  To meet, they must share
+one of the few runs of four words with the lowest hashes in each.  An edit changes four runs at most, so
+lines one edit apart always meet; with the most edits allowed, evenly spread, up to one pair in 200 is
+missed.  Of each connected group the first line, by doc_id and position, stays.
 
 Lines of fewer than ``MIN_WORDS`` words say little when they repeat and always stay.  Null and empty
 texts have no lines.
@@ -14,6 +15,7 @@ Rows that share a doc_id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -21,36 +23,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.llm.graph import components
-from sedge.llm.signatures import Index, near_pairs, shared_keys
+from sedge.llm.signatures import EditIndex, near_members, near_pairs, shared
 from sedge.llm.tables import documents, kept, with_lengths
-from sedge.llm.words import (LOOSE, SPACE_OR_PUNCTUATION, byte_set, mix, sequence_hashes, text_bytes, text_slices,
+from sedge.llm.words import (LOOSE, SPACE_OR_PUNCTUATION, byte_set, sequence_hashes, shingle_hashes, text_bytes, text_slices,
                              word_hashes, word_spans)
 
 MIN_WORDS = 5
-# Changing one word of a shorter line moves its SimHash too far to meet its twin.
-MIN_FUZZY_WORDS = 16
-MIN_EDIT_SIMILARITY = 0.9
-INDEX = Index(slots=12, chunks=6, errors=0, limit=24, bits=True, min_size_ratio=0.9)
+MAX_EDIT_PERCENT = 10
+# One edit makes a line of nine words one of ten; no shorter line may have any.
+MIN_FUZZY_WORDS = 9
+RUN_WORDS = 4
+# Runs that a line is looked up by: enough for any single edit, and more where more edits are allowed.
+RUNS, LONG_RUNS = RUN_WORDS + 1, 8
+LONG_WORDS = 20
+INDEX = EditIndex(slots=8, max_percent=MAX_EDIT_PERCENT)
 
 _NEWLINE = byte_set(b"\n")
-# The bits of each byte value as eight 8-bit counters in one integer.
-_SPREAD = np.array([sum((v >> bit & 1) << 8 * bit for bit in range(8)) for v in range(256)], dtype=np.uint64)
-
-
-def simhash(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """192-bit SimHash of each non-empty row of word hashes, as 12 slots of 16 bits."""
-    counts = np.diff(offsets)
-    # Counters hold up to 255 words, so longer rows are counted in pieces.
-    pieces = -(-counts // 255)
-    of_row = np.cumsum(pieces) - pieces
-    starts = np.repeat(offsets[:-1] - 255 * of_row, pieces) + 255 * np.arange(pieces.sum())
-    bits = []
-    for part in range(3):
-        hashes = mix(words + np.uint64(part)).view(np.uint8).reshape(-1, 8)
-        for byte in range(8):
-            ones = np.add.reduceat(_SPREAD[hashes[:, byte]], starts).view(np.uint8).reshape(-1, 8)
-            bits.append(2 * np.add.reduceat(ones, of_row, dtype=np.int64) > counts[:, None])
-    return np.packbits(np.concatenate(bits, 1), axis=1).view(np.uint16)
+
+
+def lookup_runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest hashes of each line's runs of words, and their n + 1 offsets."""
+    hashes, rows = shingle_hashes(words, offsets, RUN_WORDS)
+    taken = np.minimum(np.diff(rows), np.where(np.diff(offsets) < LONG_WORDS, RUNS, LONG_RUNS))
+    ends = np.append(0, np.cumsum(taken))
+    return hashes[np.repeat(rows[:-1] - ends[:-1], taken) + np.arange(ends[-1])], ends
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,15 +62,17 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.flatnonzero(n_words >= MIN_WORDS)
         keys = sequence_hashes(words, at).view(np.int64)
         fuzzy = np.flatnonzero(n_words >= MIN_FUZZY_WORDS)
-        signatures = np.full(len(n_words), None, dtype=object)
-        if len(fuzzy):
-            inside = np.repeat(np.isin(np.arange(len(n_words)), fuzzy, assume_unique=True), n_words)
-            made = simhash(words[inside], np.append(0, np.cumsum(n_words[fuzzy])))
-            signatures[fuzzy] = [row.tobytes() for row in made]
+        inside = np.repeat(n_words >= MIN_FUZZY_WORDS, n_words)
+        fuzzy_words, fuzzy_at = words[inside], np.append(0, np.cumsum(n_words[fuzzy]))
+        runs, ends = lookup_runs(fuzzy_words, fuzzy_at)
+        runs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs.view(np.int64)))
+        signatures = pa.array([row.tobytes() for row in INDEX.signatures(fuzzy_words, fuzzy_at)], pa.binary())
+        place = np.cumsum(n_words >= MIN_FUZZY_WORDS)[chosen] - 1
+        place = pa.array(place, mask=n_words[chosen] < MIN_FUZZY_WORDS)  # null for lines without runs
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(of[chosen])), pa.array(number[chosen], pa.int32()), pa.array(keys[chosen]),
-             pa.array(n_words[chosen]), pa.array(signatures[chosen], pa.binary())],
-            ["doc_id", "line", "key", "n_words", "signature"])
+             pa.array(n_words[chosen]), signatures.take(place), runs.take(place)],
+            ["doc_id", "line", "key", "n_words", "signature", "runs"])
 
 
 def _plain(text):
@@ -108,7 +106,9 @@ def word_edits(a: list[str], b: list[str]) -> int:
 def few_edits(a: str, b: str) -> bool:
     """Whether two plain lines are within the edit distance."""
     a, b = a.split(" "), b.split(" ")
-    return word_edits(a, b) <= (1 - MIN_EDIT_SIMILARITY) * max(len(a), len(b))
+    most = MAX_EDIT_PERCENT * max(len(a), len(b)) // 100
+    # Replaced words alone are counted faster than edits of all kinds.
+    return len(a) == len(b) and sum(map(ne, a, b)) <= most or word_edits(a, b) <= most
 
 
 def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -125,14 +125,16 @@ def line_groups(docs: DataFrame) -> DataFrame:
     name the first line of the group, the only one that is ``kept``.  Lines without a like elsewhere have no row.
     """
     lines = kept(docs.select(F.col("doc_id").cast("long"), "text")
-                 .mapInArrow(_line_rows, "doc_id long, line int, key long, n_words long, signature binary"), "lines")
+                 .mapInArrow(_line_rows, "doc_id long, line int, key long, n_words long, signature binary, runs array<long>"), "lines")
     place = F.struct("doc_id", "line")
     classes = kept(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies"),
-                                            F.first("n_words").alias("size"), F.first("signature").alias("signature")),
+                                            F.first("n_words").alias("size"), F.first("signature").alias("signature"),
+                                            F.first("runs").alias("runs")),
                    "line_classes")
     fuzzy = classes.where("signature IS NOT NULL").select(F.col("key").alias("id"), "size", "signature")
     places = classes.select(F.col("key").alias("id"), "first.doc_id", "first.line")
-    members = shared_keys(fuzzy, INDEX)
+    met = shared(classes.select(F.explode("runs").alias("key"), F.lit(0).alias("number"), F.col("key").alias("id")))
+    members = near_members(fuzzy, INDEX, met)
     details = line_texts(docs, places.join(members.select("id").distinct(), "id"))
     grouped = components(near_pairs(fuzzy.join(details, "id"), INDEX, members, few_edits))
     repeated = (classes.join(grouped, classes.key == grouped.node, "left").where("copies > 1 OR component IS NOT NULL")

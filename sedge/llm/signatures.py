@@ -26,7 +26,7 @@ PAIRS_AT_ONCE = 200_000
 class Index:
     """How signatures are keyed and compared.
 
-    ``limit`` is the largest distance reported, counted in slots or, with ``bits``, in bits.
+    ``limit`` is the largest distance reported, counted in slots.
     ``min_size_ratio`` skips pairs whose sizes alone rule them out.  Groups sharing a key are
     compared in blocks of about ``block`` rows, so no task holds a whole hot group.
     """
@@ -35,7 +35,6 @@ class Index:
     chunks: int
     errors: int
     limit: int
-    bits: bool = False
     min_size_ratio: float = 0.0
     block: int = 512
 
@@ -69,6 +68,40 @@ class Index:
             number = chunk
         return np.where(near.any(1), number, -1)
 
+    def near(self, xor: np.ndarray, size: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distance of each pair that met under key ``number``, and whether to report it there."""
+        distance = np.count_nonzero(xor, axis=1)
+        # A pair that shares several keys is reported once, under the first of them.
+        return distance, (distance <= self.limit) & (self.first_shared(xor != 0) == number)
+
+
+@dataclass(frozen=True)
+class EditIndex:
+    """Compares word sets by signatures in which every word flips one bit.
+
+    One edit flips two bits at most, so no pair within ``max_percent`` edits per word of the larger
+    text is lost.  Keys come from the caller; a pair is reported under each one it shares.
+    """
+
+    slots: int
+    max_percent: int
+    block: int = 512
+
+    @property
+    def min_size_ratio(self) -> float:
+        return (99.9 - self.max_percent) / 100  # a little less, so that rounding rules out no pair
+
+    def signatures(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        width, rows = 16 * self.slots, len(offsets) - 1
+        bit = (words >> np.uint64(32)).astype(np.int64) % width
+        counts = np.bincount(np.repeat(np.arange(rows) * width, np.diff(offsets)) + bit, minlength=rows * width)
+        return np.packbits((counts & 1).astype(bool).reshape(rows, width), axis=1)
+
+    def near(self, xor: np.ndarray, size: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distance of each pair in bits, and whether so few edits can explain it."""
+        distance = np.bitwise_count(xor).sum(1)
+        return distance, distance <= 2 * (self.max_percent * size // 100)
+
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int32 if pa.types.is_binary(column.type) else np.int64)
@@ -104,41 +137,58 @@ def _spanning(a: np.ndarray, b: np.ndarray, parents: list[int], details: list, c
     return joins
 
 
-def _compared(index: Index, confirm: Callable) -> Callable:
+def _near(index: Index | EditIndex, batch: pa.RecordBatch, groups: np.ndarray, part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Near pairs of rows of one group, in portions, nearest first: each row with the later rows of its group."""
+    n = batch.num_rows
+    later = np.append(groups[1:], n)[np.searchsorted(groups, np.arange(n), "right") - 1] - np.arange(n) - 1
+    signatures = _matrix(batch.column("signature"), index.slots)
+    size, half, number = (batch.column(c).to_numpy() for c in ("size", "half", "number"))
+    split = batch.column("split").to_numpy(zero_copy_only=False)
+    ends = np.cumsum(later)
+    start = 0
+    while start < n:
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS_AT_ONCE, "right")))
+        counts = later[start:stop]
+        a = np.repeat(np.arange(start, stop), counts)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(counts) - counts, counts)
+        start = stop
+        larger = np.maximum(size[a], size[b])
+        fits = np.minimum(size[a], size[b]) >= index.min_size_ratio * larger
+        fits &= (~split[a] | (half[a] != half[b])) & (part[a] != part[b])
+        a, b = a[fits], b[fits]
+        distance, fits = index.near(signatures[a] ^ signatures[b], larger[fits], number[a])
+        a, b = a[fits], b[fits]
+        if len(a):
+            nearest = np.argsort(distance[fits], kind="stable")
+            yield a[nearest], b[nearest]
+
+
+def _compared(index: Index | EditIndex, confirm: Callable) -> Callable:
     def close(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Pairs of rows of one group: each row with the later rows of its group."""
-        n = batch.num_rows
+        """Pairs of rows of one group that connect what is alike."""
         details = batch.column("detail").to_pylist()
-        later = np.append(groups[1:], n)[np.searchsorted(groups, np.arange(n), "right") - 1] - np.arange(n) - 1
-        signatures = _matrix(batch.column("signature"), index.slots)
-        size, half, number = (batch.column(c).to_numpy() for c in ("size", "half", "number"))
-        split = batch.column("split").to_numpy(zero_copy_only=False)
-        part = batch.column("part").to_numpy() if "part" in batch.schema.names else np.arange(n)
+        part = batch.column("part").to_numpy() if "part" in batch.schema.names else np.arange(batch.num_rows)
         _, first, place = np.unique(part, return_index=True, return_inverse=True)
         parents = first[place].tolist()  # rows of one part are linked from the start
-        ends = np.cumsum(later)
-        start = 0
-        while start < n:
-            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS_AT_ONCE, "right")))
-            counts = later[start:stop]
-            a = np.repeat(np.arange(start, stop), counts)
-            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = stop
-            fits = np.minimum(size[a], size[b]) >= index.min_size_ratio * np.maximum(size[a], size[b])
-            fits &= (~split[a] | (half[a] != half[b])) & (part[a] != part[b])
-            a, b = a[fits], b[fits]
-            xor = signatures[a] ^ signatures[b]
-            distance = np.bitwise_count(xor).sum(1) if index.bits else np.count_nonzero(xor, axis=1)
-            # A pair that shares several keys is reported once, under the first of them.
-            fits = (distance <= index.limit) & (index.first_shared(xor != 0) == number[a])
-            a, b = a[fits], b[fits]
-            if len(a):
-                nearest = np.argsort(distance[fits], kind="stable")
-                a, b = a[nearest], b[nearest]
-                joins = np.array(_spanning(a, b, parents, details, confirm))
-                ids = batch.column("id")
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[joins])), ids.take(pa.array(b[joins]))], ["a", "b"])
+        ids = batch.column("id")
+        for a, b in _near(index, batch, groups, part):
+            joins = np.array(_spanning(a, b, parents, details, confirm))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[joins])), ids.take(pa.array(b[joins]))], ["a", "b"])
+    return _by_group(close)
 
+
+def _accompanied(index: Index | EditIndex) -> Callable:
+    def close(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The rows that are near another row of their group."""
+        found = np.zeros(batch.num_rows, dtype=bool)
+        for a, b in _near(index, batch, groups, np.arange(batch.num_rows)):
+            found[a] = found[b] = True
+        yield batch.select(["key", "number", "id"]).filter(pa.array(found))
+    return _by_group(close)
+
+
+def _by_group(close: Callable) -> Callable:
+    """Hands ``close`` batches of whole groups, with the first row of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -158,11 +208,42 @@ def _compared(index: Index, confirm: Callable) -> Callable:
 
 def shared_keys(rows: DataFrame, index: Index) -> DataFrame:
     """``key, number, id, count`` of every key that ``count`` rows share, two at least."""
-    keyed = rows.select("id", "signature").mapInArrow(_keyed(index), "key long, number int, id long")
+    return shared(rows.select("id", "signature").mapInArrow(_keyed(index), "key long, number int, id long"))
+
+
+def shared(keyed: DataFrame) -> DataFrame:
+    """The rows of ``keyed(key, number, id)`` whose key others have too, with the ``count`` of its rows."""
     return kept(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"), "signature_members")
 
 
-def near_pairs(rows: DataFrame, index: Index, members: DataFrame, confirm: Callable) -> DataFrame:
+def _cells(rows: DataFrame, index: Index | EditIndex, members: DataFrame) -> DataFrame:
+    """The rows under each of their keys, sorted by groups to compare.
+
+    A key held by many is split into blocks, and each pair of blocks is a group of its own.
+    """
+    return (members.join(rows, "id")
+            .withColumn("blocks", F.ceil(F.col("count") / index.block).cast("long"))
+            .withColumn("half", F.pmod(F.xxhash64("id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("key", "number", *rows.columns, "half", (F.col("half") != F.col("other")).alias("split"),
+                    (F.least("half", "other") * F.col("blocks") + F.greatest("half", "other")).alias("cell"))
+            .repartition("key", "cell").sortWithinPartitions("key", "cell"))
+
+
+def near_members(rows: DataFrame, index: Index | EditIndex, members: DataFrame) -> DataFrame:
+    """The ``members`` that are near another row under their key, before any details are looked at.
+
+    Of keys that the same rows share, one is left: the others would only repeat its comparisons.
+    """
+    near = kept(_cells(rows.select("id", "size", "signature"), index, members)
+                .mapInArrow(_accompanied(index), "key long, number int, id long").distinct(), "near_members")
+    same = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"ids_{k}") for k in range(2)]
+    sets = near.groupBy("key").agg(F.count("*").alias("count"), *same)
+    return kept(near.join(sets.groupBy("count", "ids_0", "ids_1").agg(F.min("key").alias("key")).select("key", "count"), "key"),
+                "near_members")
+
+
+def near_pairs(rows: DataFrame, index: Index | EditIndex, members: DataFrame, confirm: Callable) -> DataFrame:
     """Pairs ``(a, b)`` of ids that connect all rows that are alike, with fewer pairs than rows in every group.
 
     Alike are rows that share a key, lie within ``index.limit`` and whose details ``confirm`` accepts.
@@ -170,14 +251,6 @@ def near_pairs(rows: DataFrame, index: Index, members: DataFrame, confirm: Calla
 
     ``rows`` has one row per id: ``id`` (long), ``size`` (long), ``signature`` (binary, 2 bytes a slot)
     and ``detail``.  Rows of equal ``part`` (long), if there is such a column, count as connected.
-    ``members`` are the ``shared_keys`` to look at.  A key held by many is split into blocks, and each
-    pair of blocks is compared in a group of its own.
+    ``members`` are the ``shared_keys`` to look at.
     """
-    cells = (members.join(rows, "id")
-             .withColumn("blocks", F.ceil(F.col("count") / index.block).cast("long"))
-             .withColumn("half", F.pmod(F.xxhash64("id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "number", *rows.columns, "half", (F.col("half") != F.col("other")).alias("split"),
-                     (F.least("half", "other") * F.col("blocks") + F.greatest("half", "other")).alias("cell")))
-    return (cells.repartition("key", "cell").sortWithinPartitions("key", "cell")
-            .mapInArrow(_compared(index, confirm), "a long, b long"))
+    return _cells(rows, index, members).mapInArrow(_compared(index, confirm), "a long, b long")

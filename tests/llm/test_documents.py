@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -15,7 +16,6 @@ from tokenizers import Tokenizer
 
 from sedge.llm import (fingerprints, graph, language, line_duplicates, mixing, near_duplicates, packing, quality_rules,
                        token_counts, tokens, toxicity, web_archives)
-from sedge.llm.words import LOOSE, SPACE_OR_PUNCTUATION, text_bytes, word_hashes
 from tests.llm.rows import ODD_TEXTS, prose, table, words
 
 
@@ -81,17 +81,30 @@ def test_near_duplicates_match_brute_force(spark):
 def test_line_duplicates(spark):
     shared = " ".join(words(5, 150))
 
-    def bits(text):
-        hashes, offsets = word_hashes(*text_bytes(pa.array([text])), LOOSE, SPACE_OR_PUNCTUATION)
-        return line_duplicates.simhash(hashes, offsets)
-
-    # Five bits are the distance up to which a pair is sure to meet.
-    near = next(x for x in (edited(shared, k) for k in range(150)) if np.bitwise_count(bits(x) ^ bits(shared)).sum() <= 5)
+    near = edited(shared, 70)
     texts = [f"{prose(1, 20)}\n{shared}", f"{shared.upper()}!\n{prose(2, 20)}", f"{prose(3, 20)}\n{near}", shared, "Yes.", "Yes.", None, ""]
     kept = {r.doc_id: r.text for r in line_duplicates.drop_repeated_lines(table(spark, texts)).collect()}
     assert kept == {0: texts[0], 1: prose(2, 20), 2: prose(3, 20), 4: "Yes.", 5: "Yes.", 6: None, 7: ""}
 
 
+def test_lines_with_edited_words_are_found(spark):
+    """One random edit per line of each length, and the most edits allowed in longer ones."""
+    pick = random.Random(3)
+    pairs, lengths = [], [n for n in (10, 11, 12, 15, 19, 20, 30, 45, 60, 100) for _ in range(20)]
+    for k, n in enumerate(lengths):
+        line, edits = words(1000 + k, n), 1 if k % 2 else n // 10
+        other = list(line)
+        for place in pick.sample(range(n), edits):
+            other[place] = "changed"
+        if edits == 1 and k % 4 == 1:
+            other.remove("changed")
+        pairs.append((" ".join(line), " ".join(other)))
+    far = [edited(" ".join(words(2000 + n, n)), *range(0, n, 8)) for n in (20, 60)]
+    texts = [a for a, _ in pairs] + [" ".join(words(2000 + n, n)) for n in (20, 60)] + [b for _, b in pairs] + far
+    rows = {r.doc_id: r.group_doc_id for r in line_duplicates.line_groups(table(spark, texts)).collect()}
+    assert rows == {i + side: i for i in range(len(pairs)) for side in (0, len(pairs) + 2)}
+
+
 def test_lines_repeated_within_their_first_document(spark):
     line, other = " ".join(words(6, 12)), " ".join(words(7, 12))
     docs = table(spark, [f"{line}\n{other}\n{line}\n{line}", f"{prose(8, 20)}\n{line}"])
