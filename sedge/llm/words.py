@@ -125,6 +125,15 @@ def sequence_hashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` neighbouring words, wherever it stands and whatever rows it crosses."""
+    if len(words) < width:
+        return np.zeros(0, dtype=np.uint64)
+    up, down = powers(len(words))
+    sums = np.append(_U64(0), np.cumsum(words * up))
+    return mix((sums[width:] - sums[:-width]) * down[:len(words) - width + 1])
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted hashes of each row's runs of ``width`` words, and their n + 1 offsets.
 
