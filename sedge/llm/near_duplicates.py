@@ -7,7 +7,8 @@ that differs in more still meets with probability 0.9997.  Pairs that meet and d
 slots are compared on their full shingle sets.  Equal sets are merged beforehand, so a text copied a
 million times is compared once.  Texts are first compared with the most central text they share a key with,
 which connects most groups.  Where a key's texts are still apart, their shingle sets are brought together in
-blocks, and every pair that isn't connected yet is compared there; only links leave the block.
+blocks, and every pair that isn't connected yet is compared there; only links leave the block.  Neither texts
+nor shingle sets travel before the signatures have been compared.
 
 Nulls and texts without words have an empty set and are linked with nothing.  Rows that repeat a
 doc_id and text are copies of one another.  Other columns are ignored.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.llm.graph import components
-from sedge.llm.signatures import Index, near_pairs, shared_keys
+from sedge.llm.signatures import Index, near_members, near_only, near_pairs, shared_keys
 from sedge.llm.tables import documents, kept
 from sedge.llm.words import mix, sequence_hashes, shingle_hashes, text_bytes, text_slices, word_hashes
 
@@ -109,15 +110,18 @@ def central_pairs(classes: DataFrame, members: DataFrame) -> DataFrame:
 def linked_groups(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``(node, component)`` of the ids in ``classes(id, size, signature)`` that are linked with others."""
     members = shared_keys(classes, INDEX)
-    groups = components(links(docs, kept(central_pairs(classes, members), "near_duplicate_centres")))
+    centres = near_only(central_pairs(classes, members), classes, INDEX)
+    groups = components(links(docs, kept(centres, "near_duplicate_centres")))
     parted = kept(classes.join(groups, classes.id == groups.node, "left")
                   .select("id", "size", "signature", F.coalesce("component", "id").alias("part")), "near_duplicate_parts")
     # Under a key whose texts are all linked by now there is nothing left to find.
-    counts = (members.join(parted.select("id", "size", "part"), "id").groupBy("key")
-              .agg(F.greatest(F.count("*"), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("count"),
-                   F.min("part").alias("low"), F.max("part").alias("high"))
-              .where("low < high").select("key", "count"))
-    apart = kept(members.drop("count").join(counts, "key"), "near_duplicate_apart")
+    open_keys = (members.join(parted.select("id", "part"), "id").groupBy("key")
+                 .agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key"))
+    # Most texts that share a key by chance differ in their signatures; only the others' shingle sets are needed.
+    near = near_members(parted, INDEX, members.join(open_keys, "key", "left_semi"))
+    counts = (near.join(parted.select("id", "size"), "id").groupBy("key")
+              .agg(F.greatest(F.count("*"), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("count")))
+    apart = kept(near.drop("count").join(counts, "key"), "near_duplicate_apart")
     texts = (docs.select(F.col("doc_id").cast("long"), "text")
              .join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     sets = kept(texts.mapInArrow(_sets, "id long, detail binary"), "near_duplicate_sets")

@@ -163,11 +163,16 @@ def _near(index: Index | EditIndex, batch: pa.RecordBatch, groups: np.ndarray, p
             yield a[nearest], b[nearest]
 
 
+def _parts(batch: pa.RecordBatch) -> np.ndarray:
+    """The part of each row; without such a column every row is one of its own."""
+    return batch.column("part").to_numpy() if "part" in batch.schema.names else np.arange(batch.num_rows)
+
+
 def _compared(index: Index | EditIndex, confirm: Callable) -> Callable:
     def close(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Pairs of rows of one group that connect what is alike."""
         details = batch.column("detail").to_pylist()
-        part = batch.column("part").to_numpy() if "part" in batch.schema.names else np.arange(batch.num_rows)
+        part = _parts(batch)
         _, first, place = np.unique(part, return_index=True, return_inverse=True)
         parents = first[place].tolist()  # rows of one part are linked from the start
         ids = batch.column("id")
@@ -181,7 +186,7 @@ def _accompanied(index: Index | EditIndex) -> Callable:
     def close(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The rows that are near another row of their group."""
         found = np.zeros(batch.num_rows, dtype=bool)
-        for a, b in _near(index, batch, groups, np.arange(batch.num_rows)):
+        for a, b in _near(index, batch, groups, _parts(batch)):
             found[a] = found[b] = True
         yield batch.select(["key", "number", "id"]).filter(pa.array(found))
     return _by_group(close)
@@ -231,11 +236,11 @@ def _cells(rows: DataFrame, index: Index | EditIndex, members: DataFrame) -> Dat
 
 
 def near_members(rows: DataFrame, index: Index | EditIndex, members: DataFrame) -> DataFrame:
-    """The ``members`` that are near another row under their key, before any details are looked at.
+    """The ``members`` that are near a row of another part under their key, before any details are looked at.
 
     Of keys that the same rows share, one is left: the others would only repeat its comparisons.
     """
-    near = kept(_cells(rows.select("id", "size", "signature"), index, members)
+    near = kept(_cells(rows.drop("detail"), index, members)
                 .mapInArrow(_accompanied(index), "key long, number int, id long").distinct(), "near_members")
     same = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"ids_{k}") for k in range(2)]
     sets = near.groupBy("key").agg(F.count("*").alias("count"), *same)
@@ -243,6 +248,22 @@ def near_members(rows: DataFrame, index: Index | EditIndex, members: DataFrame)
                 "near_members")
 
 
+def _within(index: Index) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (_matrix(batch.column(c), index.slots) for c in ("signature_a", "signature_b"))
+                yield batch.select(["a", "b"]).filter(pa.array(np.count_nonzero(a != b, axis=1) <= index.limit))
+    return run
+
+
+def near_only(pairs: DataFrame, rows: DataFrame, index: Index) -> DataFrame:
+    """The ``pairs(a, b)`` of ids whose signatures lie within ``index.limit``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
+    return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(_within(index), "a long, b long")
+
+
 def near_pairs(rows: DataFrame, index: Index | EditIndex, members: DataFrame, confirm: Callable) -> DataFrame:
     """Pairs ``(a, b)`` of ids that connect all rows that are alike, with fewer pairs than rows in every group.
 
