@@ -19,7 +19,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterable, Iterator
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from itertools import chain, groupby, islice
 from urllib.parse import urlsplit
 
@@ -37,7 +37,8 @@ from sedge.sources.tables import read_table
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_PAGES = 2000
 ARCHIVES_PER_TASK = 4
-_START = datetime(2025, 1, 1, tzinfo=UTC)
+_START = int(datetime(2025, 1, 1, tzinfo=UTC).timestamp())
+_SPAN = 1 << 28  # made-up times cover some eight years, whatever the ids
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELDS = pa.schema([("url_key", pa.string()), ("captured_at", pa.timestamp("us", "UTC")), ("page_id", pa.int64()),
                      ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -56,9 +57,9 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
 
 
-def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int, url: str, captured_at: datetime, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record.  A revisit carries no payload but names the record that does."""
-    taken = (_START + timedelta(seconds=page_id)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    taken = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
     headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
                ("WARC-Target-URI", " ".join(url.split())), ("WARC-Date", taken), ("WARC-Payload-Digest", f"sha1:{digest}"),
                ("X-Payload-Length", str(len(payload)))]
@@ -132,8 +133,14 @@ def merge_runs(runs: Iterable[Iterator[dict]]) -> Iterator[dict]:
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Writes ``pages(page_id, url, html)`` as archives under ``folder``; returns one row ``archive, records`` each."""
+    """Writes ``pages(page_id, url, html)`` as archives under ``folder``; returns one row ``archive, records`` each.
+
+    ``captured_at`` dates the records if ``pages`` has it.  Without one, times are made up from the page ids.
+    """
     folder = absolute_uri(folder)
+    taken = F.timestamp_seconds(F.lit(_START) + F.pmod(F.col("page_id"), F.lit(_SPAN)))
+    if "captured_at" in pages.columns:
+        taken = F.coalesce(F.col("captured_at").cast("timestamp"), taken)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     facts = kept(pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")), "payloads")
     holders = (facts.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
@@ -148,11 +155,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             archive, records = f"{folder}/{part[0]['page_id']:020d}.warc.gz", 0
             with open_output(archive) as stream:
                 for row in chain(part, islice(rows, ARCHIVE_PAGES - 1)):
-                    stream.write(gzip.compress(record(row["page_id"], row["url"] or "", row["payload"], row["digest"], row["refers_to"]), 3, mtime=0))
+                    stream.write(gzip.compress(record(row["page_id"], row["url"] or "", row["taken"], row["payload"], row["digest"], row["refers_to"]), 3, mtime=0))
                     records += 1
             yield pa.RecordBatch.from_arrays([pa.array([archive]), pa.array([records])], ["archive", "records"])
 
-    return kept(pages.select("page_id", "url", payload.alias("payload")).join(verdicts, "page_id")
+    return kept(pages.select("page_id", "url", taken.alias("taken"), payload.alias("payload")).join(verdicts, "page_id")
                 .sortWithinPartitions("page_id").mapInArrow(write, "archive string, records long"), "archives")
 
 
