@@ -150,11 +150,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document left without any word held nothing of its own and goes; all others keep their row.
     """
-    gone = line_groups(docs).where("NOT kept").groupBy("doc_id").agg(F.collect_set("line").alias("gone_lines"))
-    pieces = F.filter(F.split("text", "\n"), lambda _, i: F.coalesce(~F.array_contains("gone_lines", i), F.lit(True)))
-    shorter = (docs.join(gone.withColumnRenamed("doc_id", "gone_doc_id"), F.col("doc_id") == F.col("gone_doc_id"), "left")
-               .withColumn("text", F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(pieces, "\n"))))
-    return with_lengths(shorter.where(F.col("gone_lines").isNull() | F.col("text").rlike(r"[^\x09-\x0D\x20]")).select(*docs.columns))
+    gone = line_groups(docs).where("NOT kept").groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    # The caller's columns travel in a struct, where no name of theirs can clash.
+    joined = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(gone, "doc_id", "left")
+    pieces = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(pieces, "\n"))
+    shorter = joined.select("gone", F.col("row").withField("text", text).alias("row"))
+    return with_lengths(shorter.where(F.col("gone").isNull() | F.col("row.text").rlike(r"[^\x09-\x0D\x20]")).select("row.*"))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
