@@ -84,12 +84,16 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents whose doc_id is among ``ids(doc_id)``, one row each."""
+    # Written first, so that Spark knows their size: while the ids are few, the texts of others don't travel.
+    ids = kept(ids.distinct(), "near_duplicate_ids")
+    return docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The candidate pairs ``(a, b)`` of doc_ids that the full texts confirm."""
-    # Written first, so that Spark knows their size: while the ids are few, the texts of others don't travel.
-    involved = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_duplicate_ids")
-    texts = kept(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-                 "near_duplicate_texts")
+    texts = kept(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "near_duplicate_texts")
     return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long"))
@@ -122,9 +126,7 @@ def linked_groups(docs: DataFrame, classes: DataFrame) -> DataFrame:
     counts = (near.join(parted.select("id", "size"), "id").groupBy("key")
               .agg(F.greatest(F.count("*"), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("count")))
     apart = kept(near.drop("count").join(counts, "key"), "near_duplicate_apart")
-    texts = (docs.select(F.col("doc_id").cast("long"), "text")
-             .join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    sets = kept(texts.mapInArrow(_sets, "id long, detail binary"), "near_duplicate_sets")
+    sets = kept(texts_of(docs, apart.select(F.col("id").alias("doc_id"))).mapInArrow(_sets, "id long, detail binary"), "near_duplicate_sets")
     others = near_pairs(parted.join(sets, "id"), INDEX, apart, _similar_sets)
     return components(groups.toDF("a", "b").union(others))
 
