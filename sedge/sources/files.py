@@ -90,7 +90,7 @@ def raster_cells(spark: SparkSession, folder: str) -> DataFrame:
                     continue
                 iy, ix = np.indices(values.shape)
                 yield pd.DataFrame({"path": path, "iy": iy.ravel().astype("int32"), "ix": ix.ravel().astype("int32"),
-                                    "value": values.ravel()})
+                                    "value": values.ravel().astype("float64")})
 
     return files.select("path", "content").mapInPandas(read, CELL_SCHEMA)
 
