@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from sedge import specs as S
 from sedge.operators import telemetry as tm
 from sedge.operators import timeseries as ts
+from sedge.plans import telemetry as tp
 from sedge.session import output_dir, prepare, shared_dir
+from sedge.sinks.tables import write_and_read
 from sedge.sources.tables import table_path
 
 MESSAGE_SCHEMA = "message_id bigint, topic string, payload binary, received_at timestamp"
@@ -181,22 +183,23 @@ def hourly_means_stream(messages: DataFrame, retention: str = "2 hours",
             .select("sensor_id", "parameter", F.col("w.start").alias("window_start"), "mean", "n"))
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+def open_windows(spark: SparkSession, checkpoint: str, buffers: str = "sum:double,n_values:bigint,n:bigint") -> DataFrame:
     """Windows still held in the aggregation state of a stopped hourly-means stream, as result rows.
 
-    Reads the query's checkpoint with Spark's state data source; the state
-    keeps, per window, the running sum and count behind the mean and the row
-    count.
+    Reads the query's checkpoint with Spark's state data source; ``buffers``
+    names what the state keeps per window: the running sum, the count behind
+    the mean and, where they differ, the row count.
     """
     meta = spark.read.format("state-metadata").load(checkpoint)
     ops = [r["operatorId"] for r in meta.filter(F.col("operatorName") == "stateStoreSave").collect()]
     if not ops:
         return spark.createDataFrame([], RESAMPLE_SCHEMA)
     state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
-    value = F.col("value").cast("struct<sum:double,n_values:bigint,n:bigint>")
+    value = F.col("value").cast(f"struct<{buffers}>")
+    values = value["n_values"] if "n_values" in buffers else value["n"]
     return state.select(F.col("key.sensor_id").alias("sensor_id"), F.col("key.parameter").alias("parameter"),
                         F.col("key.window.start").alias("window_start"),
-                        (value["sum"] / value["n_values"]).alias("mean"), value["n"].alias("n"))
+                        (value["sum"] / values).alias("mean"), value["n"].alias("n"))
 
 
 def stream_resample(spark: SparkSession, data_dir: str, retention: str = "2 hours",
@@ -224,3 +227,49 @@ def stream_resample(spark: SparkSession, data_dir: str, retention: str = "2 hour
         return emitted
     open_windows(spark, checkpoint).write.mode("overwrite").parquet(f"{out}/flushed")
     return emitted.unionByName(spark.read.schema(RESAMPLE_SCHEMA).parquet(f"{out}/flushed"))
+
+
+def land_by_day(values: DataFrame, out: str) -> str:
+    """Measurements as one file per UTC day of arrival, in order, in a new landing folder under ``out``.
+
+    A day's rows are first summed up per sensor, parameter and hour.  A stream treats all rows of a window in one batch
+    alike, so the sums with the latest ``ts`` behind them stand for the rows, and a day's file stays small.
+    """
+    spark = values.sparkSession
+    hourly = (values.groupBy(F.to_date("received_at").alias("day"), "sensor_id", "parameter", F.date_trunc("hour", "ts").alias("hour"))
+              .agg(F.max("ts").alias("ts"), F.sum("value").alias("total"), F.count("*").alias("n")).drop("hour"))
+    sums = write_and_read(hourly.hint("rebalance", "day"), f"{out}/sums", ["day"])
+    for (day,) in sums.select("day").distinct().orderBy("day").collect():
+        # The file source takes files in the order in which they were written.
+        sums.filter(F.col("day") == F.lit(day)).drop("day").coalesce(1).write.mode("append").parquet(f"{out}/landing")
+    return f"{out}/landing"
+
+
+def replayed_means(values: DataFrame, retention: str, out: str) -> DataFrame:
+    """Hourly means of ``values`` replayed as a stream of daily batches, in order of arrival; late rows are dropped.
+
+    A batch's watermark lies ``retention`` behind the greatest ``ts`` of all earlier batches.  A window closes at the end of
+    the first batch whose watermark has reached the window's end.  What is open at the end of the replay counts too.
+    """
+    spark = values.sparkSession
+    schema = "sensor_id string, parameter string, ts timestamp, total double, n bigint"
+    if values.isEmpty():
+        return spark.createDataFrame([], RESAMPLE_SCHEMA)
+    days = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land_by_day(values, out))
+    means = (days.withWatermark("ts", retention)
+             .groupBy("sensor_id", "parameter", F.window("ts", "1 hour").alias("w"))
+             .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+             .select("sensor_id", "parameter", F.col("w.start").alias("window_start"), (F.col("total") / F.col("n")).alias("mean"), "n"))
+    query = (means.writeStream.format("parquet").outputMode("append").option("path", f"{out}/windows")
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    still_open = write_and_read(open_windows(spark, f"{out}/_checkpoint", "sum:double,n:bigint"), f"{out}/open")
+    return spark.read.schema(RESAMPLE_SCHEMA).parquet(f"{out}/windows").unionByName(still_open)
+
+
+def stream_resample_replay(spark: SparkSession, data_dir: str, retention: str = "2 hours", out: str | None = None) -> DataFrame:
+    """Hourly means per sensor and parameter as a live stream would have given them, day by day, without the late rows."""
+    values = ts.usable_values(tp.telemetry_measurements(spark, data_dir))
+    return replayed_means(values, retention, out or output_dir(spark, "stream_replay"))
