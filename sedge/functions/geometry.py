@@ -67,6 +67,11 @@ def point_in_ring(x: Column, y: Column, edges: Column) -> Column:
     return (crossings % 2) == 1
 
 
+def point_on_ring(x: Column, y: Column, edges: Column) -> Column:
+    """True when the point lies exactly on an edge."""
+    return F.exists(edges, lambda e: (_orient(e["ax"], e["ay"], x, y, e["bx"], e["by"]) == 0) & _on_segment(e["ax"], e["ay"], x, y, e["bx"], e["by"]))
+
+
 def rings_intersect(a: Column, b: Column) -> Column:
     """True when two rings share a point: edges cross or touch, or one lies inside the other."""
     ea, eb = ring_edges(a), ring_edges(b)

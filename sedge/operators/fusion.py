@@ -11,7 +11,7 @@ from sedge.functions.times import plus_micros, step_micros
 
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
-                right_values: Sequence[str], tie: str, tolerance: str = "10 days") -> DataFrame:
+                right_values: Sequence[str], tie: str, tolerance: str | int = "10 days") -> DataFrame:
     """For each left row, the right row of the same key with the latest time at or before the left time.
 
     Ties in right time go to the greatest ``tie`` value; a match older than

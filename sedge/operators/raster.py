@@ -10,6 +10,7 @@ optimizer plans as ordinary shuffles, with no Python on the per-cell path.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -215,40 +216,56 @@ def reflectance(located: DataFrame, offset: float = 0.0, scale: float = 10000.0)
     return located.withColumn("reflectance", F.when(ok, (F.col("value") + F.lit(offset)) / F.lit(scale)))
 
 
-def clip_to_polygons(cells: DataFrame, files: DataFrame, areas: DataFrame, area_key: str = "site_id",
-                     polygon: str = "boundary", crs: str = "raster_crs") -> DataFrame:
-    """Cells whose centre lies inside an area's first ring (even-odd), per area.
+AREA_TILE = 10_240.0  # side of the square tiles that pair files with areas, in units of the CRS
+
+
+def files_over_areas(files: DataFrame, areas: DataFrame, area_key: str = "site_id", polygon: str = "boundary",
+                     crs: str = "raster_crs") -> DataFrame:
+    """Files paired with the areas they may cover, with the range of rows and columns that can hold inside cells.
 
-    Files are first paired with the areas in their CRS whose bounding box
-    overlaps the file extent, giving each pair the range of rows and columns
-    that can hold inside cells.  Cells then join their file's pairs on path,
-    the row and column range is checked on flat columns, and the ring test
-    runs only on those candidates.
+    Both sides are laid out in tiles of their CRS and meet by an equi-join on the tile, so neither a whole zone nor a
+    whole table is one key.  A pair that shares several tiles is kept in the first of them only.
     """
     ring = G.first_ring(F.col(polygon))
+    tile = lambda box: F.explode(G.bbox_tiles(box, AREA_TILE)).alias("_tile")
+    corner = lambda box: F.struct(F.floor(F.get(box, 0) / AREA_TILE).alias("tx"), F.floor(F.get(box, 1) / AREA_TILE).alias("ty"))
     a = (areas.select(area_key, F.col(crs).alias("crs"), ring.alias("_ring"))
          .filter(F.col("_ring").isNotNull() & (F.size("_ring") > 0))
-         .withColumn("_box", G.ring_bbox(F.col("_ring"))))
-    f = files.select("path", "scene_id", "band", "crs", "x0", "y0", "dx", "dy", "width", "height")
+         .withColumn("_box", G.ring_bbox(F.col("_ring"))).withColumn("_from", corner(F.col("_box"))).select("*", tile(F.col("_box"))))
+    x1, y1 = F.col("x0") + F.col("width") * F.col("dx"), F.col("y0") + F.col("height") * F.col("dy")
+    extent = F.array(F.least("x0", x1), F.least("y0", y1), F.greatest("x0", x1), F.greatest("y0", y1))
+    f = (files.select("path", "scene_id", "band", "crs", "x0", "y0", "dx", "dy", "width", "height", "nodata", extent.alias("_extent"))
+         .withColumn("_file_from", corner(F.col("_extent"))).select("*", tile(F.col("_extent"))))
     # column range: x0 + (ix + 0.5) dx within [west, east]; rows likewise with dy (usually negative)
     ix_a = (F.get("_box", 0) - F.col("x0")) / F.col("dx") - 0.5
     ix_b = (F.get("_box", 2) - F.col("x0")) / F.col("dx") - 0.5
     iy_a = (F.get("_box", 1) - F.col("y0")) / F.col("dy") - 0.5
     iy_b = (F.get("_box", 3) - F.col("y0")) / F.col("dy") - 0.5
-    pairs = (f.join(a, "crs")
-             .select("path", "scene_id", "band", area_key, "_ring", "x0", "y0", "dx", "dy",
-                     F.greatest(F.floor(F.least(ix_a, ix_b)), F.lit(0)).alias("_ix0"),
-                     F.least(F.ceil(F.greatest(ix_a, ix_b)), F.col("width") - 1).alias("_ix1"),
-                     F.greatest(F.floor(F.least(iy_a, iy_b)), F.lit(0)).alias("_iy0"),
-                     F.least(F.ceil(F.greatest(iy_a, iy_b)), F.col("height") - 1).alias("_iy1"))
-             .filter((F.col("_ix0") <= F.col("_ix1")) & (F.col("_iy0") <= F.col("_iy1"))))
-    cand = (cells.join(pairs, "path")
+    first = (F.col("_tile.tx") == F.greatest("_from.tx", "_file_from.tx")) & (F.col("_tile.ty") == F.greatest("_from.ty", "_file_from.ty"))
+    return (f.join(a, ["crs", "_tile"]).filter(first)
+            .select("path", "scene_id", "band", area_key, "_ring", "x0", "y0", "dx", "dy", "nodata",
+                    F.greatest(F.floor(F.least(ix_a, ix_b)), F.lit(0)).alias("_ix0"),
+                    F.least(F.ceil(F.greatest(ix_a, ix_b)), F.col("width") - 1).alias("_ix1"),
+                    F.greatest(F.floor(F.least(iy_a, iy_b)), F.lit(0)).alias("_iy0"),
+                    F.least(F.ceil(F.greatest(iy_a, iy_b)), F.col("height") - 1).alias("_iy1"))
+            .filter((F.col("_ix0") <= F.col("_ix1")) & (F.col("_iy0") <= F.col("_iy1"))))
+
+
+def clip_to_polygons(cells: DataFrame, files: DataFrame, areas: DataFrame, area_key: str = "site_id",
+                     polygon: str = "boundary", crs: str = "raster_crs") -> DataFrame:
+    """Cells whose centre lies inside an area's first ring (even-odd) or exactly on it, per area.
+
+    Cells join the pairs of :func:`files_over_areas` on their path, the row and column range is checked on flat
+    columns, and the ring test runs only on those candidates.
+    """
+    cand = (cells.join(files_over_areas(files, areas, area_key, polygon, crs), "path")
             .filter(F.col("ix").between(F.col("_ix0"), F.col("_ix1"))
                     & F.col("iy").between(F.col("_iy0"), F.col("_iy1")))
             .withColumns({"x": cell_centre(F.col("x0"), F.col("dx"), F.col("ix")),
                           "y": cell_centre(F.col("y0"), F.col("dy"), F.col("iy"))}))
-    inside = G.point_in_ring(F.col("x"), F.col("y"), G.ring_edges(F.col("_ring")))
-    return cand.filter(inside).select(area_key, "scene_id", "band", "iy", "ix", "x", "y", "value")
+    edges = G.ring_edges(F.col("_ring"))
+    inside = G.point_in_ring(F.col("x"), F.col("y"), edges) | G.point_on_ring(F.col("x"), F.col("y"), edges)
+    return cand.filter(inside).select(area_key, "scene_id", "band", "iy", "ix", "x", "y", "value", "nodata")
 
 
 def resample_coarse(located: DataFrame, factor: int = 2, class_bands: Sequence[str] = (S.SCENE_CLASS_BAND,)) -> DataFrame:
@@ -285,61 +302,48 @@ def _grid_points(files: DataFrame) -> Column:
     return F.array(*[F.struct(x.alias("x"), y.alias("y")) for x in xs for y in ys])
 
 
+# Every target grid is anchored at the same corner, whatever the files: (left, top, default cell size).
+_METRE_GRID, _DEGREE_GRID = (0.0, 10_000_000.0, 10.0), (-180.0, 90.0, 0.0001)
+WARPED_COLUMNS = ["scene_id", "band", "crs", "iy", "ix", "x", "y", "value"]
+
+
+def _target_cells(files: DataFrame, source_crs: str, target_crs: str, left: float, top: float, res: float) -> DataFrame:
+    """The cells of the target grid around each file's extent, with the file's cell that holds their centre."""
+    grid = ["path", "scene_id", "band", "x0", "y0", "dx", "dy"]
+    corners = files.select(*grid, F.explode(_grid_points(files)).alias("_p")).select(*grid, "_p.x", "_p.y")
+    corners = PJ.with_transformed(corners, source_crs, target_crs, "x", "y", "_tx", "_ty")
+    # One more cell on each side, as straight edges turn into curves.
+    spans = corners.groupBy(*grid).agg(
+        (F.floor((F.min("_tx") - left) / res) - 1).cast("int").alias("_left"), (F.floor((F.max("_tx") - left) / res) + 1).cast("int").alias("_right"),
+        (F.floor((top - F.max("_ty")) / res) - 1).cast("int").alias("_top"), (F.floor((top - F.min("_ty")) / res) + 1).cast("int").alias("_bottom"))
+    # Rows are spread over tasks before each becomes its cells, so a large raster never expands in one task.
+    rows = spans.withColumn("iy", F.explode(F.sequence("_top", "_bottom"))).repartition("path", "iy")
+    target = (rows.withColumn("ix", F.explode(F.sequence("_left", "_right")))
+              .withColumns({"x": F.lit(left) + (F.col("ix") + 0.5) * res, "y": F.lit(top) - (F.col("iy") + 0.5) * res}))
+    target = PJ.with_transformed(target, target_crs, source_crs, "x", "y", "_sx", "_sy")
+    return target.select("path", "scene_id", "band", "iy", "ix", "x", "y", F.floor((F.col("_sx") - F.col("x0")) / F.col("dx")).cast("int").alias("_six"),
+                         F.floor((F.col("_sy") - F.col("y0")) / F.col("dy")).cast("int").alias("_siy"))
+
+
 def reproject(cells: DataFrame, files: DataFrame, target_crs: str = S.DEFAULT_TARGET_CRS,
               resolution: float | None = None) -> DataFrame:
-    """Warps band files to ``target_crs`` by nearest neighbour; one row per target cell with a source value.
-
-    Each file gets its own north-up target grid: cell size ``resolution`` (by
-    default the file's own), origin snapped to multiples of the cell size,
-    covering the projected extent.  Target cell centres are mapped back into
-    the source CRS with column maths and matched to the source cell holding
-    them, an equi-join on ``(path, iy, ix)``, so no cell is written twice and
-    no holes appear.  Target rows are generated first and spread over tasks
-    before each row is expanded into its cells, so a large raster never
-    expands in one task.  Files in unsupported CRSs are skipped (see
+    """Warps band files to one grid in ``target_crs`` by nearest neighbour; one row per target cell with a source value.
+
+    All files share the grid: cells of ``resolution`` (by default 10 m, or 0.0001 degrees), columns counted from easting 0
+    and rows downwards from northing 10,000 km (from 180 W and 90 N in degrees).  So bands of any cell size, and scenes
+    of any source CRS, join on ``(iy, ix)``, and new files never move the cells of earlier ones.
+
+    Target cell centres are mapped back into each file's CRS with column maths; one equi-join then finds the source
+    cells, so no cell is written twice and no holes appear.  Files in unsupported CRSs are skipped (see
     :func:`sedge.functions.projections.supported`).
     """
+    left, top, default = _DEGREE_GRID if target_crs == "EPSG:4326" else _METRE_GRID
     header = files.filter(F.col("crs").isNotNull() & F.col("width").isNotNull())
-    crss = [r["crs"] for r in header.select("crs").distinct().collect() if PJ.supported(r["crs"])]
-    parts = []
-    for crs in crss:
-        f = header.filter(F.col("crs") == crs)
-        res = F.lit(float(resolution)) if resolution else F.abs(F.col("dx"))
-        file_cols = ["path", "scene_id", "band", "x0", "y0", "dx", "dy", "width", "height"]
-        corners = (f.select(*file_cols, F.explode(_grid_points(f)).alias("_p"))
-                   .select(*file_cols, F.col("_p.x").alias("_cx"), F.col("_p.y").alias("_cy")))
-        corners = PJ.with_transformed(corners, crs, target_crs, "_cx", "_cy", "_tx", "_ty")
-        grid = (corners.groupBy(*file_cols)
-                .agg(F.min("_tx").alias("_xmin"), F.max("_tx").alias("_xmax"),
-                     F.min("_ty").alias("_ymin"), F.max("_ty").alias("_ymax"))
-                .withColumn("res", res))
-        grid = grid.withColumns({
-            "tx0": F.floor(F.col("_xmin") / F.col("res")) * F.col("res"),
-            "ty0": F.ceil(F.col("_ymax") / F.col("res")) * F.col("res"),
-        }).withColumns({
-            "tw": F.ceil((F.col("_xmax") - F.col("tx0")) / F.col("res")).cast("int"),
-            "th": F.ceil((F.col("ty0") - F.col("_ymin")) / F.col("res")).cast("int"),
-        }).drop("_xmin", "_xmax", "_ymin", "_ymax")
-        rows = (grid.withColumn("tiy", F.explode(F.sequence(F.lit(0), F.col("th") - 1)))
-                .repartition("path", "tiy"))
-        target = rows.withColumn("tix", F.explode(F.sequence(F.lit(0), F.col("tw") - 1))).withColumns({
-            "x": F.col("tx0") + (F.col("tix") + F.lit(0.5)) * F.col("res"),
-            "y": F.col("ty0") - (F.col("tiy") + F.lit(0.5)) * F.col("res"),
-        })
-        target = PJ.with_transformed(target, target_crs, crs, "x", "y", "_sx", "_sy")
-        # No range filter here: the equi-join below only matches cells that exist, and a filter would
-        # be pushed down through the staged projections with every intermediate expanded in place.
-        target = target.withColumns({"_six": F.floor((F.col("_sx") - F.col("x0")) / F.col("dx")).cast("int"),
-                                     "_siy": F.floor((F.col("_sy") - F.col("y0")) / F.col("dy")).cast("int")})
-        source = cells.select("path", F.col("iy").alias("_siy"), F.col("ix").alias("_six"), "value")
-        parts.append(target.join(source, ["path", "_siy", "_six"]).select(
-            "scene_id", "band", F.lit(target_crs).alias("crs"), F.col("tiy").alias("iy"), F.col("tix").alias("ix"),
-            "x", "y", "value", "tx0", "ty0", "res"))
-    if not parts:
-        schema = ("scene_id string, band string, crs string, iy int, ix int, x double, y double, value double, "
-                  "tx0 double, ty0 double, res double")
-        return cells.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # The formulas depend on the CRS; there is a handful of them at most, and the cells are read once for all.
+    codes = sorted(r["crs"] for r in header.select("crs").distinct().collect() if PJ.supported(r["crs"]))
+    if not codes:
+        return cells.sparkSession.createDataFrame([], "scene_id string, band string, crs string, iy int, ix int, x double, y double, value double")
+    target = reduce(DataFrame.unionByName, [_target_cells(header.filter(F.col("crs") == c), c, target_crs, left, top, float(resolution or default))
+                                            for c in codes])
+    source = cells.select("path", F.col("iy").alias("_siy"), F.col("ix").alias("_six"), "value")
+    return target.join(source, ["path", "_siy", "_six"]).withColumn("crs", F.lit(target_crs)).select(*WARPED_COLUMNS)

@@ -121,7 +121,7 @@ def raster_clip(spark: SparkSession, data_dir: str, site_ids: Sequence[str] | No
     sites = read_table(spark, data_dir, "sites")
     if site_ids is not None:
         sites = sites.filter(F.col("site_id").isin(list(site_ids)))
-    return R.clip_to_polygons(_cells(spark, data_dir), readable_files(spark, data_dir), sites)
+    return R.clip_to_polygons(_cells(spark, data_dir), readable_files(spark, data_dir), sites).drop("nodata")
 
 
 def raster_resample(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFrame:
@@ -267,9 +267,11 @@ FROM scl_cells s LEFT JOIN modes m USING (scene_id, band, ciy, cix)
 """
 
 
-def raster_reproject(spark: SparkSession, data_dir: str, target_crs: str = S.DEFAULT_TARGET_CRS) -> DataFrame:
-    """Every readable band file warped to ``target_crs`` (default EPSG:3035) by nearest neighbour."""
-    return R.reproject(_cells(spark, data_dir), readable_files(spark, data_dir), target_crs)
+def raster_reproject(spark: SparkSession, data_dir: str, target_crs: str = S.DEFAULT_TARGET_CRS,
+                     resolution: float | None = None) -> DataFrame:
+    """Every readable band file warped to one grid in ``target_crs`` (default EPSG:3035) by nearest neighbour."""
+    return R.reproject(_cells(spark, data_dir), readable_files(spark, data_dir), target_crs, resolution)
+
 
 CLOUD_COVER_CHECK_SQL = f"""
 WITH cf AS ({CLOUD_FRACTION_SQL}),
