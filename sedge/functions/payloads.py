@@ -9,6 +9,8 @@ string literals into marked strings before parsing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 # parsed JSON string unless the text itself escaped a U+0001 character.
 _MARK = "\u0001"
 
+# Stands behind a text while it is parsed; no text can hold it, as it is drawn anew in every process.
+_END = uuid.uuid4().hex
+
 # JSON string literal | a lone quote | a run of text outside strings.  Possessive
 # quantifiers keep the Java matcher from recursing once per character.
 _SEGMENTS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|"|[^"]++)'
@@ -41,17 +46,21 @@ def _quote_non_finite(text: Column) -> Column:
     return F.array_join(fixed, "")
 
 
-def parse_payload(payload: Column) -> Column:
-    """VARIANT of a payload, or null when it is not valid JSON; bad UTF-8 bytes read as U+FFFD."""
-    text = payload_text(payload)
-    text = F.when(text.rlike("NaN|Infinity"), _quote_non_finite(text)).otherwise(text)
+def parse_whole(text: Column) -> Column:
+    """VARIANT of a text that is one JSON value and nothing else, null otherwise."""
     # The parser stops after the first value.  With an end mark behind the text, anything else there shows.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0001end"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     # Filtering an array of one keeps the parse from running once for the test and once for the value.
-    whole = F.filter(F.array(marked), lambda doc: F.try_variant_get(doc, "$[1]", "string") == _MARK + "end")
+    whole = F.filter(F.array(marked), lambda doc: F.try_variant_get(doc, "$[1]", "string") == _END)
     return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
+def parse_payload(payload: Column) -> Column:
+    """VARIANT of a payload, or null when it is not valid JSON; bad UTF-8 bytes read as U+FFFD."""
+    text = payload_text(payload)
+    return parse_whole(F.when(text.rlike("NaN|Infinity"), _quote_non_finite(text)).otherwise(text))
+
+
 def is_object(doc: Column) -> Column:
     """True when a parsed payload is a JSON object."""
     return F.schema_of_variant(doc).startswith("OBJECT")

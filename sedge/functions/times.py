@@ -59,11 +59,21 @@ _DATED = r"^\d{4}-\d{2}-\d{2}[T ]\d"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def parse_iso_utc(text: Column) -> Column:
-    """ISO 8601 text to a timestamp: offsets honoured, text without a zone read as UTC.
+_EXTENDED = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}[^,]*)?$"
+# Short forms, one step at a time: dates and times without separators, whole hours and minutes, decimal commas.
+_LENGTHENED = [(r"^(\d{4})(\d{2})(\d{2})(?=$|[T ])", "$1-$2-$3"), (r"^(.{10}[T ]\d{2})(\d{2})", "$1:$2"),
+               (r"^(.{13}:\d{2})(\d{2})", "$1:$2"), (r"^(.{10}[T ]\d{2})(?=$|[Zz+-])", "$1:00"),
+               (r"^(.{13}:\d{2})(?=$|[Zz+-])", "$1:00"), (r"^(.{19}),", "$1.")]
 
-    A date alone is midnight UTC.  Text without a whole date, or otherwise unparseable, gives null.
-    """
+
+def _extended(text: Column) -> Column:
+    longer = text
+    for pattern, replacement in _LENGTHENED:
+        longer = F.regexp_replace(longer, pattern, replacement)
+    return F.when(text.rlike(_EXTENDED), text).otherwise(longer)
+
+
+def _parsed(text: Column) -> Column:
     full = (F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
             .when(~text.rlike(_DATED), F.lit(None))
             .when(text.rlike(_ZONE), text)
@@ -71,7 +81,17 @@ def parse_iso_utc(text: Column) -> Column:
     return F.try_to_timestamp(full)
 
 
+def parse_iso_utc(text: Column) -> Column:
+    """ISO 8601 text to a timestamp: offsets honoured, text without a zone read as UTC.
+
+    Dates and times may leave out separators, minutes and seconds.  A date alone is midnight UTC.  Text without a
+    whole date, or otherwise unparseable, gives null.
+    """
+    # Transforming an array of one names each intermediate text, which would otherwise be repeated at every use.
+    return F.get(F.transform(F.transform(F.array(text), _extended), _parsed), F.lit(0))
+
+
 def day_end(text: Column) -> Column:
     """For a range end: a date alone covers that whole UTC day, so it ends just before the next midnight."""
     ts = parse_iso_utc(text)
-    return F.when(text.rlike(_DATE_ONLY), plus_micros(ts, MICROS_PER_DAY - 1)).otherwise(ts)
+    return F.when(text.rlike(r"^\d{4}-?\d{2}-?\d{2}$"), plus_micros(ts, MICROS_PER_DAY - 1)).otherwise(ts)

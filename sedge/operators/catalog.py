@@ -282,10 +282,10 @@ def scene_records(scenes_df: DataFrame, report: DataFrame, checksums: DataFrame,
     dc = F.struct(*[F.lit(v).alias(k) for k, v in S.SCENE_DUBLIN_CORE.items()])
     metadata = F.to_json(F.struct(
         F.col("cloud_cover"), F.col("processing_level"), F.col("platform"), F.col("instruments"),
-        dc.alias("dublin_core")))
+        dc.alias("dublin_core")), {"ignoreNullFields": "false"})
     report_json = F.to_json(F.struct(*[F.col(f"_r.{c}").alias(c) for c in
                                        ("valid", "bands_present", "bands_missing", "crs_consistent",
-                                        "nodata_fraction", "errors")]))
+                                        "nodata_fraction", "errors", "n_errors")]), {"ignoreNullFields": "false"})
     ts = F.col("acquired_at")
     if as_of is not None:
         ts = F.coalesce(ts, F.to_timestamp(F.lit(as_of)))

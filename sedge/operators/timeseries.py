@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sedge.functions.times import MICROS_PER_HOUR, floor_time, plus_micros, step_micros
@@ -112,81 +112,65 @@ def gap_flags(resampled: DataFrame, step: str = "1 hour", max_gap: str = "6 hour
                      (~first & ~short).alias("long_gap"))
 
 
+def _moments(value: Column, window: WindowSpec | None = None) -> Column:
+    """What a set of values adds to a mean and a variance: count, mean, squared deviations, least and greatest."""
+    over = (lambda c: c.over(window)) if window is not None else (lambda c: c)
+    n = over(F.count(value)).cast("double")
+    return F.struct(n.alias("n"), over(F.avg(value)).alias("mean"), (over(F.var_pop(value)) * n).alias("m2"),
+                    over(F.min(value)).alias("low"), over(F.max(value)).alias("high"))
+
+
+def _merged(a: Column, b: Column) -> Column:
+    """The moments of two sets together.  Nothing is subtracted, so small deviations of large values survive."""
+    n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+    both = F.struct(n.alias("n"), (a["mean"] + apart * b["n"] / n).alias("mean"),
+                    (a["m2"] + b["m2"] + apart * apart * a["n"] * b["n"] / n).alias("m2"),
+                    F.least(a["low"], b["low"]).alias("low"), F.greatest(a["high"], b["high"]).alias("high"))
+    return F.when(b["n"] == 0, a).when(a["n"] == 0, b).otherwise(both)
+
+
 def rolling_zscore(values: DataFrame, keys: Sequence[str] = ("sensor_id", "parameter"), ts: str = "ts",
                    value: str = "value", window: str = "24 hours", threshold: float = 3.0,
                    bucket: str = "1 hour") -> DataFrame:
     """z-score of each value against the same series' values in the preceding ``window`` (earlier only).
 
-    Exact, with every partition bounded by one ``bucket`` of one series (plus
-    the bucket one window earlier), so a series holding a large share of all
-    rows still spreads over many tasks.  With ``k = window / bucket`` and
-    ``b`` the bucket of a row at time ``t``, the window ``[t - window, t)``
-    is split into
-
-    * whole buckets ``b-k+1 .. b-1``: from per-bucket totals (count, sum,
-      sum of squares) aggregated map-side, summed over a range frame on a
-      table with one row per series and bucket;
-    * rows of bucket ``b`` before ``t``: running sums in partition (series, b);
-    * rows of bucket ``b-k`` at or after ``t - window``: that bucket's total
-      minus the running sum, at ``t``, of its rows shifted forward by
-      ``window`` into partition (series, b).
-
-    Running sums use frames that start at the partition's first row, which
-    Spark maintains incrementally.  Values are centred on their series mean
-    before squaring, and a variance within double rounding of the window's
-    mean square counts as zero (a constant window, z null).
+    Every partition is bounded by one ``bucket`` of one series (plus the
+    bucket one window earlier), so a series holding a large share of all rows
+    still spreads over many tasks.  With ``k = window / bucket`` and ``b`` the
+    bucket of a row at time ``t``, the window ``[t - window, t)`` is made up of
+
+    * whole buckets ``b-k+1 .. b-1``: their moments, aggregated map-side, are
+      gathered over a range frame on a table with one row per series and bucket;
+    * rows of bucket ``b`` before ``t``: running moments in partition (series, b);
+    * rows of bucket ``b-k`` at or after ``t - window``: those rows, shifted
+      forward by ``window`` into partition (series, b), from the last one back.
+
+    Running frames start at the partition's first row, which Spark maintains
+    incrementally.  The z-score is null where the window holds fewer than two
+    values or only equal ones.
     """
     window_us = step_micros(window)
     bucket_us = step_micros(bucket)
     if window_us % bucket_us != 0:
         raise ValueError("the window must be a whole number of buckets")
     k = window_us // bucket_us
-    micros = F.unix_micros(F.col(ts))
     # series key as text, so that series with null key columns join and group like the others
-    keyed = values.withColumns({"_key": F.to_json(F.struct(*keys)), "_us": micros,
-                                "_b": F.floor(micros / F.lit(bucket_us))})
-    reference = keyed.groupBy("_key").agg(F.avg(value).alias("_ref"))
-    rows = keyed.join(reference, "_key").withColumn("_c", F.col(value) - F.col("_ref"))
-    sq = F.col("_c") * F.col("_c")
-    totals = rows.groupBy("_key", "_b").agg(F.count("_c").alias("_tn"), F.sum("_c").alias("_ts"),
-                                          F.sum(sq).alias("_tq"))
-    over_buckets = Window.partitionBy("_key").orderBy("_b")
-    inner = over_buckets.rangeBetween(-(k - 1), -1)
-    edge = over_buckets.rangeBetween(-k, -k)
-    bucket_stats = totals.select(
-        "_key", "_b",
-        F.coalesce(F.sum("_tn").over(inner), F.lit(0)).alias("_fn"),
-        F.coalesce(F.sum("_ts").over(inner), F.lit(0.0)).alias("_fs"),
-        F.coalesce(F.sum("_tq").over(inner), F.lit(0.0)).alias("_fq"),
-        F.coalesce(F.sum("_tn").over(edge), F.lit(0)).alias("_en"),
-        F.coalesce(F.sum("_ts").over(edge), F.lit(0.0)).alias("_es"),
-        F.coalesce(F.sum("_tq").over(edge), F.lit(0.0)).alias("_eq"))
-    own = rows.withColumn("_own", F.lit(True))
+    rows = values.withColumns({"_key": F.to_json(F.struct(*keys)), "_us": F.unix_micros(F.col(ts))})
+    rows = rows.withColumns({"_b": F.floor(F.col("_us") / F.lit(bucket_us)), "_v": F.col(value).cast("double")})
+    inner = Window.partitionBy("_key").orderBy("_b").rangeBetween(-(k - 1), -1)
+    totals = rows.groupBy("_key", "_b").agg(_moments(F.col("_v")).alias("_all"))
+    whole = totals.select("_key", "_b", F.collect_list("_all").over(inner).alias("_whole"))
     shifted = (rows.withColumns({"_b": F.col("_b") + F.lit(k), "_us": F.col("_us") + F.lit(window_us)})
                .withColumn("_own", F.lit(False)))
-    stacked = own.unionByName(shifted)
-    before = Window.partitionBy("_key", "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    own_c = F.when(F.col("_own"), F.col("_c"))
-    old_c = F.when(~F.col("_own"), F.col("_c"))
-    prefix = stacked.withColumns({
-        "_pn": F.count(own_c).over(before),
-        "_ps": F.coalesce(F.sum(own_c).over(before), F.lit(0.0)),
-        "_pq": F.coalesce(F.sum(own_c * own_c).over(before), F.lit(0.0)),
-        "_xn": F.count(old_c).over(before),
-        "_xs": F.coalesce(F.sum(old_c).over(before), F.lit(0.0)),
-        "_xq": F.coalesce(F.sum(old_c * old_c).over(before), F.lit(0.0)),
-    }).filter(F.col("_own"))
-    stats = prefix.join(bucket_stats, ["_key", "_b"], "left")
-    n = (F.col("_pn") + F.col("_fn") + F.col("_en") - F.col("_xn")).cast("double")
-    total_s = F.col("_ps") + F.col("_fs") + F.col("_es") - F.col("_xs")
-    total_q = F.col("_pq") + F.col("_fq") + F.col("_eq") - F.col("_xq")
-    stats = stats.withColumns({"_n": n, "_s": total_s, "_q": total_q})
-    mean_c = F.col("_s") / F.col("_n")
-    var = F.greatest((F.col("_q") - F.col("_s") * mean_c) / (F.col("_n") - F.lit(1.0)), F.lit(0.0))
-    # a variance within rounding of the window's mean square is a constant window
-    var = F.when(var <= F.lit(1e-13) * F.col("_q") / F.col("_n"), F.lit(0.0)).otherwise(var)
-    sd = F.sqrt(var)
-    z = F.when((F.col("_n") >= 2) & (sd > 0), (F.col("_c") - mean_c) / sd)
+    series = Window.partitionBy("_key", "_b")
+    before = series.orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    since = series.orderBy(F.desc("_us")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (rows.withColumn("_own", F.lit(True)).unionByName(shifted)
+             .withColumns({"_earlier": _moments(F.when(F.col("_own"), F.col("_v")), before),
+                           "_oldest": _moments(F.when(~F.col("_own"), F.col("_v")), since)})
+             .filter(F.col("_own")).join(whole, ["_key", "_b"]))
+    stats = parts.withColumn("_m", F.aggregate("_whole", _merged(F.col("_earlier"), F.col("_oldest")), _merged))
+    sd = F.sqrt(F.col("_m.m2") / (F.col("_m.n") - 1))
+    z = F.when((F.col("_m.n") >= 2) & (F.col("_m.low") < F.col("_m.high")), F.try_divide(F.col("_v") - F.col("_m.mean"), sd))
     out = stats.withColumn("z", z).withColumn("anomaly", F.coalesce(F.abs("z") > F.lit(threshold), F.lit(False)))
-    helpers = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helpers)
+    return out.select(*values.columns, "z", "anomaly")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sedge import specs as S
 from sedge.operators import catalog as C
-from sedge.session import ledger_path
+from sedge.session import ledger_path, output_dir
 from sedge.sinks.ledger import append_to_ledger
+from sedge.sinks.tables import write_and_read
 from sedge.sources.tables import read_table
 
 DEFAULT_TIME_RANGE = ("2025-03-10", "2025-04-30")
@@ -143,8 +144,9 @@ def scene_ingest(spark: SparkSession, data_dir: str, site_id: str = "cw_rushmere
     if sites.limit(1).count() == 0:
         raise ValueError(f"unknown site {site_id!r}")
     over_site = C.aoi_pairs(found, sites).drop("site_id")
-    chosen = C.scene_limit(over_site, max_items).drop("rank")
-    latest = latest_files(spark, data_dir)
+    # The few chosen scenes are written first: only their files and cells are looked at from here on.
+    chosen = write_and_read(C.scene_limit(over_site, max_items).drop("rank"), output_dir(spark, "chosen_scenes"))
+    latest = latest_files(spark, data_dir).join(chosen.select("scene_id"), "scene_id", "left_semi")
     report = C.scene_validate(chosen.select("scene_id"), latest,
                               C.nodata_fraction(read_table(spark, data_dir, "band_cells"), latest))
     b02 = latest.filter(F.col("band") == "B02").select("path")

@@ -15,12 +15,18 @@ from sedge.plans import timeseries as tsp
 from sedge.plans import telemetry as tp
 from sedge.session import output_dir
 from sedge.sinks import files as sinks
+from sedge.sinks.tables import write_and_read
 from sedge.sources import files as sources
 from sedge.sources.tables import read_table
 
 PIXEL_VARIABLES = (*S.BANDS_10M, "ndvi", "ndwi", "evi")
 
 
+def _once(status: DataFrame, name: str) -> DataFrame:
+    """Runs a job that writes files now, and only now: later actions read the written status table."""
+    return write_and_read(status, output_dir(status.sparkSession, name))
+
+
 def safe_name(text: F.Column) -> F.Column:
     """A file-name-safe form of an id: other characters become '_' plus a short digest of the original."""
     cleaned = F.regexp_replace(text, "[^A-Za-z0-9_.-]", "_")
@@ -47,7 +53,7 @@ def geotiff_sink(spark: SparkSession, data_dir: str, out: str | None = None, til
     out = out or f"{output_dir(spark, 'geotiff_sink')}/tiles"
     pixels = rp.monitored_pixels(spark, data_dir).join(scene_grids(spark, data_dir).drop("width", "height"),
                                                        "scene_id")
-    return sinks.geotiff_tiles(pixels, out, PIXEL_VARIABLES, tile)
+    return _once(sinks.geotiff_tiles(pixels, out, PIXEL_VARIABLES, tile), "geotiff_status")
 
 
 def zarr_sink(spark: SparkSession, data_dir: str, store: str | None = None, chunk: int = 256) -> DataFrame:
@@ -55,8 +61,10 @@ def zarr_sink(spark: SparkSession, data_dir: str, store: str | None = None, chun
 
     Arrays: ``pixels/<scene>/<variable>`` over (row, column) of the scene's
     10 m grid, and ``series/<sensor>/<parameter>`` over one row and the hours
-    since the series' first bin.  Existing chunks of the same arrays are
-    overwritten.
+    since the series' first bin.  Every run writes a complete new version of
+    the store and then makes it the valid one (see
+    :func:`sedge.sinks.files.current_version`); earlier versions stay on disk
+    until their owner removes them.
     """
     store = store or f"{output_dir(spark, 'zarr_sink')}/store"
     pixels = rp.monitored_pixels(spark, data_dir)
@@ -83,9 +91,11 @@ def zarr_sink(spark: SparkSession, data_dir: str, store: str | None = None, chun
                             F.col("value")))
     series_shapes = starts.select(key.alias("array"), F.lit(1).alias("n_rows"),
                                   (hours(F.col("_t1")) + 1).alias("n_cols"))
-    sinks.write_zarr_group(store)
-    return sinks.zarr_arrays(pixel_cells.unionByName(series_cells), store, "array", "iy", "ix", "value",
-                             pixel_shapes.unionByName(series_shapes), chunk)
+    version = sinks.new_version(store)
+    written = _once(sinks.zarr_arrays(pixel_cells.unionByName(series_cells), version, "array", "iy", "ix", "value",
+                                      pixel_shapes.unionByName(series_shapes), chunk), "zarr_status")
+    sinks.publish(version)
+    return written
 
 
 def asset_fetch(spark: SparkSession, data_dir: str, dest_root: str | None = None,
@@ -98,4 +108,4 @@ def asset_fetch(spark: SparkSession, data_dir: str, dest_root: str | None = None
     dest_root = dest_root or f"{output_dir(spark, 'asset_fetch')}/download"
     pending = C.assets_pending(C.asset_manifest(cp.catalogue(spark, data_dir)),
                                read_table(spark, data_dir, "scene_files"))
-    return sources.fetch_assets(pending, dest_root, schemes)
+    return _once(sources.fetch_assets(pending, dest_root, schemes), "fetch_status")

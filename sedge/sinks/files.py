@@ -158,3 +158,28 @@ def write_zarr_group(store: str) -> None:
     """The root ``.zgroup`` document of a store (a few bytes, written once)."""
     with _open_output(f"{_absolute(store.rstrip('/'))}/.zgroup") as stream:
         stream.write(json.dumps({"zarr_format": 2}).encode())
+
+
+# A store's folder holds one complete Zarr group per version and this document, which names the valid one.
+CURRENT = "current.json"
+
+
+def new_version(store: str) -> str:
+    """The folder of a new, still invisible version of ``store``, with its root document."""
+    version = f"{_absolute(store.rstrip('/'))}/{uuid.uuid4().hex}"
+    write_zarr_group(version)
+    return version
+
+
+def publish(version: str) -> None:
+    """Makes a completely written version the store's valid one; readers see the old or the new one, never a mix."""
+    store, _, name = version.rpartition("/")
+    with _open_output(f"{store}/{CURRENT}") as stream:
+        stream.write(json.dumps({"version": name}).encode())
+
+
+def current_version(store: str) -> str:
+    """The Zarr group that readers of ``store`` should open."""
+    filesystem, path = pafs.FileSystem.from_uri(_absolute(store.rstrip("/")))
+    with filesystem.open_input_stream(f"{path}/{CURRENT}") as stream:
+        return f"{_absolute(store.rstrip('/'))}/{json.loads(stream.read())['version']}"

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from sedge.functions.payloads import parse_whole
 from sedge.sources import geotiff
 
 
@@ -113,11 +114,11 @@ def sensor_files(spark: SparkSession, folder: str, schema: str | None = None) ->
                   .option("multiLine", str(multi).lower()).option("mode", "PERMISSIVE"))
         if multi:
             texts = probe.select("path", F.col("content").cast("string").alias("value"))
-            bad = texts.filter(F.try_parse_json(F.col("value")).isNull()).select("path")
+            bad = texts.filter(parse_whole(F.col("value")).isNull()).select("path")
         else:
             lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
                      .text(folder).select(F.col("_metadata.file_path").alias("path"), "value"))
-            bad = (lines.filter((F.trim("value") != "") & F.try_parse_json(F.col("value")).isNull())
+            bad = (lines.filter((F.trim("value") != "") & parse_whole(F.col("value")).isNull())
                    .select("path").distinct())
         data = (reader.schema(schema) if schema else reader).json(folder)
         data = data.withColumn("source_file", F.col("_metadata.file_path"))

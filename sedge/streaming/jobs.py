@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sedge import specs as S
 from sedge.operators import telemetry as tm
@@ -130,34 +131,52 @@ def _empty_if_missing(spark: SparkSession, out: str, read) -> DataFrame:
 
 
 def drain_state_dir(spark: SparkSession, source: str) -> str:
-    """Where drain progress of ``source`` is kept: per source path and Spark application."""
-    key = hashlib.sha256(f"{source}|{spark.sparkContext.applicationId}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/sedge-drain/{key}"
+    """Where drain progress of ``source`` is kept unless the caller names a folder.
+
+    The session setting ``sedge.state.dir`` names a lasting folder, shared by all applications that drain the source
+    in turn.  Without it every application keeps its own progress and starts from the first row.
+    """
+    lasting = spark.conf.get("sedge.state.dir", None)
+    owner = "" if lasting else spark.sparkContext.applicationId
+    key = hashlib.sha256(f"{source}|{owner}".encode()).hexdigest()[:16]
+    return f"{(lasting or shared_dir(spark)).rstrip('/')}/sedge-drain/{key}"
+
+
+def _batches(spark: SparkSession, folder: str) -> set[int]:
+    """The micro-batches recorded in a table with a ``batch_id`` column; none if there is no table yet."""
+    try:
+        return {r.batch_id for r in spark.read.schema("batch_id bigint").parquet(folder).select("batch_id").distinct().collect()}
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return set()
 
 
 def drain(spark: SparkSession, source: str, state_dir: str | None = None,
           subscriptions: Iterable[str] = S.DEFAULT_SUBSCRIPTIONS) -> DataFrame:
     """Decodes every message added to ``source`` since the previous call, once, and stops.
 
-    Progress lives in the checkpoint under ``state_dir``; the call runs the
-    stream with an available-now trigger and returns the measurements of the
-    micro-batches it ran (none when nothing new arrived).
+    Progress lives under ``state_dir``: the stream's checkpoint, its output, and a record of the micro-batches that were
+    handed over.  A batch is recorded when a call returns it, so what a failed call had already decoded comes with the
+    next one, whichever application makes it.
     """
     state = state_dir or drain_state_dir(spark, source)
-    out = f"{state}/output"
+    out, record = f"{state}/output", f"{state}/handed_over"
     query = start_decode(message_stream(spark, source), out, f"{state}/_checkpoint", True, subscriptions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    ran = sorted({p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0})
-    if not ran:
+    new = sorted(_batches(spark, f"{out}/rows") - _batches(spark, record))
+    if not new:
         return spark.createDataFrame([], ", ".join(c for c in MEASUREMENT_SCHEMA.split(", ")
                                                   if not c.startswith("batch_id")))
-    return read_measurements(spark, out, ran)
+    rows = read_measurements(spark, out, new)
+    spark.createDataFrame([(b,) for b in new], "batch_id bigint").coalesce(1).write.mode("append").parquet(record)
+    return rows
 
 
 def stream_drain(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Measurements of every telemetry row added since the previous call of this application."""
+    """Measurements of every telemetry row added since the previous call."""
     return drain(spark, table_path(data_dir, "telemetry"), state_dir)
 
 

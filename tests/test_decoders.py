@@ -9,7 +9,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from sedge import specs as S
+from sedge.functions.times import parse_iso_utc
 from sedge.operators import telemetry as tm
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -30,33 +33,46 @@ def by_param(rows):
     return {r.parameter: r for r in rows}
 
 
-def test_water_quality_value_and_unit(spark):
-    rows = decoded(spark, "water_quality", [
-        ("nbs/site1/water_quality/wq_01/multi",
-         '{"sensor_id": "wq_01", "timestamp": "2025-03-01T10:00:00Z", "bod": 12.5, "ph": 7.2}')])
-    params = by_param(rows)
-    assert params["bod"].value == 12.5 and params["bod"].unit == "mg/L" and params["bod"].flag is None
-    assert params["ph"].unit == "-"
-    assert params["bod"].sensor_id == "wq_01"
-    assert params["bod"].ts == dt.datetime(2025, 3, 1, 10, 0, 0)
+def expected_flag(spec, value):
+    if not spec.min <= value <= spec.max:
+        return "out_of_range"
+    return "exceeds_regulatory_limit" if spec.limit is not None and value > spec.limit else None
 
 
-def test_ph_out_of_range_is_flagged_and_kept(spark):
-    rows = by_param(decoded(spark, "water_quality", [("nbs/s/water_quality/wq_01/ph", '{"ph": 15}')]))
-    assert rows["ph"].value == 15.0 and rows["ph"].flag == "out_of_range"
+@pytest.mark.parametrize("sensor_type", sorted(S.SENSOR_SPECS))
+def test_every_parameter_at_the_edges_of_its_range_and_limit(spark, sensor_type):
+    specs = S.SENSOR_SPECS[sensor_type]
+    sent = []
+    for spec in specs:
+        edges = [spec.min, spec.max] + ([spec.limit] if spec.limit is not None else [])
+        sent += [(spec, v) for edge in edges for v in (math.nextafter(edge, -math.inf), edge, math.nextafter(edge, math.inf))]
+    rows = decoded(spark, sensor_type, [(f"nbs/pond/{sensor_type}/probe-{i % 7}/any", f'{{"{spec.parameter}": {value!r}}}')
+                                        for i, (spec, value) in enumerate(sent)])
+    rows = [r for r in rows if r.parameter in {s.parameter for s in specs}]
+    assert [(r.parameter, r.value, r.unit, r.flag, r.sensor_id) for r in rows] == [
+        (spec.parameter, value, spec.unit, expected_flag(spec, value), f"probe-{i % 7}") for i, (spec, value) in enumerate(sent)]
 
 
-def test_bod_over_limit_but_not_at_limit(spark):
-    rows = decoded(spark, "water_quality", [
-        ("nbs/s/water_quality/wq_01/bod", '{"bod": 30}'),
-        ("nbs/s/water_quality/wq_01/bod", '{"bod": 25.0}'),
-        ("nbs/s/water_quality/wq_01/bod", '{"bod": 600}')])
-    assert [r.flag for r in rows] == ["exceeds_regulatory_limit", None, "out_of_range"]
+def test_one_row_per_known_parameter_of_a_message(spark):
+    rows = by_param(decoded(spark, "water_quality", [
+        ("nbs/pond/water_quality/other/any", '{"turbidity": 0.25, "seq": 7, "conductivity": 1e3, "sensor_id": "Tb-9", "timestamp": "2025-02-28T23:30:00-01:00"}')]))
+    assert {p: (r.value, r.sensor_id, r.ts) for p, r in rows.items()} == {
+        p: (v, "Tb-9", dt.datetime(2025, 3, 1, 0, 30)) for p, v in (("turbidity", 0.25), ("conductivity", 1000.0))}
+
+
+@pytest.mark.parametrize("text, micros", [
+    ("20250315T101500Z", 0), ("20250315T1015+0100", -3600 * 10**6), ("2025-03-15T10", -900 * 10**6), ("2025-03-15 10Z", -900 * 10**6),
+    ("2025-03-15T10:15:00,25Z", 250000), ("2025-03-15T10:15:00.000001", 1), ("2025-03-15T10:15-01:00", 3600 * 10**6), ("20250315", -36900 * 10**6),
+    ("2025-03", None), ("202503151015", None), ("T10:15", None), ("soon", None), ("", None)])
+def test_iso_times_in_long_and_short_forms(spark, text, micros):
+    found = spark.createDataFrame([(text,)], "t string").select(parse_iso_utc(F.col("t"))).first()[0]
+    assert found == (None if micros is None else dt.datetime(2025, 3, 15, 10, 15) + dt.timedelta(microseconds=micros))
 
 
-def test_sensor_id_from_topic_when_payload_has_none(spark):
-    rows = decoded(spark, "water_quality", [("nbs/s/water_quality/wq_from_topic/multi", '{"bod": 3}')])
-    assert rows[0].sensor_id == "wq_from_topic"
+def test_text_behind_the_payload_makes_it_invalid(spark):
+    tails = [',"\\u0001end"', ',"\\u0001end"]', ',1', ']', ' x', '{}', ',null']
+    rows = decoded(spark, "soil", [("nbs/s/soil/p/any", '{"vwc": 5}' + tail) for tail in ["", " \n", *tails]])
+    assert [r.parameter for r in rows] == ["vwc", "vwc"] + [None] * len(tails)
 
 
 def test_explicit_null_sensor_id_stays_null(spark):

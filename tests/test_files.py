@@ -66,6 +66,41 @@ def test_zarr_chunks_and_metadata(spark):
     assert block[0, 0] == 8.0 and np.isnan(block[1, 1])
 
 
+def test_a_store_switches_to_a_complete_version(spark, tmp_path):
+    from sedge.plans import files as jobs
+
+    def arrays(names, value):
+        version = sinks.new_version(str(tmp_path))
+        cells = spark.createDataFrame([(n, 0, 0, value) for n in names], "array string, iy long, ix long, value double")
+        shapes = spark.createDataFrame([(n, 1, 1) for n in names], "array string, n_rows long, n_cols long")
+        jobs._once(sinks.zarr_arrays(cells, version, "array", "iy", "ix", "value", shapes, 2), "test_status")
+        return version
+
+    sinks.publish(first := arrays(["a", "b"], 1.0))
+    second = arrays(["b"], 2.0)
+    assert sinks.current_version(str(tmp_path)) == first
+    sinks.publish(second)
+    folder = sinks.current_version(str(tmp_path)).removeprefix("file://")
+    assert sorted(os.listdir(folder)) == [".zgroup", "b"]
+    assert np.frombuffer(zlib.decompress(open(f"{folder}/b/0.0", "rb").read()))[0] == 2.0
+
+
+def test_file_jobs_write_once(spark, small, tmp_path):
+    from sedge.plans import files as jobs
+
+    written = jobs.geotiff_sink(spark, small, str(tmp_path))
+    paths = [r.path.removeprefix("file://") for r in written.collect()]
+    times = [os.stat(p).st_mtime_ns for p in paths]
+    assert paths and written.count() == len(paths) and [os.stat(p).st_mtime_ns for p in paths] == times
+
+
+def test_text_behind_a_document_makes_a_sensor_file_unreadable(spark, tmp_path):
+    # Made-up exports: whole, and with text behind the data.
+    for name, text in (("a.json", '[{"vwc": 1}]'), ("b.json", '[{"vwc": 2}] trailing'), ("c.jsonl", '{"vwc": 3}\n'), ("d.jsonl", '{"vwc": 4} x\n')):
+        (tmp_path / name).write_text(text)
+    assert sorted(r.vwc for r in sources.sensor_files(spark, str(tmp_path)).collect()) == [1, 3]
+
+
 def test_sensor_files_skip_corrupt_files_whole(spark):
     folder = tempfile.mkdtemp(prefix="sensor-files-")
     os.makedirs(os.path.join(folder, "a"))

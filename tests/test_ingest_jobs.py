@@ -41,6 +41,9 @@ def test_scene_records_carry_the_validation_report(spark, small):
     for sid, rec in records.items():
         flags = json.loads(rec.quality_flags)
         assert flags["valid"] == reports[sid].valid and flags["bands_missing"] == reports[sid].bands_missing
+        assert set(flags) == {"valid", "bands_present", "bands_missing", "crs_consistent", "nodata_fraction", "errors", "n_errors"}
+        assert flags["n_errors"] == len(reports[sid].errors)
+        assert {"cloud_cover", "processing_level", "platform", "instruments", "dublin_core"} == set(json.loads(rec.metadata))
         assert rec.title == f"Sentinel scene {sid}" and rec.crs == "EPSG:3035" and rec.format == "GeoTIFF"
         meta = json.loads(rec.metadata)
         assert meta["dublin_core"]["creator"] == "European Space Agency (ESA)"

@@ -59,6 +59,26 @@ def test_drain_hands_over_new_rows_once(spark, small):
     assert normalised(first + second) == normalised(whole)
 
 
+def test_drain_returns_what_a_failed_call_had_decoded(spark, small):
+    folder, _ = landing_copy(small, 2)
+    state = tempfile.mkdtemp(prefix="drain-")
+    # The stream ran, but the call ended before it could hand anything over.
+    jobs.start_decode(jobs.message_stream(spark, folder), f"{state}/output", f"{state}/_checkpoint").awaitTermination()
+    rows = jobs.drain(spark, folder, state).collect()
+    assert normalised(rows) == normalised(tp.telemetry_measurements(spark, small).collect())
+    assert jobs.drain(spark, folder, state).count() == 0
+
+
+def test_drain_progress_can_outlast_an_application(spark, small):
+    first = jobs.drain_state_dir(spark, small)
+    assert first != jobs.drain_state_dir(spark, f"{small}/other")
+    spark.conf.set("sedge.state.dir", "/lasting")
+    try:
+        assert jobs.drain_state_dir(spark, small).startswith("/lasting/sedge-drain/")
+    finally:
+        spark.conf.unset("sedge.state.dir")
+
+
 def test_stream_resample_windows_match_batch_means(spark, small):
     out = tempfile.mkdtemp(prefix="resample-")
     streamed = {(r.sensor_id, r.parameter, r.window_start): (r.mean, r.n)

@@ -121,3 +121,23 @@ def test_rolling_zscore_null_keys_and_coarse_buckets_match_brute_force(spark):
             else:
                 want = (v - np.mean(window)) / np.std(window, ddof=1)
                 assert math.isclose(z, want, rel_tol=1e-9, abs_tol=1e-9), (bucket, sensor, t)
+
+
+def test_zscores_of_small_deviations_around_large_values(spark):
+    import statistics
+    from fractions import Fraction
+
+    start = dt.datetime(2025, 3, 1)
+    values = [10.0] * 240 + [400.0, 400.0001] * 15 + [401.0] + [7.1] * 30 + [7.2]
+    rows = [("a", "bod", start + dt.timedelta(hours=h), v) for h, v in enumerate(values)]
+    rows += [("b", "bod", start + dt.timedelta(minutes=7 * k), 1e6 + k % 3 / 1000) for k in range(500)]
+    df = spark.createDataFrame(rows, "sensor_id string, parameter string, ts timestamp, value double")
+    for r in ts.rolling_zscore(df).collect():
+        earlier = [Fraction(v) for s, _, t, v in rows if s == r.sensor_id and r.ts - dt.timedelta(hours=24) <= t < r.ts]
+        sd = statistics.stdev(earlier) if len(earlier) > 1 else 0
+        if sd == 0:
+            assert r.z is None and not r.anomaly
+        else:
+            z = float(Fraction(r.value) - statistics.mean(earlier)) / float(sd)
+            assert abs(r.z - z) <= 1e-5 * max(1, abs(z)) and r.anomaly == (abs(z) > 3)
+    assert round(ts.rolling_zscore(df).filter("value = 401").first().z) == 19578
