@@ -72,7 +72,9 @@ def test_raster_clip_matches_brute_force(spark, small):
         x = f.x0 + (c["ix"] + 0.5) * f.dx
         y = f.y0 + (c["iy"] + 0.5) * f.dy
         for s in sites:
-            if s["raster_crs"] == f.crs and _inside((x, y), [tuple(p) for p in s["boundary"][0]]):
+            ring = [tuple(p) for p in s["boundary"][0]]
+            on_edge = any(_touch((x, y), (x, y), a, b) for a, b in zip(ring, ring[1:] + ring[:1]))
+            if s["raster_crs"] == f.crs and (on_edge or _inside((x, y), ring)):
                 want.add((s["site_id"], f.scene_id, f.band, c["iy"], c["ix"]))
     got = [(r.site_id, r.scene_id, r.band, r.iy, r.ix) for r in rp.raster_clip(spark, small).collect()]
     assert len(got) == len(set(got)) and set(got) == want
