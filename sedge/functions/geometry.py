@@ -82,6 +82,35 @@ def rings_intersect(a: Column, b: Column) -> Column:
     return crossing | a_in_b | b_in_a
 
 
+def _crosses(e: Column, f: Column) -> Column:
+    """True when two segments cut through one another; touching isn't enough."""
+    parted = lambda s, t: (_orient(s["ax"], s["ay"], s["bx"], s["by"], t["ax"], t["ay"])
+                           * _orient(s["ax"], s["ay"], s["bx"], s["by"], t["bx"], t["by"])) < 0
+    return parted(e, f) & parted(f, e)
+
+
+def ring_covers(outer: Column, inner: Column) -> Column:
+    """True when no point of the inner ring's area lies outside the outer ring.
+
+    The corners must lie inside or on the outer ring, and no edges may cross.  An edge can still leave the outer ring
+    where it touches a corner of it, so the stretch between any two such places must run inside or along an edge.
+    """
+    outer_edges, inner_edges = ring_edges(outer), ring_edges(inner)
+    on = lambda x, y, f: (_orient(f["ax"], f["ay"], x, y, f["bx"], f["by"]) == 0) & _on_segment(f["ax"], f["ay"], x, y, f["bx"], f["by"])
+    corners = F.forall(inner, lambda p: point_in_ring(F.get(p, 0), F.get(p, 1), outer_edges) | point_on_ring(F.get(p, 0), F.get(p, 1), outer_edges))
+    crossing = F.exists(inner_edges, lambda e: F.exists(outer_edges, lambda f: _crosses(e, f)))
+
+    def leaves(e: Column) -> Column:
+        stop = lambda x, y: F.struct(((x - e["ax"]) * (e["bx"] - e["ax"]) + (y - e["ay"]) * (e["by"] - e["ay"])).alias("way"), x.alias("x"), y.alias("y"))
+        touched = F.filter(outer_edges, lambda f: on(f["ax"], f["ay"], e))
+        stops = F.array_sort(F.concat(F.array(stop(e["ax"], e["ay"]), stop(e["bx"], e["by"])), F.transform(touched, lambda f: stop(f["ax"], f["ay"]))))
+        stretches = F.zip_with(F.slice(stops, F.lit(1), F.size(stops) - 1), F.slice(stops, F.lit(2), F.size(stops) - 1), lambda p, q: F.struct(p.alias("p"), q.alias("q")))
+        return F.exists(stretches, lambda s: ~F.exists(outer_edges, lambda f: on(s["p"]["x"], s["p"]["y"], f) & on(s["q"]["x"], s["q"]["y"], f))
+                        & ~point_in_ring((s["p"]["x"] + s["q"]["x"]) / 2, (s["p"]["y"] + s["q"]["y"]) / 2, outer_edges))
+
+    return corners & ~crossing & ~F.exists(inner_edges, leaves)
+
+
 def bboxes_overlap(a: Column, b: Column) -> Column:
     """Closed [west, south, east, north] boxes share a point."""
     return ((F.get(a, 0) <= F.get(b, 2)) & (F.get(b, 0) <= F.get(a, 2))

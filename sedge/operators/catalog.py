@@ -8,7 +8,7 @@ aggregation keyed by scene, so work spreads over scenes and files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,9 +73,12 @@ def scene_search(scenes_df: DataFrame, collections: Sequence[str] = S.DEFAULT_CO
     return scenes_df.filter(cond)
 
 
-def aoi_pairs(scenes_df: DataFrame, areas: DataFrame, area_key: str = "site_id", area_col: str = "aoi") -> DataFrame:
+def aoi_pairs(scenes_df: DataFrame, areas: DataFrame, area_key: str = "site_id", area_col: str = "aoi",
+              meets: Callable[[Column, Column], Column] = G.rings_intersect) -> DataFrame:
     """(area, scene) pairs whose footprint's first ring and the area's first ring share a point.
 
+    ``meets`` can ask for more than a shared point, such as :func:`sedge.functions.geometry.ring_covers`.
+
     A spatial equi-join: both sides are exploded to the grid tiles their
     bounding boxes touch and joined on the tile; a pair is kept only in the
     tile holding the lower-left corner of its box intersection, so it appears
@@ -95,7 +98,7 @@ def aoi_pairs(scenes_df: DataFrame, areas: DataFrame, area_key: str = "site_id",
     owner = ((F.floor(west / F.lit(AOI_TILE_DEG)) == F.col("_tile.tx"))
              & (F.floor(south / F.lit(AOI_TILE_DEG)) == F.col("_tile.ty")))
     return (joined.filter(G.bboxes_overlap(F.col("_sbox"), F.col("_abox")) & owner)
-            .filter(G.rings_intersect(F.col("_ring"), F.col("_aring")))
+            .filter(meets(F.col("_ring"), F.col("_aring")))
             .drop("_tile", "_ring", "_sbox", "_aring", "_abox"))
 
 
