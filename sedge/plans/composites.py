@@ -1,4 +1,4 @@
-"""Imagery over a season: monthly composites, index series of the sites, and features beside sensor data."""
+"""Imagery over a season: monthly composites, index series of the sites, open water, and features beside sensor data."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from sedge import specs as S
 from sedge.operators import observations as O
 from sedge.operators import raster as R
 from sedge.operators.fusion import asof_latest
+from sedge.operators.surfaces import connected_surfaces
 from sedge.plans import raster as rp
 from sedge.plans import timeseries as tsp
 from sedge.plans.catalog import catalogue
@@ -53,3 +54,14 @@ def site_feature_table(spark: SparkSession, data_dir: str, max_age_days: int = 1
               .select("site_id", "scene_id", "acquired_at", "ndvi"))
     joined = asof_latest(days, scenes, "site_id", "until", "acquired_at", ["ndvi"], "scene_id", max_age_days * 86_400_000_000 - 1)
     return joined.select("site_id", "day", *FEATURES, "scene_id", "ndvi")
+
+
+PIXEL_AREA = 100.0  # m2 of a 10 m pixel
+
+
+def water_bodies(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
+    """Every connected surface of open water in each scene, with its area and position."""
+    pixels = R.compute_indices(rp.masked_pixels(spark, data_dir), ["NDWI"])
+    water = F.coalesce((F.col("ndwi") > threshold) & ~F.isnan("ndwi"), F.lit(False))
+    bodies = connected_surfaces(pixels.select("scene_id", "iy", "ix", "x", "y", water.alias("chosen"), "masked"))
+    return bodies.select("scene_id", "iy", "ix", "n_pixels", (F.col("n_pixels") * PIXEL_AREA).alias("area_m2"), "x", "y", "cut_off")
