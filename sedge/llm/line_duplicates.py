@@ -7,8 +7,7 @@ one of the few runs of four words with the lowest hashes in each.  An edit chang
 lines one edit apart always meet; with the most edits allowed, evenly spread, up to one pair in 200 is
 missed.  Of each connected group the first line, by doc_id and position, stays.
 
-Lines of fewer than ``MIN_WORDS`` words say little when they repeat and always stay.  Null and empty
-texts have no lines.
+Short lines must have equal words.  Lines without a word always stay, and null and empty texts have no lines.
 Rows that share a doc_id count as one document.
 """
 
@@ -28,7 +27,6 @@ from sedge.llm.words import (LOOSE, SPACE_OR_PUNCTUATION, byte_set, sequence_has
                              word_hashes, word_spans)
 from sedge.operators.graph import components
 
-MIN_WORDS = 5
 MAX_EDIT_PERCENT = 10
 # One edit makes a line of nine words one of ten; no shorter line may have any.
 MIN_FUZZY_WORDS = 9
@@ -59,7 +57,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = feeds[first] - feeds[offsets[:-1][of]]
         words, at = word_hashes(raw, np.append(first, len(raw)), LOOSE, SPACE_OR_PUNCTUATION)
         n_words = np.diff(at)
-        chosen = np.flatnonzero(n_words >= MIN_WORDS)
+        chosen = np.flatnonzero(n_words > 0)
         keys = sequence_hashes(words, at).view(np.int64)
         fuzzy = np.flatnonzero(n_words >= MIN_FUZZY_WORDS)
         inside = np.repeat(n_words >= MIN_FUZZY_WORDS, n_words)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sedge.llm import (fingerprints, graph, language, line_duplicates, mixing, near_duplicates, packing, quality_rules,
+from sedge.llm import (fingerprints, language, line_duplicates, mixing, near_duplicates, packing, quality_rules,
                        token_counts, tokens, toxicity, web_archives)
 from tests.llm.rows import ODD_TEXTS, prose, table, words
 
@@ -84,7 +84,7 @@ def test_line_duplicates(spark):
     near = edited(shared, 70)
     texts = [f"{prose(1, 20)}\n{shared}", f"{shared.upper()}!\n{prose(2, 20)}", f"{prose(3, 20)}\n{near}", shared, "Yes.", "Yes.", None, ""]
     kept = {r.doc_id: r.text for r in line_duplicates.drop_repeated_lines(table(spark, texts)).collect()}
-    assert kept == {0: texts[0], 1: prose(2, 20), 2: prose(3, 20), 4: "Yes.", 5: "Yes.", 6: None, 7: ""}
+    assert kept == {0: texts[0], 1: prose(2, 20), 2: prose(3, 20), 4: "Yes.", 6: None, 7: ""}
 
 
 def test_lines_with_edited_words_are_found(spark):
@@ -111,12 +111,6 @@ def test_lines_repeated_within_their_first_document(spark):
     assert {r.doc_id: r.text for r in line_duplicates.drop_repeated_lines(docs).collect()} == {0: f"{line}\n{other}", 1: prose(8, 20)}
 
 
-def test_components(spark):
-    links = [(1, 2), (2, 3), (9, 8), (8, 7), (7, 6), (6, 5), (3, 3), (2, 1)] + [(100, k) for k in range(101, 140)]
-    found = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {1: 1, 2: 1, 3: 1, 5: 5, 6: 5, 7: 5, 8: 5, 9: 5} | {k: 100 for k in range(100, 140)}
-
-
 def test_packing_is_an_exact_round_trip(spark):
     texts = [prose(k, 20 * (k % 9 + 1)) for k in range(40)] + [prose(50, 2500)] + ODD_TEXTS
     vocabulary = tokens.default_vocabulary()
