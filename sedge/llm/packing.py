@@ -148,12 +148,13 @@ def plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` (``doc_id, piece, length`` and more) with ``sequence_id`` and ``offset``."""
     spark = pieces.sparkSession
-    total = pieces.count()
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, total // GROUP_PIECES))))
-    counts = kept(grouped.groupBy("length", "part").count(), "length_counts")
     histogram = np.zeros(size + 1, dtype=np.int64)
-    for length, count in counts.groupBy("length").agg(F.sum("count")).collect():
+    for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
+    # Only lengths that many pieces have are numbered in parts.
+    parts = F.get(F.lit((histogram // GROUP_PIECES + 1).tolist()), F.col("length").cast("int"))
+    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), parts))
+    counts = kept(grouped.groupBy("length", "part").count(), "length_counts")
     slots, taken, sequences = [], np.zeros(size + 1, dtype=np.int64), 0
     for lengths, count in plan(histogram):
         offset = 0
