@@ -14,7 +14,7 @@ toxic document to learn from, every score is 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.llm.language import fold
-from sedge.llm.tables import documents
+from sedge.llm.tables import documents, kept
 from sedge.llm.words import FOLDED, SPACE_OR_PUNCTUATION, mix, powers, text_bytes, text_slices, word_hashes, word_spans
 from sedge.sources.tables import read_table
 
@@ -60,8 +60,31 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _term_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         row, term = terms(batch.column("text"))
-        sets = [np.unique(term[row == i]).tobytes() for i in range(batch.num_rows)]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "terms"])
+        sets = [np.unique(term[row == i]).view(np.int64) for i in range(batch.num_rows)]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.list_(pa.int64()))], ["toxic", "terms"])
+
+
+def _features(known: np.ndarray) -> Callable:
+    """Which of the ``known`` terms each document has, one bit each, and how many terms it has in all."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.asarray(s.values) for s in batch.column("terms")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.array([len(s) for s in sets], pa.int32()),
+                 pa.array([np.packbits(np.isin(known, s)).tobytes() for s in sets], pa.binary())], ["toxic", "n_terms", "found"])
+    return run
+
+
+def telling_terms(rows: DataFrame, n_documents: int, n_toxic: int) -> list:
+    """The ``CLASSIFIER_TERMS`` most telling terms of ``rows(toxic, terms)`` as ``term, lift``, best first.
+
+    How much a term tells is its lift, weighed by how many toxic documents it covers.
+    """
+    toxic, clean = F.sum("toxic"), F.count("*") - F.sum("toxic")
+    return (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+            .agg(F.count("*").alias("n"), ((toxic + 0.1) / (n_toxic + 1)).alias("share"), ((clean + 1) / (n_documents - n_toxic + 1)).alias("other"))
+            .where(F.col("n") >= MIN_TERM_DOCUMENTS).select("term", "share", F.log(F.col("share") / F.col("other")).alias("lift"))
+            .orderBy(F.desc(F.col("lift") * F.col("share")), "term").limit(CLASSIFIER_TERMS).select("term", "lift").collect())
 
 
 def label_model(votes: np.ndarray, prior: float, turns: int = 50) -> np.ndarray:
@@ -104,49 +127,41 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """A model of ``docs(doc_id, text)`` from at most ``SAMPLE_DOCUMENTS`` rows of ``labels(doc_id, toxic)``."""
     # The sample is bounded, so only its few ids travel, not the texts.
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    rows = (docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(_term_sets, "toxic int, terms binary").collect())
-    toxic = np.array([row.toxic for row in rows], dtype=float)
-    if not toxic.sum() or toxic.all():
+    rows = kept(docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+                .mapInArrow(_term_sets, "toxic int, terms array<long>"), "labelled_terms")
+    n_documents, n_toxic = (x or 0 for x in rows.agg(F.count("*"), F.sum("toxic")).first())
+    if n_toxic in (0, n_documents):
         return None
-    sets = [np.frombuffer(row.terms, dtype=np.uint64) for row in rows]
-    known, term, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    in_toxic = np.bincount(term, toxic[row], minlength=len(known))
-    share = (in_toxic + 0.1) / (toxic.sum() + 1), (n - in_toxic + 1) / (len(rows) - toxic.sum() + 1)
-    lift = np.where(n >= MIN_TERM_DOCUMENTS, np.log(share[0] / share[1]), 0)
-    # How much a term tells: its lift, weighed by how many toxic documents it covers.
-    telling = np.argsort(-(lift * share[0]), kind="stable")
-    lexicon = telling[:LEXICON_TERMS]
-    lexicon = lexicon[lift[lexicon] > 2]
+    telling = telling_terms(rows, n_documents, n_toxic)
+    known, lift = np.array([t.term for t in telling], dtype=np.int64), np.array([t.lift for t in telling])
+    lexicon = np.flatnonzero(lift[:LEXICON_TERMS] > 2)
     if not len(lexicon):
         return None
-    chosen_terms = telling[:CLASSIFIER_TERMS]
-    chosen_terms = np.sort(chosen_terms[lift[chosen_terms] > 1.5])
-    place = np.full(len(known), -1)
-    place[chosen_terms] = np.arange(len(chosen_terms))
-    used = place[term] >= 0
-    features = np.zeros((len(rows), len(chosen_terms)), dtype=np.float32)
-    features[row[used], place[term[used]]] = 1
-
-    voter = np.full(len(known), -1)
-    voter[lexicon] = np.arange(len(lexicon)) % LEXICON_VOTERS
-    hit = voter[term] >= 0
-    votes = np.zeros((len(rows), LEXICON_VOTERS + 3))
-    votes[row[hit], voter[term[hit]]] = 1
-    hits = np.bincount(row[hit], minlength=len(rows))
-    votes[:, -3:] = np.stack([hits >= 2, hits >= 4, hits >= 0.01 * np.array([len(s) for s in sets]) + 1], 1)
+    # One bit for each document and term comes back, however long the texts are.
+    sample = rows.mapInArrow(_features(known), "toxic int, n_terms int, found binary").collect()
+    toxic, n_terms = (np.array([row[c] for row in sample], dtype=float) for c in ("toxic", "n_terms"))
+    found = np.unpackbits(np.frombuffer(b"".join(row.found for row in sample), np.uint8).reshape(len(sample), -1), axis=1)[:, :len(known)]
+    used = np.flatnonzero(lift > 1.5)
+    used = used[np.argsort(known[used].view(np.uint64))]
+    features = found[:, used].astype(np.float32)
+
+    in_lexicon = found[:, lexicon]
+    hits = in_lexicon.sum(1)
+    votes = np.zeros((len(sample), LEXICON_VOTERS + 3))
+    for voter in range(LEXICON_VOTERS):
+        votes[:, voter] = in_lexicon[:, voter::LEXICON_VOTERS].any(1)
+    votes[:, -3:] = np.stack([hits >= 2, hits >= 4, hits >= 0.01 * n_terms + 1], 1)
     posterior = label_model(votes, toxic.mean())
 
     weights, bias = np.zeros(features.shape[1], dtype=np.float32), float(np.log(toxic.mean() / (1 - toxic.mean())))
     speed = np.full(features.shape[1], 1e-6, dtype=np.float32)
     for _ in range(300):  # full-batch gradient steps, scaled per term
         error = posterior - 1 / (1 + np.exp(-np.clip(features @ weights + bias, -30, 30)))
-        step = features.T @ error.astype(np.float32) / len(rows) - 1e-4 * weights
+        step = features.T @ error.astype(np.float32) / len(sample) - 1e-4 * weights
         speed += step ** 2
         weights += 0.3 * step / np.sqrt(speed)
         bias += 2 * float(error.mean())
-    return ToxicityModel(known[chosen_terms], weights.astype(float), bias)
+    return ToxicityModel(known[used].view(np.uint64), weights.astype(float), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, *carry: str) -> DataFrame:
