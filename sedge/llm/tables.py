@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sedge.session import output_dir
@@ -31,8 +31,8 @@ def ranked(df: DataFrame, *order: Column | str) -> DataFrame:
     placed = kept(df.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), "ranked")
     part = F.shiftright("place", 33)
     counts = placed.groupBy(part.alias("part")).count()
-    earlier = counts.alias("a").join(counts.alias("b"), F.col("b.part") < F.col("a.part"), "left")
-    starts = earlier.groupBy("a.part").agg(F.coalesce(F.sum("b.count"), F.lit(0)).alias("start"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     return (placed.withColumn("part", part).join(F.broadcast(starts), "part")
             .withColumn("rank", F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)))
             .drop("part", "place", "start"))
