@@ -23,7 +23,7 @@ SHINGLE_WORDS = 5
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 DIGIT_BITS = 4
-# Bins that an empty bin tries one by one before it takes the lowest filled one.
+# Bins that an empty bin tries one by one before it ranks all filled ones at once.
 TRIES = 16
 _SPACES = r"[\x09-\x0D\x20]+"
 
@@ -51,8 +51,13 @@ def with_digits(docs: DataFrame, text: str, digits: str) -> DataFrame:
     lowest = F.filter("_runs", lambda value, i: (i == 0) | (bin_of(value.bitwiseXOR(F.get("_runs", i - 1))) != 0))
     filled = F.map_from_arrays(F.transform("_lowest", bin_of), F.transform("_lowest", lambda v: v.bitwiseAND(F.lit((1 << DIGIT_BITS) - 1)).cast("tinyint")))
     probes = [F.array(*map(F.lit, turn)) for turn in _probes()]
+
+    def next_filled(b: Column) -> Column:
+        """The digit of the filled bin that comes first in an order of bin ``b``'s own."""
+        return F.array_min(F.transform("_bins", lambda v, i: F.when(v.isNotNull(), F.struct(F.xxhash64(b, i).alias("turn"), v.alias("digit")))))["digit"]
+
     dense = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.coalesce(
-        F.get("_bins", b), *(F.get("_bins", F.get(turn, b)) for turn in probes), F.get(F.filter("_bins", lambda v: v.isNotNull()), F.lit(0))))
+        F.get("_bins", b), *(F.get("_bins", F.get(turn, b)) for turn in probes), next_filled(b)))
     return (docs.withColumn("_words", hashed).withColumn("_runs", F.sort_array(runs)).withColumn("_lowest", lowest)
             .withColumn("_filled", filled)
             # The second mention of the map keeps the optimizer from building it anew for every bin.

@@ -111,6 +111,14 @@ def test_lines_repeated_within_their_first_document(spark):
     assert {r.doc_id: r.text for r in line_duplicates.drop_repeated_lines(docs).collect()} == {0: f"{line}\n{other}", 1: prose(8, 20)}
 
 
+def test_short_texts_fill_their_fingerprint_evenly(spark):
+    """Texts of four runs: no borrowed value fills most of the bins."""
+    docs = table(spark, [" ".join(words(500 + k, 8)) for k in range(40)])
+    digits = [r.d for r in fingerprints.with_digits(docs, "text", "d").select("d").collect()]
+    most = [max(map(d.count, set(d))) for d in digits]
+    assert all(len(d) == 128 and None not in d for d in digits) and sum(most) / len(most) < 64
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = [prose(k, 20 * (k % 9 + 1)) for k in range(40)] + [prose(50, 2500)] + ODD_TEXTS
     vocabulary = tokens.default_vocabulary()
