@@ -14,6 +14,7 @@ Rows that share a doc_id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress, count
 from operator import ne
 
 import numpy as np
@@ -106,7 +107,13 @@ def few_edits(a: str, b: str) -> bool:
     a, b = a.split(" "), b.split(" ")
     most = MAX_EDIT_PERCENT * max(len(a), len(b)) // 100
     # Replaced words alone are counted faster than edits of all kinds.
-    return len(a) == len(b) and sum(map(ne, a, b)) <= most or word_edits(a, b) <= most
+    if len(a) == len(b) and sum(map(ne, a, b)) <= most:
+        return True
+    # What both begin and end with needs no edits.
+    start = next(compress(count(), map(ne, a, b)), min(len(a), len(b)))
+    a, b = a[start:], b[start:]
+    end = next(compress(count(), map(ne, reversed(a), reversed(b))), min(len(a), len(b)))
+    return word_edits(a[:len(a) - end], b[:len(b) - end]) <= most
 
 
 def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
