@@ -345,5 +345,6 @@ def reproject(cells: DataFrame, files: DataFrame, target_crs: str = S.DEFAULT_TA
         return cells.sparkSession.createDataFrame([], "scene_id string, band string, crs string, iy int, ix int, x double, y double, value double")
     target = reduce(DataFrame.unionByName, [_target_cells(header.filter(F.col("crs") == c), c, target_crs, left, top, float(resolution or default))
                                             for c in codes])
-    source = cells.select("path", F.col("iy").alias("_siy"), F.col("ix").alias("_six"), "value")
+    # Cells compress to a small part of their size in memory, so neither side may be broadcast for its size on disk.
+    source = cells.select("path", F.col("iy").alias("_siy"), F.col("ix").alias("_six"), "value").hint("merge")
     return target.join(source, ["path", "_siy", "_six"]).withColumn("crs", F.lit(target_crs)).select(*WARPED_COLUMNS)
