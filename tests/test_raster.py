@@ -105,3 +105,13 @@ def test_reproject_keeps_cells_and_maps_back_to_their_source(spark):
     assert abs(len(checked) - n * n) <= 2 * n
     keys = out.select("iy", "ix").distinct().count()
     assert keys == len(checked)
+
+
+def test_reproject_never_broadcasts_cells_that_are_small_on_disk_only(spark, tmp_path):
+    cells = spark.range(10_000).selectExpr("'a.tif' AS path", "CAST(id DIV 100 AS int) AS iy", "CAST(id % 100 AS int) AS ix", "1D AS value")
+    cells.write.parquet(f"{tmp_path}/cells")
+    files = spark.createDataFrame([("a.tif", "S1", "B04", "EPSG:32631", 100, 100, 500000.0, 4500000.0, 10.0, -10.0, 0.0)],
+                                  "path string, scene_id string, band string, crs string, width int, height int, x0 double, "
+                                  "y0 double, dx double, dy double, nodata double")
+    out = R.reproject(spark.read.parquet(f"{tmp_path}/cells"), files, "EPSG:3035")
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
