@@ -58,3 +58,17 @@ def test_replay_of_the_telemetry_table(spark, small, tmp_path):
     want, late = expected(values.collect(), 2 * HOUR)
     assert late > 0
     assert_same(jobs.stream_resample_replay(spark, small, out=str(tmp_path)).collect(), want)
+
+
+def test_replay_keeps_no_more_state_partitions_than_cores(spark, tmp_path):
+    at = dt.datetime(2025, 4, 1, 10)
+    values = spark.createDataFrame([("a", "ph", at, 7.0, at)], "sensor_id string, parameter string, ts timestamp, value double, received_at timestamp")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        assert jobs.replayed_means(values, "2 hours", str(tmp_path)).count() == 1
+        state = spark.read.format("state-metadata").load(f"{tmp_path}/_checkpoint").collect()
+        assert [r.numPartitions for r in state] == [spark.sparkContext.defaultParallelism]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
