@@ -90,3 +90,10 @@ def test_stream_resample_windows_match_batch_means(spark, small):
     assert set(streamed) == set(batch)
     for key, (mean, n) in streamed.items():
         assert n == batch[key][1] and abs(mean - batch[key][0]) < 1e-9
+
+
+def test_stream_resample_takes_small_files_in_one_batch(spark, small, tmp_path):
+    folder, _ = landing_copy(small, 3)
+    shutil.copytree(folder, tmp_path / "telemetry.parquet")
+    jobs.stream_resample(spark, str(tmp_path), out=f"{tmp_path}/out")
+    assert [n for n in os.listdir(tmp_path / "out/_checkpoint/sources/0") if not n.startswith(".")] == ["0"]
