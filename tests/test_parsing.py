@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from sedge.functions.payloads import is_object, parse_payload, python_float_text
+from sedge.operators.telemetry import decode_readings
 from sedge.functions.times import parse_iso_utc
 from sedge.session import prepare
 
@@ -31,3 +32,11 @@ def test_iso_times(spark):
 def test_signed_nan(spark):
     out = spark.createDataFrame([("+nan",), ("-NaN",)], "t string").select(python_float_text(F.col("t")).alias("v")).collect()
     assert all(math.isnan(r.v) for r in out)
+
+
+def test_decoding_compiles_the_parse(spark):
+    messages = spark.createDataFrame([], "message_id bigint, topic string, payload binary, received_at timestamp")
+    plan = decode_readings(messages)._jdf.queryExecution().analyzed().toString()
+    # Spark interprets a parse inside a higher-order function, and looks its method up anew for every row.
+    assert "try_parse_json" in plan.lower() or "parseJson" in plan
+    assert "filter(array(" not in plan and "transform(transform(" not in plan
