@@ -74,12 +74,10 @@ def geotiff_tiles(pixels: DataFrame, out: str, bands: Sequence[str], tile: int =
     the table are written as NaN, which is also the declared nodata value.
     """
     root = _absolute(out.rstrip("/"))
-    long = (pixels.select("scene_id", "iy", "ix", "crs", "x0", "y0", "dx", "dy",
-                          F.explode(F.map_from_arrays(F.array(*[F.lit(b) for b in bands]),
-                                                      F.array(*[F.col(b).cast("double") for b in bands])))
-                          .alias("band", "value"))
-            .withColumns({"tile_y": F.floor(F.col("iy") / tile).cast("int"),
-                          "tile_x": F.floor(F.col("ix") / tile).cast("int")}))
+    # All bands of a tile travel together, so the ids and the header go with each pixel once, not once per band.
+    wide = pixels.select("scene_id", "iy", "ix", "crs", "x0", "y0", "dx", "dy", *[F.col(b).cast("double").alias(b) for b in bands],
+                         F.floor(F.col("iy") / tile).cast("int").alias("tile_y"),
+                         F.floor(F.col("ix") / tile).cast("int").alias("tile_x"))
 
     def write(group: pd.DataFrame) -> pd.DataFrame:
         first = group.iloc[0]
@@ -87,19 +85,21 @@ def geotiff_tiles(pixels: DataFrame, out: str, bands: Sequence[str], tile: int =
         rows = group.iy.to_numpy() - ty * tile
         cols = group.ix.to_numpy() - tx * tile
         height, width = int(rows.max()) + 1, int(cols.max()) + 1
-        grid = np.full((height, width), np.nan)
-        grid[rows, cols] = group.value.to_numpy(dtype="float64")
         x0 = float(first.x0) + tx * tile * float(first.dx)
         y0 = float(first.y0) + ty * tile * float(first.dy)
-        blob = geotiff.encode(grid, x0, y0, float(first.dx), float(first.dy), first.crs, float("nan"), compress)
-        path = f"{root}/{first.scene_id}/{first.band}/{ty}_{tx}.tif"
-        with _open_output(path) as stream:
-            stream.write(blob)
-        return pd.DataFrame([{"path": path, "scene_id": first.scene_id, "band": first.band, "tile_y": ty,
-                              "tile_x": tx, "width": width, "height": height, "n_bytes": len(blob),
-                              "sha256": hashlib.sha256(blob).hexdigest()}])
-
-    return long.groupBy("scene_id", "band", "tile_y", "tile_x").applyInPandas(write, WRITTEN_SCHEMA)
+        written = []
+        for band in bands:
+            grid = np.full((height, width), np.nan)
+            grid[rows, cols] = group[band].to_numpy(dtype="float64")
+            blob = geotiff.encode(grid, x0, y0, float(first.dx), float(first.dy), first.crs, float("nan"), compress)
+            path = f"{root}/{first.scene_id}/{band}/{ty}_{tx}.tif"
+            with _open_output(path) as stream:
+                stream.write(blob)
+            written.append({"path": path, "scene_id": first.scene_id, "band": band, "tile_y": ty, "tile_x": tx, "width": width,
+                            "height": height, "n_bytes": len(blob), "sha256": hashlib.sha256(blob).hexdigest()})
+        return pd.DataFrame(written)
+
+    return wide.groupBy("scene_id", "tile_y", "tile_x").applyInPandas(write, WRITTEN_SCHEMA)
 
 
 ZARR_WRITTEN_SCHEMA = "array string, chunk string, n_bytes bigint"
