@@ -44,6 +44,16 @@ def test_geotiff_tiles_written_and_read_back(spark):
         assert digests[r.path.replace("file://", "file:")] == r.sha256
 
 
+def test_geotiff_tiles_hand_each_pixel_over_once(spark, tmp_path):
+    pixels = spark.createDataFrame([("S1", 0, ix, "EPSG:32631", 0.0, 100.0, 10.0, -10.0, float(ix), None) for ix in range(3)],
+                                   "scene_id string, iy int, ix int, crs string, x0 double, y0 double, dx double, dy double, B04 double, ndvi double")
+    written = sinks.geotiff_tiles(pixels, str(tmp_path), ["B04", "ndvi"], tile=2)
+    assert "Generate" not in written._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.band, r.tile_x, r.width) for r in written.collect()) == [("B04", 0, 2), ("B04", 1, 1), ("ndvi", 0, 2), ("ndvi", 1, 1)]
+    cells = {(r.path.split("/")[-2], r.path.split("/")[-1], r.ix): r.value for r in sources.raster_cells(spark, str(tmp_path)).collect()}
+    assert cells["B04", "0_1.tif", 0] == 2.0 and cells["ndvi", "0_0.tif", 1] is None
+
+
 def test_unreadable_raster_is_listed_with_error(spark):
     folder = tempfile.mkdtemp(prefix="bad-tif-")
     with open(os.path.join(folder, "B02.tif"), "wb") as fh:
