@@ -126,6 +126,17 @@ def test_sensor_files_skip_corrupt_files_whole(spark):
     assert sorted(r.sensor_id for r in rows) == ["s1", "s1", "s3", "s3"]
 
 
+def test_sensor_files_are_opened_once(spark, tmp_path):
+    # Made-up exports, among them one with a record that isn't an object.
+    for name, text in (("a.jsonl", '{"vwc": 1}\n\n[{"vwc": 2}, {"vwc": 3}]\n'), ("b.json", '{"ph": 7}'), ("c.json", '[{"ph": 8}, 5]'), ("d.json", "[]")):
+        (tmp_path / name).write_text(text)
+    rows = sources.sensor_files(spark, str(tmp_path))
+    assert sorted((r.source_file[-7:].strip("/"), r.vwc, r.ph) for r in rows.collect() if r.vwc or r.ph) == [
+        ("a.jsonl", 1, None), ("a.jsonl", 2, None), ("a.jsonl", 3, None), ("b.json", None, 7)]
+    assert rows.count() == 5
+    assert not [path for path in rows.inputFiles() if str(tmp_path) in path]
+
+
 def test_fetch_assets_copies_local_files_and_reports_others(spark):
     src = tempfile.mkdtemp(prefix="mirror-")
     with open(os.path.join(src, "B02.tif"), "wb") as fh:
