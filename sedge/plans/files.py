@@ -69,17 +69,13 @@ def zarr_sink(spark: SparkSession, data_dir: str, store: str | None = None, chun
     store = store or f"{output_dir(spark, 'zarr_sink')}/store"
     pixels = rp.monitored_pixels(spark, data_dir)
     grids = scene_grids(spark, data_dir)
-    pixel_cells = (pixels.select("scene_id", "iy", "ix",
-                                 F.explode(F.map_from_arrays(F.array(*[F.lit(v) for v in PIXEL_VARIABLES]),
-                                                             F.array(*[F.col(v) for v in PIXEL_VARIABLES])))
-                                 .alias("variable", "value"))
-                   .select(F.concat_ws("/", F.lit("pixels"), safe_name(F.col("scene_id")), "variable").alias("array"),
-                           "iy", "ix", "value"))
+    pixel_cells = pixels.withColumn("array", F.concat_ws("/", F.lit("pixels"), safe_name(F.col("scene_id"))))
     pixel_shapes = (grids.select("scene_id", "height", "width")
                     .withColumn("variable", F.explode(F.array(*[F.lit(v) for v in PIXEL_VARIABLES])))
                     .select(F.concat_ws("/", F.lit("pixels"), safe_name(F.col("scene_id")), "variable").alias("array"),
                             F.col("height").alias("n_rows"), F.col("width").alias("n_cols")))
-    series = tsp.harmonise(tp.telemetry_measurements(spark, data_dir))
+    # Cells, first bins and shapes all come from the series, so they are written once instead of decoding all messages for each.
+    series = write_and_read(tsp.harmonise(tp.telemetry_measurements(spark, data_dir)), output_dir(spark, "zarr_series"))
     key = F.concat_ws("/", F.lit("series"), safe_name(F.col("sensor_id")), safe_name(F.col("parameter")))
     starts = series.groupBy("sensor_id", "parameter").agg(F.min("bin_start").alias("_t0"),
                                                           F.max("bin_start").alias("_t1"))
@@ -92,8 +88,10 @@ def zarr_sink(spark: SparkSession, data_dir: str, store: str | None = None, chun
     series_shapes = starts.select(key.alias("array"), F.lit(1).alias("n_rows"),
                                   (hours(F.col("_t1")) + 1).alias("n_cols"))
     version = sinks.new_version(store)
-    written = _once(sinks.zarr_arrays(pixel_cells.unionByName(series_cells), version, "array", "iy", "ix", "value",
-                                      pixel_shapes.unionByName(series_shapes), chunk), "zarr_status")
+    # A series has a single row, and so have its chunks: square ones would be padding for the most part.
+    written = _once(sinks.zarr_arrays(pixel_cells, version, "array", "iy", "ix", PIXEL_VARIABLES, pixel_shapes, chunk)
+                    .unionByName(sinks.zarr_arrays(series_cells, version, "array", "iy", "ix", "value", series_shapes, (1, chunk))),
+                    "zarr_status")
     sinks.publish(version)
     return written
 

@@ -105,37 +105,46 @@ def geotiff_tiles(pixels: DataFrame, out: str, bands: Sequence[str], tile: int =
 ZARR_WRITTEN_SCHEMA = "array string, chunk string, n_bytes bigint"
 
 
-def zarr_arrays(cells: DataFrame, store: str, array_col: str, row_col: str, col_col: str, value_col: str,
-                shapes: DataFrame, chunk: int = 256) -> DataFrame:
-    """Writes 2-D float64 arrays as a Zarr v2 store, one chunk file per task group; overwrites chunks.
+def zarr_arrays(cells: DataFrame, store: str, array_col: str, row_col: str, col_col: str, value_col: str | Sequence[str],
+                shapes: DataFrame, chunk: int | tuple[int, int] = 256) -> DataFrame:
+    """Writes 2-D float64 arrays as a Zarr v2 store, one or more chunk files per task group; overwrites chunks.
 
     ``cells`` holds ``(array, row, col, value)``; ``shapes`` holds one row per
-    array with ``array, n_rows, n_cols``.  Chunks are zlib-compressed,
-    C-ordered, and padded with NaN (the declared fill value).  Chunk files
+    array with ``array, n_rows, n_cols``.  With a list of value columns, each is
+    an array ``<array>/<column>`` of its own, and ``shapes`` names those.
+    Chunks of ``chunk`` rows and columns are zlib-compressed, C-ordered, and
+    padded with NaN (the declared fill value).  Chunk files
     and the ``.zarray`` documents (from ``shapes``) are written by the
     executors; returns one row per file written.
     """
     root = _absolute(store.rstrip("/"))
+    height, width = (chunk, chunk) if isinstance(chunk, int) else chunk
+    columns = {"": value_col} if isinstance(value_col, str) else {f"/{c}": c for c in value_col}
+    # All arrays of a chunk travel together, so the keys go with each cell once, not once per array.
     keyed = cells.select(F.col(array_col).alias("array"), F.col(row_col).cast("long").alias("r"),
-                         F.col(col_col).cast("long").alias("c"), F.col(value_col).cast("double").alias("v"))
-    keyed = keyed.withColumns({"cr": F.floor(F.col("r") / chunk), "cc": F.floor(F.col("c") / chunk)})
+                         F.col(col_col).cast("long").alias("c"), *[F.col(c).cast("double").alias(f"v{c}") for c in columns.values()])
+    keyed = keyed.withColumns({"cr": F.floor(F.col("r") / height), "cc": F.floor(F.col("c") / width)})
 
     def write(group: pd.DataFrame) -> pd.DataFrame:
         first = group.iloc[0]
         cr, cc = int(first.cr), int(first.cc)
-        block = np.full((chunk, chunk), np.nan)
-        block[group.r.to_numpy() - cr * chunk, group.c.to_numpy() - cc * chunk] = group.v.to_numpy()
-        blob = zlib.compress(block.astype("<f8").tobytes(), 5)
-        name = f"{cr}.{cc}"
-        with _open_output(f"{root}/{first["array"]}/{name}") as stream:
-            stream.write(blob)
-        return pd.DataFrame([{"array": first["array"], "chunk": name, "n_bytes": len(blob)}])
+        rows, cols = group.r.to_numpy() - cr * height, group.c.to_numpy() - cc * width
+        written = []
+        for suffix, column in columns.items():
+            block = np.full((height, width), np.nan)
+            block[rows, cols] = group[f"v{column}"].to_numpy()
+            blob = zlib.compress(block.astype("<f8").tobytes(), 5)
+            array, name = first["array"] + suffix, f"{cr}.{cc}"
+            with _open_output(f"{root}/{array}/{name}") as stream:
+                stream.write(blob)
+            written.append({"array": array, "chunk": name, "n_bytes": len(blob)})
+        return pd.DataFrame(written)
 
     written = keyed.groupBy("array", "cr", "cc").applyInPandas(write, ZARR_WRITTEN_SCHEMA)
-    return written.unionByName(zarr_metadata(shapes, root, chunk))
+    return written.unionByName(zarr_metadata(shapes, root, (height, width)))
 
 
-def zarr_metadata(shapes: DataFrame, root: str, chunk: int) -> DataFrame:
+def zarr_metadata(shapes: DataFrame, root: str, chunk: tuple[int, int]) -> DataFrame:
     """The ``.zarray`` documents of every array, written by the executors; one row per document."""
     root = _absolute(root.rstrip("/"))
 
@@ -144,7 +153,7 @@ def zarr_metadata(shapes: DataFrame, root: str, chunk: int) -> DataFrame:
             names = []
             for row in frame.itertuples(index=False):
                 meta = {"zarr_format": 2, "shape": [int(row.n_rows), int(row.n_cols)],
-                        "chunks": [chunk, chunk], "dtype": "<f8", "compressor": {"id": "zlib", "level": 5},
+                        "chunks": list(chunk), "dtype": "<f8", "compressor": {"id": "zlib", "level": 5},
                         "fill_value": "NaN", "order": "C", "filters": None}
                 with _open_output(f"{root}/{row.array}/.zarray") as stream:
                     stream.write(json.dumps(meta).encode())

@@ -76,6 +76,17 @@ def test_zarr_chunks_and_metadata(spark):
     assert block[0, 0] == 8.0 and np.isnan(block[1, 1])
 
 
+def test_zarr_arrays_of_one_grid_travel_together(spark, tmp_path):
+    cells = spark.createDataFrame([("s", 0, c, float(c), None) for c in range(3)], "array string, iy long, ix long, red double, nir double")
+    shapes = spark.createDataFrame([("s/red", 1, 3), ("s/nir", 1, 3)], "array string, n_rows long, n_cols long")
+    written = sinks.zarr_arrays(cells, str(tmp_path), "array", "iy", "ix", ["red", "nir"], shapes, (1, 2))
+    assert sorted((r.array, r.chunk) for r in written.collect()) == [(f"s/{v}", c) for v in ("nir", "red") for c in (".zarray", "0.0", "0.1")]
+    assert json.loads((tmp_path / "s/red/.zarray").read_text())["chunks"] == [1, 2]
+    block = lambda name: np.frombuffer(zlib.decompress((tmp_path / "s" / name).read_bytes()), "<f8")
+    np.testing.assert_array_equal(block("red/0.1"), [2.0, np.nan])
+    assert np.isnan(block("nir/0.0")).all() and len(block("nir/0.0")) == 2
+
+
 def test_a_store_switches_to_a_complete_version(spark, tmp_path):
     from sedge.plans import files as jobs
 
