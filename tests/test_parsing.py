@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from sedge.functions.payloads import is_object, parse_payload, python_float_text
-from sedge.operators.telemetry import decode_readings
+from sedge.operators.telemetry import decode_readings, explode_measurements
 from sedge.functions.times import parse_iso_utc
 from sedge.session import prepare
 
@@ -40,3 +40,12 @@ def test_decoding_compiles_the_parse(spark):
     # Spark interprets a parse inside a higher-order function, and looks its method up anew for every row.
     assert "try_parse_json" in plan.lower() or "parseJson" in plan
     assert "filter(array(" not in plan and "transform(transform(" not in plan
+
+
+def test_decoding_reads_all_keys_of_a_payload_in_one_pass(spark):
+    messages = spark.createDataFrame([], "message_id bigint, topic string, payload binary, received_at timestamp")
+    rows = explode_measurements(decode_readings(messages)).filter("parameter = 'bod' and value > 1 and ts is not null and sensor_id = 'a'")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().lower()
+    # A look-up of its own for each key searches the payload again every time, and so does a parse repeated in a predicate.
+    assert plan.count("parsejson") == 1 and plan.count("$[0]") == 1
+    assert "$['bod']" not in plan and "lambda" not in plan
