@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sedge import specs as S
+from sedge.functions import payloads as P
 from sedge.functions.times import parse_iso_utc
 from sedge.operators import telemetry as tm
+from sedge.session import prepare
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
@@ -211,3 +213,23 @@ def test_battery_report(spark):
         4, 3, 3.2, 3.5, True)
     second = out["2025-03-02"]
     assert (second.n_battery, second.min_battery_v, second.low) == (0, None, False)
+
+
+# Payloads made up for the test: each is one flat object, to which a null can be added.
+FLAT = ['{"bod": 12.5, "sensor_id": "w2", "timestamp": "2025-03-01T00:00:00Z"}', '{"bod": -0.0, "ph": 7}', '{"bod": 1e3, "bod": 2}',
+        '{"bod": "12.5"}', '{"bod": "1_0"}', '{"bod": "1.5d"}', '{"bod": "abc"}', '{"bod": true}', '{"bod": ""}', '{"bod": NaN}', '{"bod": "NaN"}',
+        '{"bod": -Infinity}', '{"bod": INF}', "{'bod': 1}", '{"bod": 01}', '{"bod": 1', '{"bod": 1} 2', '{"bod": 1,}', '{"sensor_id": 5, "bod": 1}',
+        '{"sensor_id": 5.50, "bod": 1}', '{"timestamp": 12, "bod": 1}', '{"timestamp": "", "bod": 1}', '{"other": "x", "bod": 123456789012345678901234567890}',
+        '{"BOD": 1}', '{"_malformed": "x", "bod": 1}', '{"sensor_id" : true, "bod": 1}', '{"notes": "\\u0062od", "bod": 0.1}', '{"bod": 1e999}']
+
+
+def test_plain_messages_read_like_any_other(spark):
+    """A null under an unknown key changes nothing, though it keeps a message from being read straight into typed columns."""
+    rows = [(2 * i + k, "nbs/a/water_quality/w1/x", bytearray(text.replace("{", '{"unknown": null, ', 1) if k else text, "utf-8"))
+            for i, text in enumerate(FLAT) for k in (0, 1)]
+    messages = prepare(spark).createDataFrame(rows, "message_id long, topic string, payload binary").withColumn("received_at", F.lit("2025-03-02").cast("timestamp"))
+    found = {r["message_id"]: str(r[1:]) for r in tm.decode_readings(messages, extra_fields=["battery_v"]).select(
+        "message_id", "outcome", "reading_sensor_id", "reading_ts", "measurements", "ts_present", "ts_text").collect()}
+    assert [found[2 * i] for i in range(len(FLAT))] == [found[2 * i + 1] for i in range(len(FLAT))]
+    plain = spark.createDataFrame([(t,) for t in FLAT[:4]], "t string").select(P.is_plain(P.plain_fields(F.col("t"), ["bod"], ["sensor_id", "timestamp"])))
+    assert [r[0] for r in plain.collect()] == [True, True, True, False]
